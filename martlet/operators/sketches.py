@@ -3,8 +3,12 @@
 Both sketches here aggregate partially on every task and merge small states, so
 a hot key costs no more than any other and nothing is sorted in one place.
 
-- Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``). At a
-  relative standard deviation of 1%, a 5% error is five standard deviations.
+- Distinct counts use Spark's DataSketches HyperLogLog (``hll_sketch_agg``). It
+  keeps an exact list of hash coupons while a group is small, so small counts
+  come out exact, and switches to 2^14 registers (about 0.8% relative standard
+  error, so a 5% error is six standard deviations) once a group grows. Spark's
+  older ``approx_count_distinct`` has no such sparse mode: one register
+  collision among eight values already costs 12%.
 - Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary) at
   accuracy 10,000, a rank error of about 0.0001 of the rows. Every quantile it
   returns is a value present in the data.
@@ -18,15 +22,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
+# log2 of the register count of the distinct-count sketch.
+DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 # Cut points of the approximate percent rank: K + 1 quantiles at 0, 1/K, ..., 1.
 RANK_CUTS = 1_000
 
 
-def approx_distinct(column: str, rsd: float = DISTINCT_RSD) -> Column:
+def approx_distinct(column: str, lg_k: int = DISTINCT_LG_K) -> Column:
     """Estimated number of distinct non-NULL values; 0 exactly when there are none."""
-    return F.approx_count_distinct(column, rsd)
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
 
 
 def approx_quantiles(df: DataFrame, value: str, probabilities: Sequence[float],

@@ -336,7 +336,7 @@ def customer_profile(shop_customers: DataFrame, shop_orders: DataFrame,
 # --- estimates --------------------------------------------------------------------------
 
 def approx_customer_order_count(shop_orders: DataFrame) -> DataFrame:
-    """Estimated distinct order ids per account (HyperLogLog++, well within 5%)."""
+    """Estimated distinct order ids per account (HyperLogLog sketch, well within 5%)."""
     return (shop_orders.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(sketches.approx_distinct("order_id").alias("approx_orders")))

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.plans import commerce, incremental, vehicle
 from martlet.sources.store import MartStore
-from martlet.sources.tables import NAMESPACES, Sources, scan_qualified_table, scan_table
+from martlet.sources import tables
+from martlet.sources.tables import NAMESPACES, Sources
 from martlet.streaming import arrival
 
 # Default reporting parameters.
@@ -30,21 +31,37 @@ SEGMENT_BACKFILL = (dt.date(2024, 6, 1), dt.date(2024, 6, 30))
 CAR_MODEL_BACKFILL = (dt.date(2024, 12, 25), dt.date(2024, 12, 31))
 
 
+def sql_parameters(name: str) -> dict[str, str]:
+    """The run parameters a query's SQL statement needs, at the jobs' defaults."""
+    report = {"start": REPORT_START, "end": REPORT_END}
+    refresh = dict(zip(("start", "end"), commerce.lookback_interval(RUN_DAY)))
+    backfill_end = dict(zip(("start", "end"), commerce.lookback_interval(SEGMENT_BACKFILL[1])))
+    return {
+        "staged_delivered_orders": report,
+        "customer_segments": report,
+        "segment_distribution": report,
+        "customer_segments_lookback_refresh": refresh,
+        "customer_segments_backfill": backfill_end,
+        "car_model_orders_daily_upserts": {"last_day": CAR_MODEL_BACKFILL[1].isoformat()},
+        "upsert_by_key": {"split_day": RUN_DAY.isoformat()},
+    }.get(name, {})
+
+
 def _store(spark: SparkSession, folder: str, job: str) -> MartStore:
     return MartStore.for_source(spark, folder, job)
 
 
 # --- sources ----------------------------------------------------------------------------
 
-def read_table(spark: SparkSession, folder: str, name: str = "shop_orders") -> DataFrame:
+def scan_table(spark: SparkSession, folder: str, name: str = "shop_orders") -> DataFrame:
     """A source table by bare name, schema-checked, rows unchanged."""
-    return scan_table(spark, folder, name)
+    return tables.scan_table(spark, folder, name)
 
 
-def read_qualified_table(spark: SparkSession, folder: str,
+def scan_qualified_table(spark: SparkSession, folder: str,
                          qualified_name: str = "commerce.orders") -> DataFrame:
     """A namespaced source table; both namespaces live in ``folder``."""
-    return scan_qualified_table(spark, qualified_name, {ns: folder for ns in NAMESPACES})
+    return tables.scan_qualified_table(spark, qualified_name, {ns: folder for ns in NAMESPACES})
 
 
 # --- vehicle shop -------------------------------------------------------------------------

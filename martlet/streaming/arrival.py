@@ -129,7 +129,7 @@ def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore)
 # --- ledgers and recomputation ------------------------------------------------------------
 
 _DAILY_LEDGER_SCHEMA = ("purchase_day date, order_id bigint, late boolean, _rows bigint, "
-                        "_paid decimal(28,2), batch_id int")
+                        "_paid decimal(28,2), batch_id int, purchase_month string")
 
 
 def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartStore,
@@ -138,8 +138,9 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
 
     Rows that load after the last nightly run covering their day are kept out of
     the totals and counted per day in ``daily_delivered_orders__late``. Each batch
-    writes its per-(day, order) partial counts to the ledger, partitioned by day,
-    then recomputes the days it touched from the ledger and upserts them.
+    writes its per-(day, order) partial counts to the ledger, partitioned by
+    purchase month, then recomputes the days it touched and upserts them; the
+    semi-join on the touched months lets Spark prune the ledger to those months.
     """
     src = Sources(spark, folder)
     ledger = f"{store.root}/_ledgers/daily_delivered_orders"
@@ -158,11 +159,15 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
                             "order_id", "late")
                    .agg(F.count(F.lit(1)).alias("_rows"),
                         money_or_zero(F.sum(F.coalesce(F.col("_order_paid"), F.lit(0))))
-                        .alias("_paid")))
-        _write_batch(partial, ledger, batch_id, partition_by="purchase_day")
+                        .alias("_paid"))
+                   .withColumn("purchase_month", F.date_format("purchase_day", "yyyy-MM")))
+        _write_batch(partial, ledger, batch_id, partition_by="purchase_month")
         history = _read_ledger(spark, ledger, _DAILY_LEDGER_SCHEMA)
-        touched = history.where(F.col("batch_id") == batch_id).select("purchase_day").distinct()
-        in_days = history.join(touched, "purchase_day", "left_semi")
+        touched = (history.where(F.col("batch_id") == batch_id)
+                   .select("purchase_month", "purchase_day").distinct())
+        in_days = (history.join(touched.select("purchase_month").distinct(), "purchase_month",
+                                "left_semi")
+                   .join(touched, ["purchase_month", "purchase_day"], "left_semi"))
         counted = in_days.where(~F.col("late"))
         per_order = (counted.groupBy("purchase_day", "order_id")
                      .agg(F.sum("_rows").alias("_rows"), F.sum("_paid").alias("_paid")))
