@@ -43,6 +43,8 @@ _COPY = "_copy"
 
 # Rows per frame block of ``with_preceding_frame``: bounds the rows one window task sorts.
 FRAME_BLOCK_ROWS = 1 << 20
+# Inputs proven to hold at most this many rows may be numbered in a single task.
+ONE_TASK_ROWS = 1 << 20
 
 
 def _as_order(order: Sequence[Column | str]) -> list[Column]:
@@ -103,8 +105,17 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str],
 
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], out: str,
-                    blocks: int | None = None) -> DataFrame:
-    """``row_number() OVER (ORDER BY order)`` as a bigint, without one-task sorting."""
+                    blocks: int | None = None, max_rows: int | None = None) -> DataFrame:
+    """``row_number() OVER (ORDER BY order)`` as a bigint, without one-task sorting.
+
+    ``max_rows`` is an upper bound on the rows of ``df`` that the caller has
+    established (for example from the size of a dimension the rows group by). When
+    it is at most ``ONE_TASK_ROWS``, the numbering runs as Spark's own window in
+    one task, which skips the sampling and checkpoint of the block layout.
+    """
+    if max_rows is not None and max_rows <= ONE_TASK_ROWS:
+        return df.withColumn(out, F.row_number().over(Window.orderBy(*_as_order(order)))
+                             .cast("long"))
     positioned = with_global_position(df, order, blocks)
     return (positioned.withColumn(out, (F.col(POSITION) + 1).cast("long"))
             .drop(BLOCK, INDEX, POSITION))

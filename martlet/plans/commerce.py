@@ -223,7 +223,10 @@ def _interval_metrics(shop_orders: DataFrame, order_payments: DataFrame, start,
     ids, value and pair totals, purchase span and the two payment-mix counts.
     """
     orders = staged_delivered_orders(shop_orders, start, end)
-    rows = (orders.join(_payment_flags(order_payments), "order_id", "left")
+    # Only payments of orders in the interval matter; the semi-join keeps a short
+    # nightly interval from aggregating every payment ever made.
+    payments = order_payments.join(orders.select("order_id"), "order_id", "left_semi")
+    rows = (orders.join(_payment_flags(payments), "order_id", "left")
             .select("customer_id", "order_id", "order_purchase_timestamp",
                     F.coalesce(F.col("_pairs"), F.lit(1)).alias("_pairs"),
                     F.coalesce(F.col("_value"), F.lit(0)).alias("_value"),

@@ -123,24 +123,26 @@ def run_customer_order_counts(src: Sources, store: MartStore, tag: str | None =
 
 
 def run_customer_segments(src: Sources, store: MartStore, start, end,
-                          tag: str | None = None) -> RunOutcome:
+                          tag: str | None = None, grain: bool = True) -> RunOutcome:
     """Compute the segment mart for [start, end] and upsert it by customer_id.
 
     Every customer row is in the result, so a customer idle in the interval is
-    reset to 'No Orders'.
+    reset to 'No Orders'. ``grain`` stores the run's grain report.
     """
     result = commerce.customer_segments(src.shop_customers, src.shop_orders, src.order_payments,
                                         start, end)
     outcome = publish(store, "customer_segments", result, MART_KEYS["customer_segments"], None, tag)
-    report_grain(store, "customer_segments", outcome.result, "customer_id")
+    if grain:
+        report_grain(store, "customer_segments", outcome.result, "customer_id")
     return outcome
 
 
 def run_segments_for_day(src: Sources, store: MartStore, run_day: dt.date,
-                         lookback_days: int = commerce.LOOKBACK_DAYS) -> RunOutcome:
+                         lookback_days: int = commerce.LOOKBACK_DAYS,
+                         grain: bool = True) -> RunOutcome:
     """Nightly refresh of the segment mart for ``run_day``, widened back by the lookback."""
     start, end = commerce.lookback_interval(run_day, lookback_days)
-    return run_customer_segments(src, store, start, end, tag=run_day.isoformat())
+    return run_customer_segments(src, store, start, end, tag=run_day.isoformat(), grain=grain)
 
 
 def run_empty_model(src: Sources, store: MartStore) -> RunOutcome:

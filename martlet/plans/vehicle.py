@@ -82,9 +82,15 @@ def car_model_totals(car_orders: DataFrame, cars: DataFrame, car_models: DataFra
 
 def car_model_orders(car_orders: DataFrame, cars: DataFrame, car_models: DataFrame,
                      blocks: int | None = None) -> DataFrame:
-    """Per model name: id (position in binary name order), name, order count, revenue."""
+    """Per model name: id (position in binary name order), name, order count, revenue.
+
+    There is at most one row per car_models row, so the size of that dimension
+    bounds the rows to number; when it is small they are numbered in one task.
+    """
     totals = car_model_totals(car_orders, cars, car_models)
-    numbered = ranking.with_row_number(totals, [F.col("name_en").asc()], "id", blocks)
+    bound = None if blocks else car_models.count()
+    numbered = ranking.with_row_number(totals, [F.col("name_en").asc()], "id", blocks,
+                                       max_rows=bound)
     return numbered.select("id", "name_en", "count_of_orders", "life_time_value")
 
 

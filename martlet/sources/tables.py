@@ -171,14 +171,21 @@ def scan_qualified_table(spark: SparkSession, qualified_name: str,
 
 
 class Sources:
-    """The six source tables of one source folder, read lazily and schema-checked."""
+    """The six source tables of one source folder, read lazily and schema-checked.
+
+    Each table is resolved and checked once; later uses share the same lazy
+    DataFrame, so a job touching a table several times lists its files once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.folder, name)
+        if name not in self._tables:
+            self._tables[name] = scan_table(self.spark, self.folder, name)
+        return self._tables[name]
 
     @property
     def car_models(self) -> DataFrame:
