@@ -86,9 +86,12 @@ def run_car_model_orders(src: Sources, store: MartStore, tag: str | None = None,
     raw tables as a stored, non-blocking report.
     """
     orders = src.car_orders if car_orders is None else car_orders
-    store.write("car_model_orders__audit_raw",
-                vehicle.audit_car_model_orders_raw(orders, src.car_models))
-    gate = vehicle.audit_car_model_orders_staged(orders, src.cars, src.car_models)
+    report = (vehicle.audit_car_model_orders_raw(orders, src.car_models)
+              .withColumn("stage", F.lit("raw"))
+              .unionByName(vehicle.audit_car_model_orders_staged(orders, src.cars, src.car_models)
+                           .withColumn("stage", F.lit("staged"))))
+    # One pass writes both reports; the gate reads the stored staged rows back.
+    gate = store.write("car_model_orders__audit", report).where(F.col("stage") == "staged")
     result = vehicle.car_model_orders(orders, src.cars, src.car_models)
     return publish(store, "car_model_orders", result, MART_KEYS["car_model_orders"], gate, tag)
 
@@ -96,8 +99,8 @@ def run_car_model_orders(src: Sources, store: MartStore, tag: str | None = None,
 def run_customer_lifetime_value(src: Sources, store: MartStore,
                                 tag: str | None = None) -> RunOutcome:
     """Gate on must_have_data of the staged orders, compute and upsert by user_id."""
-    audit = vehicle.audit_lifetime_value_inputs(src.car_orders)
-    store.write("customer_lifetime_value__audit", audit)
+    audit = store.write("customer_lifetime_value__audit",
+                        vehicle.audit_lifetime_value_inputs(src.car_orders))
     gate = audit.where(F.col("stage") == "staged")
     result = vehicle.customer_lifetime_value(src.car_orders)
     return publish(store, "customer_lifetime_value", result,

@@ -227,26 +227,38 @@ def quarantined_payments(spark: SparkSession, store: MartStore) -> DataFrame:
 
 _ORDER_LEDGER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                          "order_approved_at", "order_delivered_customer_date")
+# Hash buckets of customer_id in the arrived-orders ledger; a batch's recompute reads
+# only the buckets of the customers it touched.
+LEDGER_BUCKETS = 64
+
+
+def _bucket(column: str = "customer_id"):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(LEDGER_BUCKETS)).cast("int")
 
 
 def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, mart: str,
                           recompute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Keep ``mart`` current for the customers each batch of order rows touches.
 
-    Each batch's usable order rows go to a ledger of arrived rows; ``recompute``
-    gets the ledger restricted to the touched customers (full history so far) and
-    the touched customer ids, and its rows replace the stored rows of those ids.
+    Each batch's usable order rows go to a ledger of arrived rows, partitioned by
+    a hash bucket of the customer id; ``recompute`` gets the ledger restricted to
+    the touched customers (full history so far) and the touched customer ids, and
+    its rows replace the stored rows of those ids. The semi-join on the bucket
+    lets Spark prune the ledger read to the touched buckets.
     """
     ledger = f"{store.root}/_ledgers/{mart}_orders"
-    orders = commerce.staged_shop_orders(stream_table(spark, folder, "shop_orders")).select(
-        *_ORDER_LEDGER_COLUMNS)
+    orders = (commerce.staged_shop_orders(stream_table(spark, folder, "shop_orders"))
+              .select(*_ORDER_LEDGER_COLUMNS).withColumn("_bucket", _bucket()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, ledger, batch_id)
+        _write_batch(batch, ledger, batch_id, partition_by="_bucket")
         history = spark.read.parquet(ledger)
         touched = (history.where(F.col("batch_id") == batch_id)
-                   .select("customer_id").distinct())
-        arrived = history.join(touched, "customer_id", "left_semi").select(*_ORDER_LEDGER_COLUMNS)
+                   .select("_bucket", "customer_id").distinct())
+        arrived = (history.join(touched.select("_bucket").distinct(), "_bucket", "left_semi")
+                   .join(touched, ["_bucket", "customer_id"], "left_semi")
+                   .select(*_ORDER_LEDGER_COLUMNS))
+        touched = touched.select("customer_id")
         rows = store.materialize(mart, recompute(arrived, touched))
         store.upsert(mart, rows, ["customer_id"])
 
