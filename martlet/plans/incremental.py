@@ -52,12 +52,21 @@ class RunOutcome:
 
 
 def publish(store: MartStore, mart: str, result: DataFrame, keys: Sequence[str] | None,
-            gate: DataFrame | None = None, tag: str | None = None) -> RunOutcome:
+            gate: DataFrame | None = None, tag: str | None = None,
+            keep_run: bool = True) -> RunOutcome:
     """Store one run of ``mart``: materialize, gate on ``gate``, then upsert or replace.
 
     ``gate`` is an audit report with a ``passed`` column; any failed row blocks the
-    write. ``keys`` None replaces the mart in full.
+    write. ``keys`` None replaces the mart in full. With ``keep_run`` False the run
+    is merged straight into the mart in one job (no stored copy of the run and no
+    row count), as backfills do for their intermediate days.
     """
+    if not keep_run:
+        if gate is not None and not all_passed(gate):
+            return RunOutcome(mart, None, None, False, gate)
+        stored = (store.write(mart, result, tag) if keys is None
+                  else store.upsert(mart, result, keys, tag))
+        return RunOutcome(mart, stored, None, True, gate)
     rows = store.materialize(mart, result)
     count = rows.count()
     if gate is not None and not all_passed(gate):
@@ -79,7 +88,8 @@ def report_grain(store: MartStore, mart: str, rows: DataFrame, key: str) -> Data
 # --- one run of each mart ----------------------------------------------------------------
 
 def run_car_model_orders(src: Sources, store: MartStore, tag: str | None = None,
-                         car_orders: DataFrame | None = None) -> RunOutcome:
+                         car_orders: DataFrame | None = None,
+                         keep_run: bool = True) -> RunOutcome:
     """Audit, compute and upsert the car model mart by id.
 
     The four not-null audits run on the staged relations as the gate and on the
@@ -93,7 +103,8 @@ def run_car_model_orders(src: Sources, store: MartStore, tag: str | None = None,
     # One pass writes both reports; the gate reads the stored staged rows back.
     gate = store.write("car_model_orders__audit", report).where(F.col("stage") == "staged")
     result = vehicle.car_model_orders(orders, src.cars, src.car_models)
-    return publish(store, "car_model_orders", result, MART_KEYS["car_model_orders"], gate, tag)
+    return publish(store, "car_model_orders", result, MART_KEYS["car_model_orders"], gate, tag,
+                   keep_run)
 
 
 def run_customer_lifetime_value(src: Sources, store: MartStore,
@@ -126,26 +137,29 @@ def run_customer_order_counts(src: Sources, store: MartStore, tag: str | None =
 
 
 def run_customer_segments(src: Sources, store: MartStore, start, end,
-                          tag: str | None = None, grain: bool = True) -> RunOutcome:
+                          tag: str | None = None, single_run: bool = True) -> RunOutcome:
     """Compute the segment mart for [start, end] and upsert it by customer_id.
 
     Every customer row is in the result, so a customer idle in the interval is
-    reset to 'No Orders'. ``grain`` stores the run's grain report.
+    reset to 'No Orders'. A single run keeps its rows and a grain report; a day of
+    a backfill (``single_run`` False) merges straight into the mart.
     """
     result = commerce.customer_segments(src.shop_customers, src.shop_orders, src.order_payments,
                                         start, end)
-    outcome = publish(store, "customer_segments", result, MART_KEYS["customer_segments"], None, tag)
-    if grain:
+    outcome = publish(store, "customer_segments", result, MART_KEYS["customer_segments"], None, tag,
+                      keep_run=single_run)
+    if single_run:
         report_grain(store, "customer_segments", outcome.result, "customer_id")
     return outcome
 
 
 def run_segments_for_day(src: Sources, store: MartStore, run_day: dt.date,
                          lookback_days: int = commerce.LOOKBACK_DAYS,
-                         grain: bool = True) -> RunOutcome:
+                         single_run: bool = True) -> RunOutcome:
     """Nightly refresh of the segment mart for ``run_day``, widened back by the lookback."""
     start, end = commerce.lookback_interval(run_day, lookback_days)
-    return run_customer_segments(src, store, start, end, tag=run_day.isoformat(), grain=grain)
+    return run_customer_segments(src, store, start, end, tag=run_day.isoformat(),
+                                 single_run=single_run)
 
 
 def run_empty_model(src: Sources, store: MartStore) -> RunOutcome:

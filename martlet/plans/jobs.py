@@ -104,7 +104,8 @@ def car_model_orders_daily_upserts(spark: SparkSession, folder: str,
 
     def run(day: dt.date) -> incremental.RunOutcome:
         orders = incremental.loaded_by(src.car_orders, day)
-        return incremental.run_car_model_orders(src, store, day.isoformat(), car_orders=orders)
+        return incremental.run_car_model_orders(src, store, day.isoformat(), car_orders=orders,
+                                                keep_run=False)
 
     return incremental.backfill(store, "car_model_orders", first_day, last_day, run)
 
@@ -258,7 +259,7 @@ def customer_segments_backfill(spark: SparkSession, folder: str,
     # the final mart, rather than per day.
     final = incremental.backfill(
         store, "customer_segments", first_day, last_day,
-        lambda day: incremental.run_segments_for_day(src, store, day, grain=False))
+        lambda day: incremental.run_segments_for_day(src, store, day, single_run=False))
     incremental.report_grain(store, "customer_segments", final, "customer_id")
     return final
 

@@ -90,7 +90,10 @@ class MartStore:
 
         Marts from different source folders or jobs never share a table.
         """
-        digest = hashlib.sha1(fs.qualify(spark, source_folder).encode()).hexdigest()[:12]
+        from martlet import STORE_LAYOUT_VERSION
+
+        source = fs.qualify(spark, source_folder)
+        digest = hashlib.sha1(f"{STORE_LAYOUT_VERSION}:{source}".encode()).hexdigest()[:12]
         return cls(spark, f"{store_root(spark)}/{digest}/{scope}")
 
     def _dir(self, name: str) -> str:
