@@ -66,10 +66,16 @@ def run_available(query_df: DataFrame, checkpoint: str,
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one batch's rows to ``folder/batch_id=<n>``, replacing a replayed batch."""
-    writer = df.write.mode("overwrite")
+    """Write one batch's rows to ``folder/batch_id=<n>``, replacing a replayed batch.
+
+    A partitioned write first clusters the batch by the partition column, so each
+    partition folder gets one file per batch instead of one per task.
+    """
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        df = df.repartition(partition_by)
+        writer = df.write.mode("overwrite").partitionBy(partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(f"{folder}/batch_id={batch_id}")
 
 
