@@ -31,8 +31,12 @@ from martlet.sources.store import MartStore
 from martlet.sources.tables import SOURCE_SCHEMAS, Sources, table_path
 
 
+# Files per micro-batch: a backlog of arrived files is worked off in bounded batches.
+FILES_PER_BATCH = 256
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Source table ``name`` of ``folder`` as a stream of arriving Parquet files.
 
     A table stored as a folder streams its files; a table stored as a single

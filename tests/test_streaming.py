@@ -103,3 +103,23 @@ def test_replayed_batch_changes_nothing(spark, odd_folder, scratch, name, stream
         assert_same_rows(first, _expected(folder, name))
     finally:
         spark.conf.unset("spark.martlet.store.dir")
+
+
+def test_quarantine_keeps_every_invalid_row_with_its_reason(spark, odd_folder, scratch):
+    folder = f"{scratch}/source"
+    _arrive(spark, odd_folder, folder, "order_payments", parts=3, first=3)
+    spark.conf.set("spark.martlet.store.dir", f"{scratch}/store")
+    try:
+        clean = jobs.payment_intake_quarantine(spark, folder)
+        store = jobs._store(spark, folder, "payment_intake_quarantine")
+        from martlet.streaming import arrival
+        held = arrival.quarantined_payments(spark, store)
+        source = spark.read.parquet(f"{odd_folder}/order_payments.parquet")
+        assert clean.count() + held.count() == source.count()
+        reasons = {(r.reason, r.order_id is None, r.payment_value is None)
+                   for r in held.select("reason", "order_id", "payment_value").collect()}
+        assert reasons <= {("null order_id", True, False), ("null order_id", True, True),
+                           ("null payment_value", False, True)}
+        assert clean.subtract(source).count() == 0
+    finally:
+        spark.conf.unset("spark.martlet.store.dir")
