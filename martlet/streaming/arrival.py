@@ -52,6 +52,23 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(path)
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    Running totals keep one state row per user; Spark's default provider holds all
+    of them in executor memory, RocksDB keeps them on local disk with a bounded
+    cache. A query records its provider in its checkpoint, so restarts keep it.
+    """
+    current = spark.conf.get(_STATE_PROVIDER, _IN_MEMORY_STATE)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_STATE)
+
+
 def run_available(query_df: DataFrame, checkpoint: str,
                   handle_batch: Callable[[DataFrame, int], None],
                   output_mode: str = "append") -> StreamingQuery:
@@ -105,6 +122,7 @@ def car_model_totals_stream(spark: SparkSession, folder: str, store: MartStore)
     every batch upserts the names it changed.
     """
     src = Sources(spark, folder)
+    use_disk_backed_state(spark)
     orders = vehicle.staged_car_orders(stream_table(spark, folder, "car_orders"))
     totals = (orders.join(vehicle.staged_cars_models(src.cars, src.car_models), "car_id")
               .groupBy("name_en")
@@ -123,6 +141,7 @@ def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore)
     Partial aggregation inside each batch keeps the fleet user one small state
     entry per task.
     """
+    use_disk_backed_state(spark)
     orders = vehicle.staged_lifetime_orders(stream_table(spark, folder, "car_orders"))
     totals = (orders.groupBy("user_id")
               .agg(F.sum("grand_total").alias("_value"),
