@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,8 @@ MART_KEYS: dict[str, tuple[str, ...] | None] = {
 }
 NIGHTLY_MARTS = ("car_model_orders", "customer_lifetime_value", "customer_payments",
                  "customer_order_counts", "customer_segments_lookback_refresh", "empty_model")
+# Marts of a nightly run computed at the same time.
+NIGHTLY_PARALLEL = 3
 
 
 @dataclass
@@ -213,8 +216,14 @@ def loaded_after(table: DataFrame, day: dt.date) -> DataFrame:
     return table.where(F.col("ingested_at") > F.lit(end).cast("timestamp_ntz"))
 
 
-def nightly_run(src: Sources, store: MartStore, run_day: dt.date) -> list[RunOutcome]:
-    """Run all six marts for ``run_day``; a failing mart does not stop the others."""
+def nightly_run(src: Sources, store: MartStore, run_day: dt.date,
+                parallel: int = NIGHTLY_PARALLEL) -> list[RunOutcome]:
+    """Run all six marts for ``run_day``; a failing mart does not stop the others.
+
+    The marts share no tables, so up to ``parallel`` of them run at once: their
+    Spark jobs are scheduled side by side, which keeps a large cluster busy while a
+    small mart's stages run. Outcomes come back in the order of NIGHTLY_MARTS.
+    """
     tag = run_day.isoformat()
     runs: dict[str, Callable[[], RunOutcome]] = {
         "car_model_orders": lambda: run_car_model_orders(src, store, tag),
@@ -224,8 +233,7 @@ def nightly_run(src: Sources, store: MartStore, run_day: dt.date) -> list[RunOut
         "customer_segments_lookback_refresh": lambda: run_segments_for_day(src, store, run_day),
         "empty_model": lambda: run_empty_model(src, store),
     }
-    outcomes = []
-    for mart in NIGHTLY_MARTS:
+    def run(mart: str) -> RunOutcome:
         try:
             outcome = runs[mart]()
         except Exception:
@@ -233,8 +241,10 @@ def nightly_run(src: Sources, store: MartStore, run_day: dt.date) -> list[RunOut
             outcome = RunOutcome(mart, None, None, False)
         # Report under the nightly name (the lookback refresh stores customer_segments).
         outcome.mart = mart
-        outcomes.append(outcome)
-    return outcomes
+        return outcome
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(run, NIGHTLY_MARTS))
 
 
 def outcome_report(spark, outcomes: Sequence[RunOutcome]) -> DataFrame:

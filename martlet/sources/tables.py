@@ -8,6 +8,8 @@ filters into the scan.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -181,11 +183,13 @@ class Sources:
         self.spark = spark
         self.folder = folder
         self._tables: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = scan_table(self.spark, self.folder, name)
-        return self._tables[name]
+        with self._lock:
+            if name not in self._tables:
+                self._tables[name] = scan_table(self.spark, self.folder, name)
+            return self._tables[name]
 
     @property
     def car_models(self) -> DataFrame:
