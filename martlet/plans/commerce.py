@@ -215,29 +215,29 @@ def customer_orders_joined(shop_customers: DataFrame, shop_orders: DataFrame) ->
             .select("customer_id", "user_id", "order_id", "order_purchase_timestamp"))
 
 
-def _interval_metrics(shop_orders: DataFrame, order_payments: DataFrame, start, end) -> DataFrame:
-    """Per customer id, the interval metrics of the segment mart.
+def _segment_metrics(orders: DataFrame, order_payments: DataFrame,
+                     keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Per ``keys`` over staged delivered order rows, the metrics of the segment mart.
 
-    Each delivered order row in the interval pairs with each valued payment of its
-    order, or once at value 0 without one. Per customer: distinct non-null order
-    ids, value and pair totals, purchase span and the two payment-mix counts.
+    Each order row pairs with each valued payment of its order, or once at value 0
+    without one. Per key: distinct non-null order ids, value and pair totals,
+    purchase span and the two payment-mix counts.
     """
-    orders = staged_delivered_orders(shop_orders, start, end)
-    # Only payments of orders in the interval matter; the semi-join keeps a short
-    # nightly interval from aggregating every payment ever made.
+    # Only payments of the given orders matter; the semi-join keeps a short nightly
+    # interval from aggregating every payment ever made.
     payments = order_payments.join(orders.select("order_id"), "order_id", "left_semi")
     rows = (orders.join(_payment_flags(payments), "order_id", "left")
-            .select("customer_id", "order_id", "order_purchase_timestamp",
+            .select(*keys, "order_id", "order_purchase_timestamp",
                     F.coalesce(F.col("_pairs"), F.lit(1)).alias("_pairs"),
                     F.coalesce(F.col("_value"), F.lit(0)).alias("_value"),
                     F.coalesce(F.col("_cc"), F.lit(False)).alias("_cc"),
                     F.coalesce(F.col("_inst"), F.lit(False)).alias("_inst")))
-    per_order = (rows.groupBy("customer_id", "order_id")
+    per_order = (rows.groupBy(*keys, "order_id")
                  .agg(F.sum("_pairs").alias("_pairs"), F.sum("_value").alias("_value"),
                       F.max("_cc").alias("_cc"), F.max("_inst").alias("_inst"),
                       F.min("order_purchase_timestamp").alias("_first"),
                       F.max("order_purchase_timestamp").alias("_last")))
-    return (per_order.groupBy("customer_id")
+    return (per_order.groupBy(*keys)
             .agg(F.count("order_id").alias("_orders"),
                  F.sum("_pairs").alias("_pairs"), F.sum("_value").alias("_value"),
                  F.min("_first").alias("_first"), F.max("_last").alias("_last"),
@@ -245,14 +245,8 @@ def _interval_metrics(shop_orders: DataFrame, order_payments: DataFrame, start,
                  F.count_if(F.col("order_id").isNotNull() & F.col("_inst")).alias("_inst_orders")))
 
 
-def customer_segments(shop_customers: DataFrame, shop_orders: DataFrame,
-                      order_payments: DataFrame, start, end) -> DataFrame:
-    """Per customer row: delivered-order metrics, payment mix and value segment in [start, end].
-
-    One output row per customer row with an account id (repeats stay). The average
-    is per order-payment pair, so an order paid in three parts weighs three times.
-    """
-    metrics = _interval_metrics(shop_orders, order_payments, start, end)
+def segments_from_metrics(shop_customers: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The segment mart: every customer row with its metrics, zero-filled, and its segment."""
     count = count_or_zero("_orders")
     return (staged_customers(shop_customers)
             .join(metrics, "customer_id", "left")
@@ -267,6 +261,38 @@ def customer_segments(shop_customers: DataFrame, shop_orders: DataFrame,
                     value_segment(count).alias("customer_segment")))
 
 
+def customer_segments(shop_customers: DataFrame, shop_orders: DataFrame,
+                      order_payments: DataFrame, start, end) -> DataFrame:
+    """Per customer row: delivered-order metrics, payment mix and value segment in [start, end].
+
+    One output row per customer row with an account id (repeats stay). The average
+    is per order-payment pair, so an order paid in three parts weighs three times.
+    """
+    orders = staged_delivered_orders(shop_orders, start, end)
+    return segments_from_metrics(shop_customers, _segment_metrics(orders, order_payments))
+
+
+def daily_segment_metrics(shop_orders: DataFrame, order_payments: DataFrame,
+                          first_day: dt.date, last_day: dt.date,
+                          lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Segment metrics of every nightly run from ``first_day`` to ``last_day`` in one pass.
+
+    The run for day D covers purchases from D - lookback 00:00 to the end of D, so a
+    delivered order row purchased on day p counts for the run days p .. p + lookback
+    within the range: each row is repeated for at most lookback + 1 run days, and
+    orders and payments are read once for the whole range. One row per
+    (run_day, customer_id) with orders.
+    """
+    start, _ = lookback_interval(first_day, lookback_days)
+    _, end = lookback_interval(last_day, lookback_days)
+    day = F.to_date("order_purchase_timestamp")
+    run_days = F.sequence(F.greatest(day, F.lit(first_day)),
+                          F.least(F.date_add(day, lookback_days), F.lit(last_day)))
+    orders = (staged_delivered_orders(shop_orders, start, end)
+              .withColumn("run_day", F.explode(run_days)))
+    return _segment_metrics(orders, order_payments, keys=("run_day", "customer_id"))
+
+
 def lookback_interval(run_day: dt.date, lookback_days: int = LOOKBACK_DAYS) -> tuple[str, str]:
     """Interval of the nightly run for ``run_day``: lookback days back, through the day's end."""
     start = run_day - dt.timedelta(days=lookback_days)

@@ -204,6 +204,36 @@ def backfill(store: MartStore, mart: str, first: dt.date, last: dt.date,
     return store.read(mart)
 
 
+def backfill_segments(src: Sources, store: MartStore, first_day: dt.date, last_day: dt.date,
+                      lookback_days: int = commerce.LOOKBACK_DAYS) -> DataFrame:
+    """Run the nightly segment refresh for each pending day of a range, in order.
+
+    The interval metrics of all pending days come from one pass over orders and
+    payments, stored partitioned by run day; each day then joins its own folder to
+    the customers and upserts the result, tagged with the day so a stopped
+    backfill resumes where it stopped. Returns the stored mart, after storing its
+    grain report.
+    """
+    pending = pending_days(store, "customer_segments", first_day, last_day)
+    if pending:
+        metrics = store.materialize(
+            "customer_segments__daily_metrics",
+            commerce.daily_segment_metrics(src.shop_orders, src.order_payments, pending[0],
+                                           last_day, lookback_days),
+            partition_by="run_day")
+
+        def run(day: dt.date) -> RunOutcome:
+            day_metrics = metrics.where(F.col("run_day") == F.lit(day)).drop("run_day")
+            result = commerce.segments_from_metrics(src.shop_customers, day_metrics)
+            return publish(store, "customer_segments", result, MART_KEYS["customer_segments"],
+                           tag=day.isoformat(), keep_run=False)
+
+        backfill(store, "customer_segments", first_day, last_day, run)
+    final = store.read("customer_segments")
+    report_grain(store, "customer_segments", final, "customer_id")
+    return final
+
+
 def loaded_by(table: DataFrame, day: dt.date) -> DataFrame:
     """Rows as the table stood after ``day``'s loads (ingested by the end of the day)."""
     end = f"{day.isoformat()} 23:59:59.999999"

@@ -255,13 +255,7 @@ def customer_segments_backfill(spark: SparkSession, folder: str,
     """Run the nightly segment refresh for every day of a range; returns the stored mart."""
     src = Sources(spark, folder)
     store = _store(spark, folder, "customer_segments_backfill")
-    # Every day's run covers every customer, so the grain report is taken once, on
-    # the final mart, rather than per day.
-    final = incremental.backfill(
-        store, "customer_segments", first_day, last_day,
-        lambda day: incremental.run_segments_for_day(src, store, day, single_run=False))
-    incremental.report_grain(store, "customer_segments", final, "customer_id")
-    return final
+    return incremental.backfill_segments(src, store, first_day, last_day)
 
 
 def segment_distribution(spark: SparkSession, folder: str, start=REPORT_START,

@@ -145,15 +145,19 @@ class MartStore:
         merged = batch if current is None else merge_by_key(current, batch, keys, null_safe)
         return self.write(name, merged, tag)
 
-    def materialize(self, name: str, df: DataFrame) -> DataFrame:
+    def materialize(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write one run's result beside the mart and return it read back.
 
         The stored copy cuts the lineage: the upsert and the caller both read it
         instead of recomputing the query, and its row count comes from Parquet
-        footers.
+        footers. ``partition_by`` lays it out in folders by that column, so later
+        filters on it read only the matching folders.
         """
         runs = f"{self._dir(name)}/_runs"
         numbers = [int(m.group(1)) for m in map(_RUN.match, fs.list_names(self.spark, runs)) if m]
         path = f"{runs}/r{(max(numbers) + 1 if numbers else 1):06d}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = df.repartition(partition_by).write.mode("errorifexists").partitionBy(partition_by)
+        writer.parquet(path)
         return self.spark.read.parquet(path)
