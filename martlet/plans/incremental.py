@@ -234,6 +234,38 @@ def backfill_segments(src: Sources, store: MartStore, first_day: dt.date, last_d
     return final
 
 
+def backfill_car_model_orders(src: Sources, store: MartStore, first_day: dt.date,
+                              last_day: dt.date) -> DataFrame:
+    """Upsert the car model mart by id for each pending day, as loaded by that day.
+
+    The per-name totals of all pending days come from one pass over the orders,
+    stored partitioned by run day; each day numbers its names and upserts them by
+    id, tagged with the day. The mart's audits gate the backfill once, on the rows
+    loaded by the last day, which contain every earlier day's rows.
+    """
+    pending = pending_days(store, "car_model_orders", first_day, last_day)
+    if pending:
+        orders = loaded_by(src.car_orders, last_day)
+        gate = vehicle.audit_car_model_orders_staged(orders, src.cars, src.car_models)
+        if not all_passed(gate):
+            raise RuntimeError("car model audits failed; backfill not written")
+        totals = store.materialize(
+            "car_model_orders__daily_totals",
+            vehicle.daily_car_model_totals(src.car_orders, src.cars, src.car_models,
+                                           pending[0], last_day),
+            partition_by="run_day")
+        bound = src.car_models.count()
+
+        def run(day: dt.date) -> RunOutcome:
+            day_totals = totals.where(F.col("run_day") == F.lit(day)).drop("run_day")
+            result = vehicle.number_car_models(day_totals, max_rows=bound)
+            return publish(store, "car_model_orders", result, MART_KEYS["car_model_orders"],
+                           tag=day.isoformat(), keep_run=False)
+
+        backfill(store, "car_model_orders", first_day, last_day, run)
+    return store.read("car_model_orders")
+
+
 def loaded_by(table: DataFrame, day: dt.date) -> DataFrame:
     """Rows as the table stood after ``day``'s loads (ingested by the end of the day)."""
     end = f"{day.isoformat()} 23:59:59.999999"

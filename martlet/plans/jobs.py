@@ -101,13 +101,7 @@ def car_model_orders_daily_upserts(spark: SparkSession, folder: str,
     """Backfill the car model mart day by day as loaded by each day; returns the stored mart."""
     src = Sources(spark, folder)
     store = _store(spark, folder, "car_model_orders_daily_upserts")
-
-    def run(day: dt.date) -> incremental.RunOutcome:
-        orders = incremental.loaded_by(src.car_orders, day)
-        return incremental.run_car_model_orders(src, store, day.isoformat(), car_orders=orders,
-                                                keep_run=False)
-
-    return incremental.backfill(store, "car_model_orders", first_day, last_day, run)
+    return incremental.backfill_car_model_orders(src, store, first_day, last_day)
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:

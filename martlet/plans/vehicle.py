@@ -15,6 +15,8 @@ Scale notes:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,11 +91,44 @@ def car_model_orders(car_orders: DataFrame, cars: DataFrame, car_models: DataFra
     """
     totals = car_model_totals(car_orders, cars, car_models)
     bound = None if blocks else car_models.count()
+    return number_car_models(totals, blocks, bound)
+
+
+def number_car_models(totals: DataFrame, blocks: int | None = None,
+                      max_rows: int | None = None) -> DataFrame:
+    """Number per-name totals 1..n in ascending binary order of the name."""
     numbered = ranking.with_row_number(totals, [F.col("name_en").asc()], "id", blocks,
-                                       max_rows=bound)
+                                       max_rows=max_rows)
     return numbered.select("id", "name_en", "count_of_orders", "life_time_value")
 
 
+def daily_car_model_totals(car_orders: DataFrame, cars: DataFrame, car_models: DataFrame,
+                           first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Per-model-name totals as loaded by the end of each day from first to last day.
+
+    One pass over the orders: usable rows are summed per (car id, load day), where
+    rows loaded before ``first_day`` count from the first day on; each car row takes
+    its car's sums; per (name, load day) sums are then spread to every run day from
+    the load day to ``last_day`` (at most one row per name and day) and added up.
+    One row per (run_day, name_en) with count_of_orders and life_time_value, equal
+    to ``car_model_totals`` over the rows with ``ingested_at`` up to that day's end.
+    """
+    end = F.lit(f"{last_day.isoformat()} 23:59:59.999999").cast("timestamp_ntz")
+    loaded = car_orders.where(F.col("ingested_at") <= end)
+    load_day = F.greatest(F.to_date("ingested_at"), F.lit(first_day))
+    per_car = (not_null(loaded, "id", "car_id", "user_id")
+               .groupBy("car_id", load_day.alias("_load_day"))
+               .agg(F.count(F.lit(1)).alias("_orders"), F.sum("grand_total").alias("_value")))
+    per_name_day = (per_car.join(staged_cars_models(cars, car_models), "car_id")
+                    .groupBy("name_en", "_load_day")
+                    .agg(F.sum("_orders").alias("_orders"), F.sum("_value").alias("_value")))
+    spread = per_name_day.withColumn(
+        "run_day", F.explode(F.sequence(F.col("_load_day"), F.lit(last_day))))
+    return (spread.groupBy("run_day", "name_en")
+            .agg(F.sum("_orders").cast("long").alias("count_of_orders"),
+                 money_or_zero(F.sum("_value")).alias("life_time_value")))
+
+
 # --- per-user value ------------------------------------------------------------------
 
 def user_value_totals(car_orders: DataFrame) -> DataFrame:

@@ -38,3 +38,16 @@ def test_backfill_tags_every_day_and_ends_at_the_last_run(spark, odd_folder, scr
     again = incremental.backfill_segments(src, store, FIRST, LAST)
     assert len(store.tags("customer_segments")) == 4
     assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_daily_car_model_totals_equal_loads_by_each_day(spark, odd_folder):
+    from martlet.plans import vehicle
+
+    src = Sources(spark, odd_folder)
+    first, last = dt.date(2024, 12, 28), dt.date(2024, 12, 31)
+    totals = vehicle.daily_car_model_totals(src.car_orders, src.cars, src.car_models, first, last)
+    for day in incremental.days(first, last):
+        want = vehicle.car_model_totals(incremental.loaded_by(src.car_orders, day), src.cars,
+                                        src.car_models)
+        got = totals.where(F.col("run_day") == F.lit(day)).drop("run_day")
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
