@@ -26,9 +26,9 @@ from martlet.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-# Stored marts, their upsert keys (None: replaced in full) and lookbacks in days.
-# The lookback matters only for the interval-bounded segment mart; the others read
-# all history on every run.
+# Stored marts and their upsert keys (None: replaced in full). Only the
+# interval-bounded segment mart uses the lookback; the others read all history on
+# every run, so their lookback changes nothing.
 MART_KEYS: dict[str, tuple[str, ...] | None] = {
     "car_model_orders": ("id",),
     "customer_lifetime_value": ("user_id",),
@@ -131,6 +131,7 @@ def run_customer_payments(src: Sources, store: MartStore, tag: str | None = None
 
 def run_customer_order_counts(src: Sources, store: MartStore, tag: str | None = None,
                               shop_orders: DataFrame | None = None) -> RunOutcome:
+    """Compute, report the grain check and upsert the order count mart by customer_id."""
     orders = src.shop_orders if shop_orders is None else shop_orders
     result = commerce.customer_order_counts(src.shop_customers, orders)
     outcome = publish(store, "customer_order_counts", result,

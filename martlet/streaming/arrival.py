@@ -106,6 +106,17 @@ def _read_ledger(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    """An empty source table with its declared schema."""
+    return spark.createDataFrame([], SOURCE_SCHEMAS[table])
+
+
+def _stored_or_empty(spark: SparkSession, store: MartStore, mart: str, schema) -> DataFrame:
+    """The stored mart, or an empty table of its schema before any file has arrived."""
+    stored = store.read(mart)
+    return stored if stored is not None else spark.createDataFrame([], schema)
+
+
 def _upserter(store: MartStore, mart: str, keys: list[str], null_safe: bool = False):
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.upsert(mart, store.materialize(mart, batch), keys, null_safe=null_safe)
@@ -132,7 +143,7 @@ def car_model_totals_stream(spark: SparkSession, folder: str, store: MartStore)
                       money_or_zero("_value").alias("life_time_value")))
     run_available(totals, f"{store.root}/_checkpoints/car_model_totals",
                   _upserter(store, "car_model_totals", ["name_en"]), "update")
-    return store.read("car_model_totals")
+    return _stored_or_empty(spark, store, "car_model_totals", totals.schema)
 
 
 def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore) -> DataFrame:
@@ -152,7 +163,7 @@ def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore)
                       "count_of_orders", "first_order_date", "last_order_date"))
     run_available(totals, f"{store.root}/_checkpoints/user_value_totals",
                   _upserter(store, "user_value_totals", ["user_id"]), "update")
-    return store.read("user_value_totals")
+    return _stored_or_empty(spark, store, "user_value_totals", totals.schema)
 
 
 # --- ledgers and recomputation ------------------------------------------------------------
@@ -306,7 +317,7 @@ def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartSt
 
     result = _recompute_on_arrival(spark, folder, store, "customer_payments", recompute)
     return result if result is not None else commerce.customer_payments(
-        src.shop_customers, src.shop_orders, src.order_payments).limit(0)
+        src.shop_customers, _no_rows(spark, "shop_orders"), src.order_payments).limit(0)
 
 
 def customer_order_counts_on_arrival(spark: SparkSession, folder: str,
@@ -320,5 +331,5 @@ def customer_order_counts_on_arrival(spark: SparkSession, folder: str,
 
     result = _recompute_on_arrival(spark, folder, store, "customer_order_counts", recompute)
     return result if result is not None else commerce.customer_order_counts(
-        src.shop_customers, src.shop_orders).limit(0)
+        src.shop_customers, _no_rows(spark, "shop_orders")).limit(0)
 

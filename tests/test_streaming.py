@@ -123,3 +123,14 @@ def test_quarantine_keeps_every_invalid_row_with_its_reason(spark, odd_folder, s
         assert clean.subtract(source).count() == 0
     finally:
         spark.conf.unset("spark.martlet.store.dir")
+
+
+@pytest.mark.parametrize("name", ["car_model_totals_stream", "user_value_totals_stream",
+                                  "daily_delivered_orders_stream", "payment_intake_quarantine",
+                                  "customer_payments_on_arrival", "customer_order_counts_on_arrival"])
+def test_nothing_arrived_yet_gives_an_empty_table(spark, odd_folder, scratch, name):
+    streamed = dict(CASES)[name]
+    folder = f"{scratch}/source"
+    _arrive(spark, odd_folder, folder, streamed, parts=2, first=0)
+    got = getattr(jobs, name)(spark, folder)
+    assert got.count() == 0 and got.columns
