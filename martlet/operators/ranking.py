@@ -142,16 +142,19 @@ def with_group_row_number(df: DataFrame, group: Sequence[str], order: Sequence[C
 
 
 def with_percent_rank(df: DataFrame, value: str, out: str,
-                      blocks: int | None = None) -> DataFrame:
+                      blocks: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """``percent_rank() OVER (ORDER BY value)`` over the whole table.
 
     rank(v) = 1 + number of rows with a smaller value, so the result is a function
     of the value alone: (rank - 1) / (n - 1), or 0 when n = 1. It is computed on the
     table of distinct values with their row counts (partial aggregation absorbs hot
     values), prefix-summed across sorted blocks, and joined back by value.
-    Rows with a NULL value get a NULL rank.
+    Rows with a NULL value get a NULL rank. ``source`` holds the same rows as
+    ``df`` in a cheaper form (for example before later window columns were added)
+    and supplies the value counts; it defaults to ``df``.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df if source is None else source
+    counts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     blocked = sorted_blocks(counts, [F.col(value).asc()], blocks)
     starts = F.broadcast(_block_starts(blocked, "_n").select(BLOCK, _START, "_total"))
     before_in_block = F.sum("_n").over(

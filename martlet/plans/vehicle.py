@@ -153,12 +153,12 @@ def customer_lifetime_value(car_orders: DataFrame, blocks: int | None = None,
         "user_id", "life_time_value", "count_of_orders", "last_order_date")
     positioned = ranking.with_global_position(
         users, [F.col("last_order_date").asc(), F.col("user_id").asc()], blocks)
-    ranked = ranking.with_percent_rank(positioned, "life_time_value",
-                                       "life_time_value_percent_rank", blocks)
     framed = ranking.with_preceding_frame(
-        ranked, MOVING_AVERAGE_ROWS,
+        positioned, MOVING_AVERAGE_ROWS,
         {"_sum": F.sum("life_time_value"), "_cnt": F.count("life_time_value")}, frame_rows)
-    return framed.select(
+    ranked = ranking.with_percent_rank(framed, "life_time_value", "life_time_value_percent_rank",
+                                       blocks, source=positioned.select("life_time_value"))
+    return ranked.select(
         "user_id", "life_time_value", "count_of_orders", "life_time_value_percent_rank",
         mean("_sum", "_cnt").alias("life_time_value_moving_avg"),
         typed_null(MONEY).alias("life_time_value_lag_1"),
