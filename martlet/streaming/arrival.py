@@ -10,7 +10,9 @@ job restarts after the last committed batch), and writes through
   those rows are upserted by key into the stored mart;
 - jobs that need history or exact distinct counts keep a *ledger*: each batch
   writes its rows to ``ledger/batch_id=<n>``, overwriting that folder if the batch
-  is replayed, and the touched keys are then recomputed from the whole ledger.
+  is replayed, and the touched keys are then recomputed from the ledger;
+- the on-arrival marts keep a change log of recomputed rows per batch and are
+  read as the newest rows per customer, compacted every few batches.
 
 ``run_available`` processes everything that has arrived and returns; the same
 query started with a processing-time trigger runs continuously.
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -276,17 +278,59 @@ def _bucket(column: str = "customer_id"):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(LEDGER_BUCKETS)).cast("int")
 
 
+# Micro-batches between compactions of an on-arrival mart's change log.
+COMPACT_EVERY = 16
+_THROUGH = "through-"
+
+
+def _compacted_through(store: MartStore, mart: str) -> int:
+    """Last batch id folded into the compacted base of ``mart``, or -1 without one."""
+    done = [int(t[len(_THROUGH):]) for t in store.tags(mart) if t.startswith(_THROUGH)]
+    return max(done, default=-1)
+
+
+def keyed_view(spark: SparkSession, store: MartStore, mart: str,
+               key: str = "customer_id") -> DataFrame | None:
+    """The current rows of an on-arrival mart: for each key, its newest batch's rows.
+
+    The compacted base counts as the batch it was compacted through; change batches
+    after it are read by partition pruning on ``batch_id``. A key's rows from older
+    batches are replaced as a whole, as a keyed upsert would.
+    """
+    through = _compacted_through(store, mart)
+    parts = []
+    base = store.read(mart)
+    if base is not None:
+        parts.append(base.withColumn("batch_id", F.lit(through)))
+    changes = f"{store.root}/_ledgers/{mart}_changes"
+    if fs.exists(spark, changes):
+        parts.append(spark.read.parquet(changes).where(F.col("batch_id") > through))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = F.max("batch_id").over(Window.partitionBy(key))
+    return (rows.withColumn("_newest", newest)
+            .where(F.col("batch_id") == F.col("_newest"))
+            .drop("batch_id", "_newest"))
+
+
 def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, mart: str,
-                          recompute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+                          recompute: Callable[[DataFrame, DataFrame], DataFrame],
+                          compact_every: int = COMPACT_EVERY) -> DataFrame | None:
     """Keep ``mart`` current for the customers each batch of order rows touches.
 
     Each batch's usable order rows go to a ledger of arrived rows, partitioned by
     a hash bucket of the customer id; ``recompute`` gets the ledger restricted to
-    the touched customers (full history so far) and the touched customer ids, and
-    its rows replace the stored rows of those ids. The semi-join on the bucket
-    lets Spark prune the ledger read to the touched buckets.
+    the touched customers (full history so far) and the touched customer ids. The
+    semi-join on the bucket lets Spark prune the ledger read to those buckets.
+
+    The recomputed rows go to the mart's change log as that batch's folder, so a
+    batch writes only the customers it touched, and a replayed batch overwrites
+    its own folder. Every ``compact_every`` batches the current view is written as
+    the mart's compacted base, after which reads skip the older change folders.
     """
     ledger = f"{store.root}/_ledgers/{mart}_orders"
+    changes = f"{store.root}/_ledgers/{mart}_changes"
     orders = (commerce.staged_shop_orders(stream_table(spark, folder, "shop_orders"))
               .select(*_ORDER_LEDGER_COLUMNS).withColumn("_bucket", _bucket()))
 
@@ -298,16 +342,17 @@ def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, ma
         arrived = (history.join(touched.select("_bucket").distinct(), "_bucket", "left_semi")
                    .join(touched, ["_bucket", "customer_id"], "left_semi")
                    .select(*_ORDER_LEDGER_COLUMNS))
-        touched = touched.select("customer_id")
-        rows = store.materialize(mart, recompute(arrived, touched))
-        store.upsert(mart, rows, ["customer_id"])
+        _write_batch(recompute(arrived, touched.select("customer_id")), changes, batch_id)
+        if (batch_id + 1) % max(1, compact_every) == 0:
+            store.write(mart, keyed_view(spark, store, mart), tag=f"{_THROUGH}{batch_id}")
 
     run_available(orders, f"{store.root}/_checkpoints/{mart}", handle)
-    return store.read(mart)
+    return keyed_view(spark, store, mart)
 
 
-def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartStore) -> DataFrame:
-    """The customer payments mart, kept current as order rows arrive; returns the stored mart."""
+def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartStore,
+                                 compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """The customer payments mart, kept current as order rows arrive; returns its rows."""
     src = Sources(spark, folder)
 
     def recompute(arrived: DataFrame, touched: DataFrame) -> DataFrame:
@@ -315,21 +360,23 @@ def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartSt
         payments = src.order_payments.join(arrived.select("order_id"), "order_id", "left_semi")
         return commerce.customer_payments(customers, arrived, payments)
 
-    result = _recompute_on_arrival(spark, folder, store, "customer_payments", recompute)
+    result = _recompute_on_arrival(spark, folder, store, "customer_payments", recompute,
+                                   compact_every)
     return result if result is not None else commerce.customer_payments(
         src.shop_customers, _no_rows(spark, "shop_orders"), src.order_payments).limit(0)
 
 
-def customer_order_counts_on_arrival(spark: SparkSession, folder: str,
-                                     store: MartStore) -> DataFrame:
-    """The customer order count mart, kept current as order rows arrive; returns the stored mart."""
+def customer_order_counts_on_arrival(spark: SparkSession, folder: str, store: MartStore,
+                                     compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """The customer order count mart, kept current as order rows arrive; returns its rows."""
     src = Sources(spark, folder)
 
     def recompute(arrived: DataFrame, touched: DataFrame) -> DataFrame:
         customers = src.shop_customers.join(touched, "customer_id", "left_semi")
         return commerce.customer_order_counts(customers, arrived)
 
-    result = _recompute_on_arrival(spark, folder, store, "customer_order_counts", recompute)
+    result = _recompute_on_arrival(spark, folder, store, "customer_order_counts", recompute,
+                                   compact_every)
     return result if result is not None else commerce.customer_order_counts(
         src.shop_customers, _no_rows(spark, "shop_orders")).limit(0)
 

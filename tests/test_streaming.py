@@ -134,3 +134,31 @@ def test_nothing_arrived_yet_gives_an_empty_table(spark, odd_folder, scratch, na
     _arrive(spark, odd_folder, folder, streamed, parts=2, first=0)
     got = getattr(jobs, name)(spark, folder)
     assert got.count() == 0 and got.columns
+
+
+@pytest.mark.parametrize("name", ["customer_payments_on_arrival",
+                                  "customer_order_counts_on_arrival"])
+def test_change_log_compaction_keeps_the_newest_rows(spark, odd_folder, scratch, name):
+    from martlet.sources.store import MartStore
+    from martlet.streaming import arrival
+
+    folder = f"{scratch}/source"
+    store = MartStore(spark, f"{scratch}/store")
+    job = getattr(arrival, name)
+    parts = 5
+    os.makedirs(f"{folder}/shop_orders", exist_ok=True)
+    _arrive(spark, odd_folder, folder, "shop_orders", parts=parts, first=0)
+    staging = f"{folder}/_incoming"
+    for i in range(parts):
+        src = [f for f in os.listdir(f"{staging}/{i}") if f.endswith(".parquet")][0]
+        os.rename(f"{staging}/{i}/{src}", f"{folder}/shop_orders/part-{i}.parquet")
+        job(spark, folder, store, compact_every=2)
+    assert [t for t in store.tags(name.replace("_on_arrival", ""))] == ["through-1", "through-3"]
+    want = _expected(folder, name)
+    assert_same_rows([tuple(r) for r in job(spark, folder, store, compact_every=2).collect()], want)
+    commit = _last_commit(f"{scratch}/store")
+    os.remove(commit)
+    checksum = os.path.join(os.path.dirname(commit), f".{os.path.basename(commit)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    assert_same_rows([tuple(r) for r in job(spark, folder, store, compact_every=2).collect()], want)
