@@ -148,12 +148,15 @@ def car_model_totals_stream(spark: SparkSession, folder: str, store: MartStore)
     return _stored_or_empty(spark, store, "car_model_totals", totals.schema)
 
 
-def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore) -> DataFrame:
-    """Running lifetime value, order count and order span per user; returns the stored totals.
+def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore,
+                             compact_every: int | None = None) -> DataFrame:
+    """Running lifetime value, order count and order span per user; returns the totals.
 
     Partial aggregation inside each batch keeps the fleet user one small state
-    entry per task.
+    entry per task. Each batch emits the users it changed, written to a change log
+    (see ``keyed_view``) so a batch writes only those users.
     """
+    compact_every = COMPACT_EVERY if compact_every is None else compact_every
     use_disk_backed_state(spark)
     orders = vehicle.staged_lifetime_orders(stream_table(spark, folder, "car_orders"))
     totals = (orders.groupBy("user_id")
@@ -164,8 +167,10 @@ def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore)
               .select("user_id", money_or_zero("_value").alias("life_time_value"),
                       "count_of_orders", "first_order_date", "last_order_date"))
     run_available(totals, f"{store.root}/_checkpoints/user_value_totals",
-                  _upserter(store, "user_value_totals", ["user_id"]), "update")
-    return _stored_or_empty(spark, store, "user_value_totals", totals.schema)
+                  _change_log_sink(spark, store, "user_value_totals", "user_id", compact_every),
+                  "update")
+    view = keyed_view(spark, store, "user_value_totals", "user_id")
+    return view if view is not None else spark.createDataFrame([], totals.schema)
 
 
 # --- ledgers and recomputation ------------------------------------------------------------
@@ -314,6 +319,23 @@ def keyed_view(spark: SparkSession, store: MartStore, mart: str,
             .drop("batch_id", "_newest"))
 
 
+def _change_log_sink(spark: SparkSession, store: MartStore, mart: str, key: str,
+                     compact_every: int = COMPACT_EVERY):
+    """A batch handler writing each batch's rows as a change-log folder of ``mart``.
+
+    Every ``compact_every`` batches the newest rows per ``key`` become the compacted
+    base. A replayed batch overwrites its own folder, so replays change nothing.
+    """
+    changes = f"{store.root}/_ledgers/{mart}_changes"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, changes, batch_id)
+        if (batch_id + 1) % max(1, compact_every) == 0:
+            store.write(mart, keyed_view(spark, store, mart, key), tag=f"{_THROUGH}{batch_id}")
+
+    return handle
+
+
 def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, mart: str,
                           recompute: Callable[[DataFrame, DataFrame], DataFrame],
                           compact_every: int = COMPACT_EVERY) -> DataFrame | None:
@@ -330,7 +352,7 @@ def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, ma
     the mart's compacted base, after which reads skip the older change folders.
     """
     ledger = f"{store.root}/_ledgers/{mart}_orders"
-    changes = f"{store.root}/_ledgers/{mart}_changes"
+    sink = _change_log_sink(spark, store, mart, "customer_id", compact_every)
     orders = (commerce.staged_shop_orders(stream_table(spark, folder, "shop_orders"))
               .select(*_ORDER_LEDGER_COLUMNS).withColumn("_bucket", _bucket()))
 
@@ -342,9 +364,7 @@ def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, ma
         arrived = (history.join(touched.select("_bucket").distinct(), "_bucket", "left_semi")
                    .join(touched, ["_bucket", "customer_id"], "left_semi")
                    .select(*_ORDER_LEDGER_COLUMNS))
-        _write_batch(recompute(arrived, touched.select("customer_id")), changes, batch_id)
-        if (batch_id + 1) % max(1, compact_every) == 0:
-            store.write(mart, keyed_view(spark, store, mart), tag=f"{_THROUGH}{batch_id}")
+        sink(recompute(arrived, touched.select("customer_id")), batch_id)
 
     run_available(orders, f"{store.root}/_checkpoints/{mart}", handle)
     return keyed_view(spark, store, mart)
