@@ -7,9 +7,7 @@ that report reaches the driver when a job gates a write on it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL = "assert_not_null"
@@ -20,38 +18,74 @@ def not_null_message(column: str) -> str:
     return f"{column} must not be null"
 
 
-def audit_not_null(df: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFrame:
-    """``assert_not_null`` on ``df``: one row per (report name, column) pair in ``checks``.
+def _unpivot(one_row: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
+    """Turn the single row of an aggregate into one row per entry of ``rows``.
 
-    Columns: audit, column_name, violations (rows where the column is NULL,
+    A single ``explode`` keeps the report one aggregation: a union of selects over
+    the aggregate would scan the table once per report row.
+    """
+    structs = [F.struct(*[expr.alias(name) for name, expr in row.items()]) for row in rows]
+    return one_row.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
+
+
+def audit_not_null_by_stage(df: DataFrame, stages: dict[str, Column],
+                            checks: Sequence[tuple[str, str]]) -> DataFrame:
+    """``assert_not_null`` for several stages of one table in a single pass.
+
+    ``stages`` maps a stage name to the predicate selecting its rows of ``df`` (a
+    staging filter, or ``F.lit(True)`` for the raw table), so the raw report and
+    the staged gate cost one scan together. One row per (stage, check): stage,
+    audit, column_name, violations (rows of the stage where the column is NULL,
     repeats counting), passed (no violation) and message.
     """
-    counts = df.agg(*[F.count_if(F.col(col).isNull()).alias(f"_v{i}")
-                      for i, (_, col) in enumerate(checks)])
-    rows = [counts.select(F.lit(NOT_NULL).alias("audit"), F.lit(name).alias("column_name"),
-                          F.col(f"_v{i}").cast("long").alias("violations"))
-            for i, (name, _) in enumerate(checks)]
-    report = reduce(DataFrame.unionByName, rows)
+    names = list(stages)
+    counts = df.agg(*[F.count_if(stages[s] & F.col(col).isNull()).alias(f"_v{j}_{i}")
+                      for j, s in enumerate(names) for i, (_, col) in enumerate(checks)])
+    report = _unpivot(counts, [
+        {"stage": F.lit(s), "audit": F.lit(NOT_NULL), "column_name": F.lit(name),
+         "violations": F.col(f"_v{j}_{i}").cast("long")}
+        for j, s in enumerate(names) for i, (name, _) in enumerate(checks)])
     return (report
             .withColumn("passed", F.col("violations") == 0)
             .withColumn("message", F.concat(F.col("column_name"), F.lit(" must not be null"))))
 
 
-def audit_has_data(df: DataFrame, stage: str, columns: Sequence[str]) -> DataFrame:
-    """``must_have_data``: the stage has rows and no NULL in each column.
+def audit_not_null(df: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFrame:
+    """``assert_not_null`` on ``df``: one row per (report name, column) pair in ``checks``.
+
+    Columns: audit, column_name, violations (rows where the column is NULL,
+    repeats counting), passed (no violation) and message.
+    """
+    return audit_not_null_by_stage(df, {"all": F.lit(True)}, checks).drop("stage")
 
-    Columns: stage, column_name, row_count, null_count, passed.
+
+def audit_has_data_by_stage(df: DataFrame, stages: dict[str, Column],
+                            columns: Sequence[str]) -> DataFrame:
+    """``must_have_data`` for several stages of one table in a single pass.
+
+    A stage passes a column when it has rows and no NULL in that column. Columns:
+    stage, column_name, row_count, null_count, passed.
     """
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
-    rows = [counts.select(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
-                          F.col("_rows").cast("long").alias("row_count"),
-                          F.col(f"_n{i}").cast("long").alias("null_count"))
-            for i, c in enumerate(columns)]
-    report = reduce(DataFrame.unionByName, rows)
+    names = list(stages)
+    aggs = []
+    for j, s in enumerate(names):
+        aggs.append(F.count_if(stages[s]).alias(f"_rows{j}"))
+        aggs += [F.count_if(stages[s] & F.col(c).isNull()).alias(f"_n{j}_{i}")
+                 for i, c in enumerate(columns)]
+    counts = df.agg(*aggs)
+    report = _unpivot(counts, [
+        {"stage": F.lit(s), "column_name": F.lit(c),
+         "row_count": F.col(f"_rows{j}").cast("long"),
+         "null_count": F.col(f"_n{j}_{i}").cast("long")}
+        for j, s in enumerate(names) for i, c in enumerate(columns)])
     return report.withColumn("passed", (F.col("row_count") > 0) & (F.col("null_count") == 0))
 
 
+def audit_has_data(df: DataFrame, stage: str, columns: Sequence[str]) -> DataFrame:
+    """``must_have_data`` on all rows of ``df``, reported under ``stage``."""
+    return audit_has_data_by_stage(df, {stage: F.lit(True)}, columns)
+
+
 def key_violations(df: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` that are NULL or occur on more than one row, with their row count n.
 

@@ -99,11 +99,8 @@ def run_car_model_orders(src: Sources, store: MartStore, tag: str | None = None,
     raw tables as a stored, non-blocking report.
     """
     orders = src.car_orders if car_orders is None else car_orders
-    report = (vehicle.audit_car_model_orders_raw(orders, src.car_models)
-              .withColumn("stage", F.lit("raw"))
-              .unionByName(vehicle.audit_car_model_orders_staged(orders, src.cars, src.car_models)
-                           .withColumn("stage", F.lit("staged"))))
-    # One pass writes both reports; the gate reads the stored staged rows back.
+    report = vehicle.audit_car_model_orders_stages(orders, src.cars, src.car_models)
+    # One job writes both reports; the gate reads the stored staged rows back.
     gate = store.write("car_model_orders__audit", report).where(F.col("stage") == "staged")
     result = vehicle.car_model_orders(orders, src.cars, src.car_models)
     return publish(store, "car_model_orders", result, MART_KEYS["car_model_orders"], gate, tag,

@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import MONEY, mean, money, money_or_zero, typed_null
 from martlet.operators import ranking, sketches
-from martlet.operators.audits import audit_has_data, audit_not_null, key_violations
-from martlet.operators.filters import not_null
+from martlet.operators.audits import (
+    audit_has_data_by_stage,
+    audit_not_null,
+    audit_not_null_by_stage,
+    key_violations,
+)
+from martlet.operators.filters import all_not_null, not_null
 
 # Reporting quantiles of per-user lifetime value.
 LTV_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -275,11 +280,31 @@ def audit_car_model_orders_staged(car_orders: DataFrame, cars: DataFrame,
 
 
 def audit_lifetime_value_inputs(car_orders: DataFrame) -> DataFrame:
-    """must_have_data on user_id and created_at: raw orders (report) and staged (gate)."""
-    columns = ("user_id", "created_at")
-    raw = audit_has_data(car_orders, "raw", columns)
-    staged = audit_has_data(staged_lifetime_orders(car_orders), "staged", columns)
-    return raw.unionByName(staged)
+    """must_have_data on user_id and created_at: raw orders (report) and staged (gate).
+
+    Both stages are counted in one pass over the orders.
+    """
+    staged = F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
+    return audit_has_data_by_stage(car_orders, {"raw": F.lit(True), "staged": staged},
+                                   ("user_id", "created_at"))
+
+
+def audit_car_model_orders_stages(car_orders: DataFrame, cars: DataFrame,
+                                  car_models: DataFrame) -> DataFrame:
+    """The car model mart's four not-null audits, raw and staged, with a stage column.
+
+    The orders are scanned once for both stages; the model names are checked on
+    the raw models table and on the staged car-model pairs.
+    """
+    staged_orders = all_not_null("id", "car_id", "user_id")
+    orders = audit_not_null_by_stage(
+        car_orders, {"raw": F.lit(True), "staged": staged_orders},
+        [("user_id", "user_id"), ("car_id", "car_id"), ("order_id", "id")])
+    raw_models = audit_not_null(car_models, [("name_en", "name_en")]).withColumn(
+        "stage", F.lit("raw"))
+    staged_models = audit_not_null(staged_cars_models(cars, car_models),
+                                   [("name_en", "name_en")]).withColumn("stage", F.lit("staged"))
+    return orders.unionByName(raw_models).unionByName(staged_models)
 
 
 def audit_car_order_key(car_orders: DataFrame) -> DataFrame:

@@ -57,3 +57,16 @@ def test_orders_are_aggregated_per_car_before_the_car_join(src):
 def test_no_python_evaluation(src, build):
     plan = _plan(build(src))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _final_scans(df) -> int:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("Initial Plan")[0].count("FileScan parquet")
+
+
+def test_raw_and_staged_audits_share_one_scan(src):
+    assert _final_scans(vehicle.audit_lifetime_value_inputs(src.car_orders)) == 1
+    stages = vehicle.audit_car_model_orders_stages(src.car_orders, src.cars, src.car_models)
+    # orders once for both stages, models for the raw names, cars and models for the staged pairs
+    assert _final_scans(stages) == 4
