@@ -433,6 +433,20 @@ def late_orders_beyond_lookback(shop_orders: DataFrame,
                     .cast("int").alias("days_late")))
 
 
+def late_rows_by_purchase_day(shop_orders: DataFrame,
+                              lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per purchase day, the order rows no nightly run with the lookback included.
+
+    For sizing the lookback: late_rows counts rows loaded after the last run that
+    covers their purchase day, max_days_late is the largest gap in calendar days
+    from purchase to load among them. Days without late rows are absent.
+    """
+    return (late_orders_beyond_lookback(shop_orders, lookback_days)
+            .groupBy(F.to_date("order_purchase_timestamp").alias("purchase_day"))
+            .agg(F.count(F.lit(1)).alias("late_rows"),
+                 F.max("days_late").alias("max_days_late")))
+
+
 def daily_delivered_orders(shop_orders: DataFrame, order_payments: DataFrame,
                            lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per purchase day: delivered orders, rows and payment value of rows loaded in time.

@@ -104,6 +104,11 @@ def car_model_orders_daily_upserts(spark: SparkSession, folder: str,
     return incremental.backfill_car_model_orders(src, store, first_day, last_day)
 
 
+def car_model_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return vehicle.car_model_orders_by_month(src.car_orders, src.cars, src.car_models)
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Audit, compute and upsert the lifetime value mart by user_id; returns this run's rows."""
     src = Sources(spark, folder)
@@ -310,6 +315,10 @@ def late_orders_beyond_lookback(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.late_orders_beyond_lookback(Sources(spark, folder).shop_orders)
 
 
+def late_rows_by_purchase_day(spark: SparkSession, folder: str) -> DataFrame:
+    return commerce.late_rows_by_purchase_day(Sources(spark, folder).shop_orders)
+
+
 # --- stored-mart maintenance ----------------------------------------------------------------
 
 def upsert_by_key(spark: SparkSession, folder: str,

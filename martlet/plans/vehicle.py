@@ -87,6 +87,25 @@ def car_model_totals(car_orders: DataFrame, cars: DataFrame, car_models: DataFra
                  money_or_zero(F.sum("_value")).alias("life_time_value")))
 
 
+def car_model_orders_by_month(car_orders: DataFrame, cars: DataFrame,
+                              car_models: DataFrame) -> DataFrame:
+    """Order count and revenue per model name and order month, for seasonality.
+
+    Orders and cars qualify as for the car model mart; orders without an order
+    time are left out. Orders are summed per (car, month) before meeting the car
+    dimension, so popular cars stay partial-aggregation states.
+    """
+    month = F.date_trunc("month", F.col("created_at")).cast("date")
+    per_car = (staged_car_orders(car_orders)
+               .where(F.col("created_at").isNotNull())
+               .groupBy("car_id", month.alias("order_month"))
+               .agg(F.count(F.lit(1)).alias("_orders"), F.sum("grand_total").alias("_value")))
+    return (per_car.join(staged_cars_models(cars, car_models), "car_id")
+            .groupBy("name_en", "order_month")
+            .agg(F.sum("_orders").cast("long").alias("count_of_orders"),
+                 money_or_zero(F.sum("_value")).alias("life_time_value")))
+
+
 def car_model_orders(car_orders: DataFrame, cars: DataFrame, car_models: DataFrame,
                      blocks: int | None = None) -> DataFrame:
     """Per model name: id (position in binary name order), name, order count, revenue.
