@@ -6,13 +6,16 @@ job restarts after the last committed batch), and writes through
 ``foreachBatch`` in a way that makes replaying a batch harmless:
 
 - running totals (per model name, per user) use Spark's stateful streaming
-  aggregation; each batch emits the full new totals of the keys it changed, and
-  those rows are upserted by key into the stored mart;
+  aggregation; each batch emits the full new totals of the keys it changed. The
+  few hundred model names are upserted by key into the stored mart; the per-user
+  totals go to a change log (below), so a batch writes only the users it changed;
 - jobs that need history or exact distinct counts keep a *ledger*: each batch
   writes its rows to ``ledger/batch_id=<n>``, overwriting that folder if the batch
   is replayed, and the touched keys are then recomputed from the ledger;
-- the on-arrival marts keep a change log of recomputed rows per batch and are
-  read as the newest rows per customer, compacted every few batches.
+- a *change log* keeps each batch's rows for the keys it changed in its own
+  ``batch_id`` folder; the mart is read as the newest rows per key and compacted
+  into a base version every few batches (the on-arrival marts and the per-user
+  totals).
 
 ``run_available`` processes everything that has arrived and returns; the same
 query started with a processing-time trigger runs continuously.
@@ -24,6 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions.columns import money_or_zero
@@ -102,7 +106,8 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str |
     writer.parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _read_ledger(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def _read_ledger(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame:
+    """All batches of a ledger, or an empty table of ``schema`` before the first one."""
     if not fs.exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder)
@@ -191,8 +196,6 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
     """
     src = Sources(spark, folder)
     ledger = f"{store.root}/_ledgers/daily_delivered_orders"
-    paid = (commerce.staged_valued_payments(src.order_payments).groupBy("order_id")
-            .agg(F.sum("payment_value").alias("_order_paid")))
     delivered = (stream_table(spark, folder, "shop_orders")
                  .where((F.col("order_status") == commerce.DELIVERED)
                         & F.col("customer_id").isNotNull()
@@ -201,14 +204,22 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
                              > commerce.lookback_close(lookback_days=lookback_days)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.join(paid, "order_id", "left")
-                   .groupBy(F.to_date("order_purchase_timestamp").alias("purchase_day"),
-                            "order_id", "late")
-                   .agg(F.count(F.lit(1)).alias("_rows"),
-                        money_or_zero(F.sum(F.coalesce(F.col("_order_paid"), F.lit(0))))
-                        .alias("_paid"))
-                   .withColumn("purchase_month", F.date_format("purchase_day", "yyyy-MM")))
-        _write_batch(partial, ledger, batch_id, partition_by="purchase_month")
+        # Payments are totalled only for the orders of this batch.
+        rows = batch.persist()
+        try:
+            paid = (commerce.staged_valued_payments(src.order_payments)
+                    .join(rows.select("order_id"), "order_id", "left_semi")
+                    .groupBy("order_id").agg(F.sum("payment_value").alias("_order_paid")))
+            partial = (rows.join(paid, "order_id", "left")
+                       .groupBy(F.to_date("order_purchase_timestamp").alias("purchase_day"),
+                                "order_id", "late")
+                       .agg(F.count(F.lit(1)).alias("_rows"),
+                            money_or_zero(F.sum(F.coalesce(F.col("_order_paid"), F.lit(0))))
+                            .alias("_paid"))
+                       .withColumn("purchase_month", F.date_format("purchase_day", "yyyy-MM")))
+            _write_batch(partial, ledger, batch_id, partition_by="purchase_month")
+        finally:
+            rows.unpersist()
         history = _read_ledger(spark, ledger, _DAILY_LEDGER_SCHEMA)
         touched = (history.where(F.col("batch_id") == batch_id)
                    .select("purchase_month", "purchase_day").distinct())
