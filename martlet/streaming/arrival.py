@@ -394,7 +394,7 @@ def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartSt
     result = _recompute_on_arrival(spark, folder, store, "customer_payments", recompute,
                                    compact_every)
     return result if result is not None else commerce.customer_payments(
-        src.shop_customers, _no_rows(spark, "shop_orders"), src.order_payments).limit(0)
+        src.shop_customers, _no_rows(spark, "shop_orders"), src.order_payments).where(F.lit(False))
 
 
 def customer_order_counts_on_arrival(spark: SparkSession, folder: str, store: MartStore,
@@ -409,5 +409,5 @@ def customer_order_counts_on_arrival(spark: SparkSession, folder: str, store: Ma
     result = _recompute_on_arrival(spark, folder, store, "customer_order_counts", recompute,
                                    compact_every)
     return result if result is not None else commerce.customer_order_counts(
-        src.shop_customers, _no_rows(spark, "shop_orders")).limit(0)
+        src.shop_customers, _no_rows(spark, "shop_orders")).where(F.lit(False))
 
