@@ -64,6 +64,9 @@ def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     shuffles on the key (or broadcasts the batch keys when the adaptive planner
     measures them small), so it scales with both sides. With ``null_safe`` a NULL
     key equals NULL instead, for keys where NULL is a value of its own.
+
+    Re-applying a batch gives the same table when its keys are non-null; its
+    NULL-key rows, equal to nothing, are added again each time.
     """
     missing = [k for k in keys if k not in batch.columns or k not in target.columns]
     if missing:
