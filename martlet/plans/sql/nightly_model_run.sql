@@ -1,13 +1,13 @@
 -- Per mart of the nightly run: the rows its query returns and whether it was written.
-WITH cars_models AS (
+WITH named_cars AS (
   SELECT c.id AS car_id, m.name_en
   FROM cars c JOIN car_models m ON c.model_id = m.id
   WHERE c.id IS NOT NULL AND c.model_id IS NOT NULL AND m.name_en IS NOT NULL
-), usable_orders AS (
+), kept_orders AS (
   SELECT car_id FROM car_orders
   WHERE id IS NOT NULL AND car_id IS NOT NULL AND user_id IS NOT NULL
 ), car_model_names AS (
-  SELECT COUNT(DISTINCT cm.name_en) AS n FROM usable_orders o JOIN cars_models cm ON o.car_id = cm.car_id
+  SELECT COUNT(DISTINCT nc.name_en) AS n FROM kept_orders o JOIN named_cars nc ON o.car_id = nc.car_id
 ), lifetime_users AS (
   SELECT COUNT(DISTINCT user_id) AS n FROM car_orders WHERE user_id IS NOT NULL AND created_at IS NOT NULL
 ), customer_tuples AS (

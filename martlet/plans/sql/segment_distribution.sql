@@ -1,5 +1,5 @@
 -- Customer rows per value segment for an interval.
-WITH sc AS (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL),
+WITH acct AS (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL),
 d AS (
   SELECT customer_id, COUNT(DISTINCT order_id) AS n FROM shop_orders
   WHERE order_status = 'delivered' AND customer_id IS NOT NULL
@@ -9,7 +9,7 @@ d AS (
 ), seg AS (
   SELECT CASE WHEN d.n >= 5 THEN 'High Value' WHEN d.n >= 2 THEN 'Medium Value'
               WHEN d.n >= 1 THEN 'Low Value' ELSE 'No Orders' END AS customer_segment
-  FROM sc LEFT JOIN d ON sc.customer_id = d.customer_id
+  FROM acct LEFT JOIN d ON acct.customer_id = d.customer_id
 ), labels AS (
   SELECT * FROM (VALUES ('High Value'), ('Medium Value'), ('Low Value'), ('No Orders')) t(customer_segment)
 )
