@@ -70,3 +70,26 @@ def test_raw_and_staged_audits_share_one_scan(src):
     stages = vehicle.audit_car_model_orders_stages(src.car_orders, src.cars, src.car_models)
     # orders once for both stages, models for the raw names, cars and models for the staged pairs
     assert _final_scans(stages) == 4
+
+
+def _single_partition_inputs(df) -> list[str]:
+    """For each single-partition exchange, the operator directly below it."""
+    df.collect()
+    lines = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    return [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+
+
+@pytest.mark.parametrize("build", [
+    lambda s: vehicle.customer_lifetime_value(s.car_orders),
+    lambda s: vehicle.order_value_moving_average(s.car_orders),
+    lambda s: vehicle.order_value_percent_rank(s.car_orders),
+    lambda s: vehicle.user_order_sequence(s.car_orders),
+    lambda s: vehicle.previous_order_value(s.car_orders),
+    lambda s: vehicle.user_ltv_ordinal(s.car_orders),
+])
+def test_whole_table_windows_send_only_block_tables_to_one_task(src, build):
+    inputs = _single_partition_inputs(build(src))
+    assert inputs
+    for below in inputs:
+        # Only the per-block table (one row per block) is gathered.
+        assert "HashAggregate(keys=[_blk" in below, below
