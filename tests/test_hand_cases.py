@@ -181,3 +181,23 @@ def test_repeated_customer_rows_double_the_sum(spark, commerce_tables):
     segs = commerce.customer_segments(doubled, orders, payments, "2024-01-01 00:00:00",
                                       "2024-12-31 23:59:59.999999")
     assert segs.where("customer_id = 1").count() == 2
+
+
+def test_string_ids_give_the_same_marts(spark, commerce_tables):
+    customers, orders, payments = commerce_tables
+    as_text = {"customer_id", "customer_unique_id", "order_id"}
+
+    def stringify(df):
+        return df.select(*[F.col(c).cast("string").alias(c) if c in as_text else F.col(c)
+                           for c in df.columns])
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    interval = ("2024-01-01 00:00:00", "2024-01-31 00:00:00")
+    for build in (lambda c, o, p: commerce.customer_payments(c, o, p),
+                  lambda c, o, p: commerce.customer_order_counts(c, o),
+                  lambda c, o, p: commerce.customer_segments(c, o, p, *interval),
+                  lambda c, o, p: commerce.customer_profile(c, o, p)):
+        assert rows(build(stringify(customers), stringify(orders), stringify(payments))) == rows(
+            build(customers, orders, payments))
