@@ -15,7 +15,7 @@ from martlet.operators import ranking
 from martlet.sources.store import merge_by_key
 from tests.compare import assert_same_rows
 
-SETTINGS = settings(max_examples=8, deadline=None,
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 keys = st.one_of(st.none(), st.integers(min_value=0, max_value=6))
