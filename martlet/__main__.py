@@ -37,12 +37,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-day", type=dt.date.fromisoformat)
     parser.add_argument("--first-day", type=dt.date.fromisoformat)
     parser.add_argument("--last-day", type=dt.date.fromisoformat)
+    parser.add_argument("--every", type=int, metavar="SECONDS",
+                        help="for stream jobs: keep running, one micro-batch per interval")
     args = parser.parse_args(argv)
 
     job = getattr(jobs, args.job)
     accepted = inspect.signature(job).parameters
     given = {"start": args.start, "end": args.end, "run_day": args.run_day,
-             "split_day": args.run_day, "first_day": args.first_day, "last_day": args.last_day}
+             "split_day": args.run_day, "first_day": args.first_day, "last_day": args.last_day,
+             "every": args.every}
     params = {k: v for k, v in given.items() if v is not None and k in accepted}
 
     spark = SparkSession.builder.appName(f"martlet {args.job}").getOrCreate()

@@ -349,38 +349,46 @@ def nightly_model_run(spark: SparkSession, folder: str, run_day: dt.date = RUN_D
 
 
 # --- streaming ------------------------------------------------------------------------------
+# Each stream job processes the files that have arrived and returns its result; with
+# ``every`` (seconds) it keeps running instead, starting a micro-batch at that interval.
 
-def car_model_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+def car_model_totals_stream(spark: SparkSession, folder: str,
+                            every: int | None = None) -> DataFrame:
     """Stream car orders into running per-model-name totals; returns the stored totals."""
-    return arrival.car_model_totals_stream(spark, folder,
-                                           _store(spark, folder, "car_model_totals_stream"))
+    return arrival.car_model_totals_stream(
+        spark, folder, _store(spark, folder, "car_model_totals_stream"), every=every)
 
 
-def user_value_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream car orders into running per-user totals; returns the stored totals."""
-    return arrival.user_value_totals_stream(spark, folder,
-                                            _store(spark, folder, "user_value_totals_stream"))
+def user_value_totals_stream(spark: SparkSession, folder: str,
+                             every: int | None = None) -> DataFrame:
+    """Stream car orders into running per-user totals; returns the current totals."""
+    return arrival.user_value_totals_stream(
+        spark, folder, _store(spark, folder, "user_value_totals_stream"), every=every)
 
 
-def daily_delivered_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+def daily_delivered_orders_stream(spark: SparkSession, folder: str,
+                                  every: int | None = None) -> DataFrame:
     """Stream shop orders into per-day delivered totals; returns the stored mart."""
     return arrival.daily_delivered_orders_stream(
-        spark, folder, _store(spark, folder, "daily_delivered_orders_stream"))
+        spark, folder, _store(spark, folder, "daily_delivered_orders_stream"), every=every)
 
 
-def payment_intake_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def payment_intake_quarantine(spark: SparkSession, folder: str,
+                              every: int | None = None) -> DataFrame:
     """Stream payments into a clean table and a quarantine; returns the clean rows."""
-    return arrival.payment_intake_quarantine(spark, folder,
-                                             _store(spark, folder, "payment_intake_quarantine"))
+    return arrival.payment_intake_quarantine(
+        spark, folder, _store(spark, folder, "payment_intake_quarantine"), every=every)
 
 
-def customer_payments_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the customer payments mart current as order files arrive; returns the stored mart."""
+def customer_payments_on_arrival(spark: SparkSession, folder: str,
+                                 every: int | None = None) -> DataFrame:
+    """Keep the customer payments mart current as order files arrive; returns its rows."""
     return arrival.customer_payments_on_arrival(
-        spark, folder, _store(spark, folder, "customer_payments_on_arrival"))
+        spark, folder, _store(spark, folder, "customer_payments_on_arrival"), every=every)
 
 
-def customer_order_counts_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the order count mart current as order files arrive; returns the stored mart."""
+def customer_order_counts_on_arrival(spark: SparkSession, folder: str,
+                                     every: int | None = None) -> DataFrame:
+    """Keep the order count mart current as order files arrive; returns its rows."""
     return arrival.customer_order_counts_on_arrival(
-        spark, folder, _store(spark, folder, "customer_order_counts_on_arrival"))
+        spark, folder, _store(spark, folder, "customer_order_counts_on_arrival"), every=every)

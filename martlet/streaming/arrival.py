@@ -17,8 +17,8 @@ job restarts after the last committed batch), and writes through
   into a base version every few batches (the on-arrival marts and the per-user
   totals).
 
-``run_available`` processes everything that has arrived and returns; the same
-query started with a processing-time trigger runs continuously.
+``run_available`` processes everything that has arrived and returns; with
+``every`` (seconds) the same query keeps running on a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -77,14 +77,20 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 def run_available(query_df: DataFrame, checkpoint: str,
                   handle_batch: Callable[[DataFrame, int], None],
-                  output_mode: str = "append") -> StreamingQuery:
-    """Process every file that has arrived, in micro-batches, then stop."""
-    query = (query_df.writeStream
-             .outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(handle_batch)
-             .trigger(availableNow=True)
-             .start())
+                  output_mode: str = "append", every: int | None = None) -> StreamingQuery:
+    """Process every file that has arrived, in micro-batches, then stop.
+
+    With ``every`` (seconds) the query instead keeps running, starting a
+    micro-batch for newly arrived files at that interval until it is stopped or
+    fails.
+    """
+    writer = (query_df.writeStream
+              .outputMode(output_mode)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(handle_batch))
+    writer = (writer.trigger(processingTime=f"{every} seconds") if every
+              else writer.trigger(availableNow=True))
+    query = writer.start()
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -132,7 +138,8 @@ def _upserter(store: MartStore, mart: str, keys: list[str], null_safe: bool = Fa
 
 # --- running totals with streaming state ----------------------------------------------------
 
-def car_model_totals_stream(spark: SparkSession, folder: str, store: MartStore) -> DataFrame:
+def car_model_totals_stream(spark: SparkSession, folder: str, store: MartStore,
+                            every: int | None = None) -> DataFrame:
     """Running order count and revenue per model name; returns the stored totals.
 
     The static car and model dimensions join each batch of orders; the per-name
@@ -149,12 +156,13 @@ def car_model_totals_stream(spark: SparkSession, folder: str, store: MartStore)
               .select("name_en", "count_of_orders",
                       money_or_zero("_value").alias("life_time_value")))
     run_available(totals, f"{store.root}/_checkpoints/car_model_totals",
-                  _upserter(store, "car_model_totals", ["name_en"]), "update")
+                  _upserter(store, "car_model_totals", ["name_en"]), "update", every)
     return _stored_or_empty(spark, store, "car_model_totals", totals.schema)
 
 
 def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore,
-                             compact_every: int | None = None) -> DataFrame:
+                             compact_every: int | None = None,
+                             every: int | None = None) -> DataFrame:
     """Running lifetime value, order count and order span per user; returns the totals.
 
     Partial aggregation inside each batch keeps the fleet user one small state
@@ -173,7 +181,7 @@ def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore,
                       "count_of_orders", "first_order_date", "last_order_date"))
     run_available(totals, f"{store.root}/_checkpoints/user_value_totals",
                   _change_log_sink(spark, store, "user_value_totals", "user_id", compact_every),
-                  "update")
+                  "update", every)
     view = keyed_view(spark, store, "user_value_totals", "user_id")
     return view if view is not None else spark.createDataFrame([], totals.schema)
 
@@ -185,7 +193,8 @@ _DAILY_LEDGER_SCHEMA = ("purchase_day date, order_id bigint, late boolean, _rows
 
 
 def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartStore,
-                                  lookback_days: int = commerce.LOOKBACK_DAYS) -> DataFrame:
+                                  lookback_days: int = commerce.LOOKBACK_DAYS,
+                                  every: int | None = None) -> DataFrame:
     """Delivered orders, rows and payment value per purchase day; returns the stored mart.
 
     Rows that load after the last nightly run covering their day are kept out of
@@ -240,7 +249,8 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
         store.upsert("daily_delivered_orders__late",
                      store.materialize("daily_delivered_orders__late", late), ["purchase_day"])
 
-    run_available(delivered, f"{store.root}/_checkpoints/daily_delivered_orders", handle)
+    run_available(delivered, f"{store.root}/_checkpoints/daily_delivered_orders", handle,
+                  every=every)
     result = store.read("daily_delivered_orders")
     if result is None:
         return spark.createDataFrame([], "purchase_day date, delivered_orders bigint, "
@@ -248,7 +258,8 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
     return result
 
 
-def payment_intake_quarantine(spark: SparkSession, folder: str, store: MartStore) -> DataFrame:
+def payment_intake_quarantine(spark: SparkSession, folder: str, store: MartStore,
+                              every: int | None = None) -> DataFrame:
     """Split streamed payment rows into a clean table and a quarantine with reasons.
 
     Valid rows (order id and value present) go unchanged to ``clean``; others go
@@ -270,7 +281,7 @@ def payment_intake_quarantine(spark: SparkSession, folder: str, store: MartStore
         finally:
             tagged.unpersist()
 
-    run_available(payments, f"{store.root}/_checkpoints/payment_intake", handle)
+    run_available(payments, f"{store.root}/_checkpoints/payment_intake", handle, every=every)
     columns = [f.name for f in SOURCE_SCHEMAS["order_payments"].fields]
     return _read_ledger(spark, clean, SOURCE_SCHEMAS["order_payments"]).select(*columns)
 
@@ -349,7 +360,8 @@ def _change_log_sink(spark: SparkSession, store: MartStore, mart: str, key: str,
 
 def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, mart: str,
                           recompute: Callable[[DataFrame, DataFrame], DataFrame],
-                          compact_every: int = COMPACT_EVERY) -> DataFrame | None:
+                          compact_every: int = COMPACT_EVERY,
+                          every: int | None = None) -> DataFrame | None:
     """Keep ``mart`` current for the customers each batch of order rows touches.
 
     Each batch's usable order rows go to a ledger of arrived rows, partitioned by
@@ -377,12 +389,13 @@ def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, ma
                    .select(*_ORDER_LEDGER_COLUMNS))
         sink(recompute(arrived, touched.select("customer_id")), batch_id)
 
-    run_available(orders, f"{store.root}/_checkpoints/{mart}", handle)
+    run_available(orders, f"{store.root}/_checkpoints/{mart}", handle, every=every)
     return keyed_view(spark, store, mart)
 
 
 def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartStore,
-                                 compact_every: int = COMPACT_EVERY) -> DataFrame:
+                                 compact_every: int = COMPACT_EVERY,
+                                 every: int | None = None) -> DataFrame:
     """The customer payments mart, kept current as order rows arrive; returns its rows."""
     src = Sources(spark, folder)
 
@@ -392,13 +405,14 @@ def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartSt
         return commerce.customer_payments(customers, arrived, payments)
 
     result = _recompute_on_arrival(spark, folder, store, "customer_payments", recompute,
-                                   compact_every)
+                                   compact_every, every)
     return result if result is not None else commerce.customer_payments(
         src.shop_customers, _no_rows(spark, "shop_orders"), src.order_payments).where(F.lit(False))
 
 
 def customer_order_counts_on_arrival(spark: SparkSession, folder: str, store: MartStore,
-                                     compact_every: int = COMPACT_EVERY) -> DataFrame:
+                                     compact_every: int = COMPACT_EVERY,
+                                     every: int | None = None) -> DataFrame:
     """The customer order count mart, kept current as order rows arrive; returns its rows."""
     src = Sources(spark, folder)
 
@@ -407,7 +421,7 @@ def customer_order_counts_on_arrival(spark: SparkSession, folder: str, store: Ma
         return commerce.customer_order_counts(customers, arrived)
 
     result = _recompute_on_arrival(spark, folder, store, "customer_order_counts", recompute,
-                                   compact_every)
+                                   compact_every, every)
     return result if result is not None else commerce.customer_order_counts(
         src.shop_customers, _no_rows(spark, "shop_orders")).where(F.lit(False))
 

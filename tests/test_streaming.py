@@ -162,3 +162,32 @@ def test_change_log_compaction_keeps_the_newest_rows(spark, odd_folder, scratch,
     if os.path.exists(checksum):
         os.remove(checksum)
     assert_same_rows([tuple(r) for r in job(spark, folder, store, compact_every=2).collect()], want)
+
+
+def test_continuous_mode_picks_up_files_as_they_arrive(spark, odd_folder, scratch):
+    import threading
+    import time
+
+    folder = f"{scratch}/source"
+    rest = _arrive(spark, odd_folder, folder, "car_orders", parts=2, first=1)
+    total = spark.read.parquet(f"{odd_folder}/car_orders.parquet").count()
+    out = {}
+    worker = threading.Thread(
+        target=lambda: out.setdefault("df", jobs.car_model_totals_stream(spark, folder, every=1)))
+    worker.start()
+
+    def processed():
+        return sum(p["numInputRows"] for q in spark.streams.active for p in q.recentProgress)
+
+    deadline = time.time() + 120
+    while processed() == 0 and time.time() < deadline:
+        time.sleep(0.5)
+    rest()
+    while processed() < total and time.time() < deadline:
+        time.sleep(0.5)
+    assert processed() == total
+    for query in spark.streams.active:
+        query.stop()
+    worker.join(120)
+    assert_same_rows([tuple(r) for r in out["df"].collect()],
+                     _expected(folder, "car_model_totals_stream"))
