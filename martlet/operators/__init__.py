@@ -3,7 +3,9 @@
 from martlet.operators.audits import (
     all_passed,
     audit_has_data,
+    audit_has_data_by_stage,
     audit_not_null,
+    audit_not_null_by_stage,
     grain_violations,
     key_violations,
 )
@@ -17,10 +19,12 @@ from martlet.operators.ranking import (
     with_preceding_frame,
     with_row_number,
 )
+from martlet.operators.sketches import approx_distinct, approx_quantiles, with_approx_percent_rank
 
 __all__ = [
-    "all_not_null", "all_passed", "audit_has_data", "audit_not_null", "grain_violations",
+    "all_not_null", "all_passed", "approx_distinct", "approx_quantiles", "audit_has_data",
+    "audit_has_data_by_stage", "audit_not_null", "audit_not_null_by_stage", "grain_violations",
     "in_interval", "key_violations", "not_null", "sorted_blocks", "time_between",
-    "with_global_position", "with_group_row_number", "with_lag_in_group", "with_percent_rank",
-    "with_preceding_frame", "with_row_number",
+    "with_approx_percent_rank", "with_global_position", "with_group_row_number",
+    "with_lag_in_group", "with_percent_rank", "with_preceding_frame", "with_row_number",
 ]
