@@ -327,18 +327,19 @@ def upsert_by_key(spark: SparkSession, folder: str,
 
     The target holds the order counts over rows loaded by the end of ``split_day``;
     the batch holds the counts over rows loaded later. The first run creates the
-    target, reruns leave the merged table unchanged.
+    target; every run merges the batch, so a rerun leaves the merged table as it
+    was (the batch keys are account ids, never NULL).
     """
     src = Sources(spark, folder)
     store = _store(spark, folder, "upsert_by_key")
-    loaded = incremental.loaded_by(src.shop_orders, split_day)
+    if not store.exists("customer_order_counts"):
+        loaded = incremental.loaded_by(src.shop_orders, split_day)
+        store.write("customer_order_counts",
+                    commerce.customer_order_counts(src.shop_customers, loaded))
     late = incremental.loaded_after(src.shop_orders, split_day)
-    target = commerce.customer_order_counts(src.shop_customers, loaded)
-    batch = commerce.customer_order_counts(src.shop_customers, late)
-    store.write("customer_order_counts", store.materialize("customer_order_counts", target))
-    store.upsert("customer_order_counts", store.materialize("customer_order_counts", batch),
-                 ["customer_id"])
-    return store.read("customer_order_counts")
+    batch = store.materialize("customer_order_counts",
+                              commerce.customer_order_counts(src.shop_customers, late))
+    return store.upsert("customer_order_counts", batch, ["customer_id"])
 
 
 def nightly_model_run(spark: SparkSession, folder: str, run_day: dt.date = RUN_DAY) -> DataFrame:

@@ -95,3 +95,18 @@ def test_blocked_audit_leaves_the_mart_unchanged(spark, scratch):
     outcome = incremental.publish(store, "m", kv(spark, [(1, "b")]), ["k"], gate)
     assert not outcome.written and outcome.result_rows == 1
     assert rows(store.read("m")) == [(1, "a")]
+
+
+def test_upsert_job_creates_then_merges(spark, odd_folder, scratch):
+    from martlet.plans import jobs
+
+    spark.conf.set("spark.martlet.store.dir", f"{scratch}/store")
+    try:
+        first = rows(jobs.upsert_by_key(spark, odd_folder))
+        store = jobs._store(spark, odd_folder, "upsert_by_key")
+        versions = len(store._versions("customer_order_counts"))
+        again = rows(jobs.upsert_by_key(spark, odd_folder))
+        assert again == first
+        assert len(store._versions("customer_order_counts")) == versions + 1
+    finally:
+        spark.conf.unset("spark.martlet.store.dir")
