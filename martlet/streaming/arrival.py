@@ -38,16 +38,20 @@ from martlet.sources.tables import SOURCE_SCHEMAS, Sources, table_path
 
 
 # Files per micro-batch: a backlog of arrived files is worked off in bounded batches.
+# The session setting spark.martlet.stream.filesPerBatch overrides it.
 FILES_PER_BATCH = 256
+FILES_PER_BATCH_CONF = "spark.martlet.stream.filesPerBatch"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Source table ``name`` of ``folder`` as a stream of arriving Parquet files.
 
     A table stored as a folder streams its files; a table stored as a single
     ``<name>.parquet`` file streams from its folder, filtered to that file name.
     """
+    if max_files_per_trigger is None:
+        max_files_per_trigger = int(spark.conf.get(FILES_PER_BATCH_CONF, str(FILES_PER_BATCH)))
     path = table_path(spark, folder, name)
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if max_files_per_trigger:
@@ -169,7 +173,7 @@ def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore,
     entry per task. Each batch emits the users it changed, written to a change log
     (see ``keyed_view``) so a batch writes only those users.
     """
-    compact_every = COMPACT_EVERY if compact_every is None else compact_every
+    compact_every = _compact_every(spark, compact_every)
     use_disk_backed_state(spark)
     orders = vehicle.staged_lifetime_orders(stream_table(spark, folder, "car_orders"))
     totals = (orders.groupBy("user_id")
@@ -305,11 +309,19 @@ def _bucket(column: str = "customer_id"):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(LEDGER_BUCKETS)).cast("int")
 
 
-# Micro-batches between compactions of an on-arrival mart's change log.
+# Micro-batches between compactions of a change log; the session setting
+# spark.martlet.stream.compactEvery overrides it.
 COMPACT_EVERY = 16
+COMPACT_EVERY_CONF = "spark.martlet.stream.compactEvery"
 _THROUGH = "through-"
 
 
+def _compact_every(spark: SparkSession, given: int | None) -> int:
+    if given is not None:
+        return given
+    return int(spark.conf.get(COMPACT_EVERY_CONF, str(COMPACT_EVERY)))
+
+
 def _compacted_through(store: MartStore, mart: str) -> int:
     """Last batch id folded into the compacted base of ``mart``, or -1 without one."""
     done = [int(t[len(_THROUGH):]) for t in store.tags(mart) if t.startswith(_THROUGH)]
@@ -360,7 +372,7 @@ def _change_log_sink(spark: SparkSession, store: MartStore, mart: str, key: str,
 
 def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, mart: str,
                           recompute: Callable[[DataFrame, DataFrame], DataFrame],
-                          compact_every: int = COMPACT_EVERY,
+                          compact_every: int | None = None,
                           every: int | None = None) -> DataFrame | None:
     """Keep ``mart`` current for the customers each batch of order rows touches.
 
@@ -375,7 +387,7 @@ def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, ma
     the mart's compacted base, after which reads skip the older change folders.
     """
     ledger = f"{store.root}/_ledgers/{mart}_orders"
-    sink = _change_log_sink(spark, store, mart, "customer_id", compact_every)
+    sink = _change_log_sink(spark, store, mart, "customer_id", _compact_every(spark, compact_every))
     orders = (commerce.staged_shop_orders(stream_table(spark, folder, "shop_orders"))
               .select(*_ORDER_LEDGER_COLUMNS).withColumn("_bucket", _bucket()))
 
@@ -394,7 +406,7 @@ def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, ma
 
 
 def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartStore,
-                                 compact_every: int = COMPACT_EVERY,
+                                 compact_every: int | None = None,
                                  every: int | None = None) -> DataFrame:
     """The customer payments mart, kept current as order rows arrive; returns its rows."""
     src = Sources(spark, folder)
@@ -411,7 +423,7 @@ def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartSt
 
 
 def customer_order_counts_on_arrival(spark: SparkSession, folder: str, store: MartStore,
-                                     compact_every: int = COMPACT_EVERY,
+                                     compact_every: int | None = None,
                                      every: int | None = None) -> DataFrame:
     """The customer order count mart, kept current as order rows arrive; returns its rows."""
     src = Sources(spark, folder)
