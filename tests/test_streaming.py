@@ -191,3 +191,21 @@ def test_continuous_mode_picks_up_files_as_they_arrive(spark, odd_folder, scratc
     worker.join(120)
     assert_same_rows([tuple(r) for r in out["df"].collect()],
                      _expected(folder, "car_model_totals_stream"))
+
+
+def test_files_per_batch_setting_splits_a_backlog(spark, odd_folder, scratch):
+    folder = f"{scratch}/source"
+    _arrive(spark, odd_folder, folder, "car_orders", parts=3, first=3)
+    spark.conf.set("spark.martlet.stream.filesPerBatch", "1")
+    spark.conf.set("spark.martlet.store.dir", f"{scratch}/store")
+    try:
+        got = jobs.user_value_totals_stream(spark, folder)
+        store = jobs._store(spark, folder, "user_value_totals_stream")
+        batches = [n for n in os.listdir(f"{store.root}/_ledgers/user_value_totals_changes")
+                   if n.startswith("batch_id=")]
+        assert len(batches) == 3
+        assert_same_rows([tuple(r) for r in got.collect()],
+                         _expected(folder, "user_value_totals_stream"))
+    finally:
+        spark.conf.unset("spark.martlet.stream.filesPerBatch")
+        spark.conf.unset("spark.martlet.store.dir")
