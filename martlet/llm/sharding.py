@@ -30,7 +30,7 @@ def _round(nodes: DataFrame, shards: int, turn: int) -> DataFrame:
               .select("node", F.col("best.shard").alias("wish")))
     wishes = stored(nodes.join(wishes, "node", "left"))
     # One row per shard: it takes in as many as want to leave it, and fills up to its quota.
-    leaving = wishes.groupBy("shard").agg(F.count("*").alias("held"), F.count_if("wish <> shard").alias("out"))
+    leaving = wishes.groupBy("shard").agg(F.count("*").alias("held"), F.count_if(F.col("wish") != F.col("shard")).alias("out"))
     coming = wishes.where("wish <> shard").groupBy("wish").agg(F.count("*").alias("asked"))
     quota = leaving.agg(F.sum("held")).first()[0] or 0
     room = F.greatest(F.lit((1 + SLACK) * quota / shards) - F.coalesce("held", F.lit(0)), F.lit(0.0)) + F.coalesce("out", F.lit(0))
