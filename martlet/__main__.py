@@ -54,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         print(f"{args.job}: {result.count()} rows")
+    if args.job == "nightly_model_run" and result.where("result_rows is null").count():
+        raise SystemExit("a mart failed; see the log")
 
 
 if __name__ == "__main__":

@@ -51,7 +51,7 @@ def with_approx_percent_rank(df: DataFrame, value: str, out: str,
     """Estimate ``percent_rank() OVER (ORDER BY value)`` from a quantile summary.
 
     With q_i the approximate i/K quantile (i = 0..K), the estimate for v is
-    #{i : q_i < v} / K. It depends on v alone (equal values, equal estimates),
+    #{i : q_i < v} / K, times n / (n - 1) for n rows. It depends on v alone (equal values, equal estimates),
     never decreases as v grows, lies in [0, 1], and is within 1/K plus the
     summary's rank error of the exact percent rank.
 
@@ -61,10 +61,12 @@ def with_approx_percent_rank(df: DataFrame, value: str, out: str,
     """
     probabilities = [i / cuts for i in range(cuts + 1)]
     row = df.agg(F.percentile_approx(F.col(value).cast("double"), probabilities, accuracy)
-                 .alias("_q")).collect()[0]
+                 .alias("_q"), F.count(value).alias("_n")).collect()[0]
     quantiles = row["_q"] or []
     if not quantiles:
         return df.withColumn(out, F.lit(None).cast("double"))
+    # A percent rank divides by the other rows, so the last of few rows still gets 1.
+    scale = row["_n"] / (row["_n"] - 1) / cuts if row["_n"] > 1 else 0.0
     distinct = sorted(set(quantiles))
     # below[j] = number of cut indices i with q_i < distinct[j].
     below, seen = [], 0
@@ -86,5 +88,5 @@ def with_approx_percent_rank(df: DataFrame, value: str, out: str,
         at_cut, F.element_at(below_arr, b)).otherwise(F.element_at(below_arr, b + 1))
     return (bucketed
             .withColumn(out, F.when(F.col(value).isNull(), F.lit(None).cast("double"))
-                        .otherwise(F.least(strictly_below.cast("double") / cuts, F.lit(1.0))))
+                        .otherwise(F.least(strictly_below.cast("double") * scale, F.lit(1.0))))
             .drop(as_double, "_bucket"))

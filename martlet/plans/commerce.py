@@ -226,7 +226,9 @@ def _segment_metrics(orders: DataFrame, order_payments: DataFrame,
     # Only payments of the given orders matter; the semi-join keeps a short nightly
     # interval from aggregating every payment ever made.
     payments = order_payments.join(orders.select("order_id"), "order_id", "left_semi")
-    rows = (orders.join(_payment_flags(payments), "order_id", "left")
+    # Orders without an id match no payment; they skip the join, where they would share a task.
+    paid = orders.where(F.col("order_id").isNotNull()).join(_payment_flags(payments), "order_id", "left")
+    rows = (paid.unionByName(orders.where(F.col("order_id").isNull()), allowMissingColumns=True)
             .select(*keys, "order_id", "order_purchase_timestamp",
                     F.coalesce(F.col("_pairs"), F.lit(1)).alias("_pairs"),
                     F.coalesce(F.col("_value"), F.lit(0)).alias("_value"),

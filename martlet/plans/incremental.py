@@ -56,9 +56,12 @@ class RunOutcome:
 
 def publish(store: MartStore, mart: str, result: DataFrame, keys: Sequence[str] | None,
             gate: DataFrame | None = None, tag: str | None = None,
-            keep_run: bool = True) -> RunOutcome:
+            keep_run: bool = True, grain_key: str | None = None) -> RunOutcome:
     """Store one run of ``mart``: materialize, gate on ``gate``, then upsert or replace.
 
+    With ``grain_key``, the keys that occupy several rows of the run are reported before
+    the stored mart changes; if that report fails, the mart stays as it was.
+
     ``gate`` is an audit report with a ``passed`` column; any failed row blocks the
     write. ``keys`` None replaces the mart in full. With ``keep_run`` False the run
     is merged straight into the mart in one job (no stored copy of the run and no
@@ -72,6 +75,8 @@ def publish(store: MartStore, mart: str, result: DataFrame, keys: Sequence[str]
         return RunOutcome(mart, stored, None, True, gate)
     rows = store.materialize(mart, result)
     count = rows.count()
+    if grain_key:
+        report_grain(store, mart, rows, grain_key)
     if gate is not None and not all_passed(gate):
         log.warning("audit failed for %s; stored mart left unchanged", mart)
         return RunOutcome(mart, rows, count, False, gate)
@@ -121,9 +126,8 @@ def run_customer_lifetime_value(src: Sources, store: MartStore,
 def run_customer_payments(src: Sources, store: MartStore, tag: str | None = None) -> RunOutcome:
     """Compute, report the grain check and upsert by customer_id."""
     result = commerce.customer_payments(src.shop_customers, src.shop_orders, src.order_payments)
-    outcome = publish(store, "customer_payments", result, MART_KEYS["customer_payments"], None, tag)
-    report_grain(store, "customer_payments", outcome.result, "customer_id")
-    return outcome
+    return publish(store, "customer_payments", result, MART_KEYS["customer_payments"], None, tag,
+                   grain_key="customer_id")
 
 
 def run_customer_order_counts(src: Sources, store: MartStore, tag: str | None = None,
@@ -131,10 +135,8 @@ def run_customer_order_counts(src: Sources, store: MartStore, tag: str | None =
     """Compute, report the grain check and upsert the order count mart by customer_id."""
     orders = src.shop_orders if shop_orders is None else shop_orders
     result = commerce.customer_order_counts(src.shop_customers, orders)
-    outcome = publish(store, "customer_order_counts", result,
-                      MART_KEYS["customer_order_counts"], None, tag)
-    report_grain(store, "customer_order_counts", outcome.result, "customer_id")
-    return outcome
+    return publish(store, "customer_order_counts", result, MART_KEYS["customer_order_counts"], None, tag,
+                   grain_key="customer_id")
 
 
 def run_customer_segments(src: Sources, store: MartStore, start, end,
@@ -147,11 +149,8 @@ def run_customer_segments(src: Sources, store: MartStore, start, end,
     """
     result = commerce.customer_segments(src.shop_customers, src.shop_orders, src.order_payments,
                                         start, end)
-    outcome = publish(store, "customer_segments", result, MART_KEYS["customer_segments"], None, tag,
-                      keep_run=single_run)
-    if single_run:
-        report_grain(store, "customer_segments", outcome.result, "customer_id")
-    return outcome
+    return publish(store, "customer_segments", result, MART_KEYS["customer_segments"], None, tag,
+                   keep_run=single_run, grain_key="customer_id")
 
 
 def run_segments_for_day(src: Sources, store: MartStore, run_day: dt.date,
@@ -174,14 +173,16 @@ def days(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def pending_days(store: MartStore, mart: str, first: dt.date, last: dt.date) -> list[dt.date]:
-    """Days of [first, last] after the last day already written to ``mart``.
+    """Days of [first, last] that a backfill still has to run.
 
-    Runs are tagged with their day, so a stopped backfill resumes at the first day
-    not yet written; a finished one has nothing left to do.
+    Runs are tagged with their day. If the newest runs of ``mart`` are the range's first
+    days in order, a backfill was stopped there and resumes at the next day. Otherwise,
+    also after a finished one, every day runs, so the mart ends at the last day's result.
     """
+    wanted = days(first, last)
     written = [dt.date.fromisoformat(t) for t in store.tags(mart) if _is_day(t)]
-    done = max((d for d in written if first <= d <= last), default=None)
-    return [d for d in days(first, last) if done is None or d > done]
+    done = next((n for n in range(len(wanted) - 1, 0, -1) if written[-n:] == wanted[:n]), 0)
+    return wanted[done:]
 
 
 def _is_day(text: str) -> bool:
@@ -252,11 +253,10 @@ def backfill_car_model_orders(src: Sources, store: MartStore, first_day: dt.date
             vehicle.daily_car_model_totals(src.car_orders, src.cars, src.car_models,
                                            pending[0], last_day),
             partition_by="run_day")
-        bound = src.car_models.count()
 
         def run(day: dt.date) -> RunOutcome:
             day_totals = totals.where(F.col("run_day") == F.lit(day)).drop("run_day")
-            result = vehicle.number_car_models(day_totals, max_rows=bound)
+            result = vehicle.number_car_models(day_totals)
             return publish(store, "car_model_orders", result, MART_KEYS["car_model_orders"],
                            tag=day.isoformat(), keep_run=False)
 

@@ -367,16 +367,14 @@ def upsert_by_key(spark: SparkSession, folder: str,
     """Merge late loads into a stored order count mart by customer_id; returns the stored mart.
 
     The target holds the order counts over rows loaded by the end of ``split_day``;
-    the batch holds the counts over rows loaded later. The first run creates the
-    target; every run merges the batch, so a rerun leaves the merged table as it
-    was (the batch keys are account ids, never NULL).
+    the batch holds the counts over rows loaded later. Every run writes its
+    target anew before it merges the batch, so neither an earlier split day nor files
+    that arrived since leave traces.
     """
     src = Sources(spark, folder)
     store = _store(spark, folder, "upsert_by_key")
-    if not store.exists("customer_order_counts"):
-        loaded = incremental.loaded_by(src.shop_orders, split_day)
-        store.write("customer_order_counts",
-                    commerce.customer_order_counts(src.shop_customers, loaded))
+    loaded = incremental.loaded_by(src.shop_orders, split_day)
+    store.write("customer_order_counts", commerce.customer_order_counts(src.shop_customers, loaded))
     late = incremental.loaded_after(src.shop_orders, split_day)
     batch = store.materialize("customer_order_counts",
                               commerce.customer_order_counts(src.shop_customers, late))

@@ -29,6 +29,7 @@ from martlet.operators.audits import (
     key_violations,
 )
 from martlet.operators.filters import all_not_null, not_null
+from martlet.sources.store import ensure_checkpointing
 
 # Reporting quantiles of per-user lifetime value.
 LTV_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -108,21 +109,13 @@ def car_model_orders_by_month(car_orders: DataFrame, cars: DataFrame,
 
 def car_model_orders(car_orders: DataFrame, cars: DataFrame, car_models: DataFrame,
                      blocks: int | None = None) -> DataFrame:
-    """Per model name: id (position in binary name order), name, order count, revenue.
-
-    There is at most one row per car_models row, so the size of that dimension
-    bounds the rows to number; when it is small they are numbered in one task.
-    """
-    totals = car_model_totals(car_orders, cars, car_models)
-    bound = None if blocks else car_models.count()
-    return number_car_models(totals, blocks, bound)
+    """Per model name: id (position in binary name order), name, order count, revenue."""
+    return number_car_models(car_model_totals(car_orders, cars, car_models), blocks)
 
 
-def number_car_models(totals: DataFrame, blocks: int | None = None,
-                      max_rows: int | None = None) -> DataFrame:
+def number_car_models(totals: DataFrame, blocks: int | None = None) -> DataFrame:
     """Number per-name totals 1..n in ascending binary order of the name."""
-    numbered = ranking.with_row_number(totals, [F.col("name_en").asc()], "id", blocks,
-                                       max_rows=max_rows)
+    numbered = ranking.with_row_number(totals, [F.col("name_en").asc()], "id", blocks)
     return numbered.select("id", "name_en", "count_of_orders", "life_time_value")
 
 
@@ -199,7 +192,9 @@ def user_ltv_ordinal(car_orders: DataFrame, blocks: int | None = None) -> DataFr
 
 def approx_ltv_percent_rank(car_orders: DataFrame) -> DataFrame:
     """Per user: lifetime value and its estimated percent rank (within 0.01)."""
-    users = user_value_totals(car_orders).select("user_id", "life_time_value")
+    ensure_checkpointing(car_orders.sparkSession)
+    # The totals are summed up once, for the quantiles and for the ranks.
+    users = user_value_totals(car_orders).select("user_id", "life_time_value").checkpoint()
     return sketches.with_approx_percent_rank(users, "life_time_value",
                                              "life_time_value_percent_rank")
 

@@ -29,6 +29,8 @@ _RUN = re.compile(r"^r(\d{6,})$")
 _TAG = re.compile(r"^[A-Za-z0-9.:=+-]+$")
 
 STORE_DIR_CONF = "spark.martlet.store.dir"
+# Tasks that write the rows of one partition value.
+FILES_PER_VALUE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +56,15 @@ def store_root(spark: SparkSession) -> str:
     return (root or f"{shared_folder(spark)}/martlet-marts").rstrip("/")
 
 
+def clustered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt out for a write partitioned by ``column``.
+
+    The rows of one value go to up to ``FILES_PER_VALUE`` tasks, so a month or day that holds most
+    rows isn't written by a single task.
+    """
+    return df.repartition(column, F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_VALUE)))
+
+
 def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                  null_safe: bool = False) -> DataFrame:
     """Keyed upsert of ``batch`` into ``target``.
@@ -161,6 +172,6 @@ class MartStore:
         path = f"{runs}/r{(max(numbers) + 1 if numbers else 1):06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = df.repartition(partition_by).write.mode("errorifexists").partitionBy(partition_by)
+            writer = clustered(df, partition_by).write.mode("errorifexists").partitionBy(partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martlet.functions.columns import money_or_zero
 from martlet.plans import commerce, vehicle
 from martlet.sources import fs
-from martlet.sources.store import MartStore
+from martlet.sources.store import MartStore, clustered
 from martlet.sources.tables import SOURCE_SCHEMAS, Sources, table_path
 
 
@@ -106,10 +106,10 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str |
     """Write one batch's rows to ``folder/batch_id=<n>``, replacing a replayed batch.
 
     A partitioned write first clusters the batch by the partition column, so each
-    partition folder gets one file per batch instead of one per task.
+    partition folder gets a few files per batch instead of one per task.
     """
     if partition_by:
-        df = df.repartition(partition_by)
+        df = clustered(df, partition_by)
         writer = df.write.mode("overwrite").partitionBy(partition_by)
     else:
         writer = df.write.mode("overwrite")
@@ -207,7 +207,6 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
     purchase month, then recomputes the days it touched and upserts them; the
     semi-join on the touched months lets Spark prune the ledger to those months.
     """
-    src = Sources(spark, folder)
     ledger = f"{store.root}/_ledgers/daily_delivered_orders"
     delivered = (stream_table(spark, folder, "shop_orders")
                  .where((F.col("order_status") == commerce.DELIVERED)
@@ -220,10 +219,12 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
         # Payments are totalled only for the orders of this batch.
         rows = batch.persist()
         try:
-            paid = (commerce.staged_valued_payments(src.order_payments)
+            # Read anew for each batch, so payment files that arrived since are in.
+            paid = (commerce.staged_valued_payments(Sources(spark, folder).order_payments)
                     .join(rows.select("order_id"), "order_id", "left_semi")
                     .groupBy("order_id").agg(F.sum("payment_value").alias("_order_paid")))
-            partial = (rows.join(paid, "order_id", "left")
+            matched = rows.where(F.col("order_id").isNotNull()).join(paid, "order_id", "left")
+            partial = (matched.unionByName(rows.where(F.col("order_id").isNull()), allowMissingColumns=True)
                        .groupBy(F.to_date("order_purchase_timestamp").alias("purchase_day"),
                                 "order_id", "late")
                        .agg(F.count(F.lit(1)).alias("_rows"),
@@ -294,7 +295,8 @@ def quarantined_payments(spark: SparkSession, store: MartStore) -> DataFrame:
     """The quarantine written by ``payment_intake_quarantine``, with reasons."""
     columns = [f.name for f in SOURCE_SCHEMAS["order_payments"].fields] + ["reason"]
     folder = f"{store.root}/payment_intake/quarantine"
-    schema = SOURCE_SCHEMAS["order_payments"].add("reason", "string")
+    schema = T.StructType([*SOURCE_SCHEMAS["order_payments"].fields,
+                           T.StructField("reason", T.StringType())])
     return _read_ledger(spark, folder, schema).select(*columns)
 
 
@@ -412,8 +414,9 @@ def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartSt
     src = Sources(spark, folder)
 
     def recompute(arrived: DataFrame, touched: DataFrame) -> DataFrame:
-        customers = src.shop_customers.join(touched, "customer_id", "left_semi")
-        payments = src.order_payments.join(arrived.select("order_id"), "order_id", "left_semi")
+        now = Sources(spark, folder)  # with the files that arrived since the last batch
+        customers = now.shop_customers.join(touched, "customer_id", "left_semi")
+        payments = now.order_payments.join(arrived.select("order_id"), "order_id", "left_semi")
         return commerce.customer_payments(customers, arrived, payments)
 
     result = _recompute_on_arrival(spark, folder, store, "customer_payments", recompute,
@@ -429,7 +432,8 @@ def customer_order_counts_on_arrival(spark: SparkSession, folder: str, store: Ma
     src = Sources(spark, folder)
 
     def recompute(arrived: DataFrame, touched: DataFrame) -> DataFrame:
-        customers = src.shop_customers.join(touched, "customer_id", "left_semi")
+        now = Sources(spark, folder)  # with the files that arrived since the last batch
+        customers = now.shop_customers.join(touched, "customer_id", "left_semi")
         return commerce.customer_order_counts(customers, arrived)
 
     result = _recompute_on_arrival(spark, folder, store, "customer_order_counts", recompute,

@@ -36,7 +36,7 @@ def test_backfill_tags_every_day_and_ends_at_the_last_run(spark, odd_folder, scr
                                       start, end)
     assert_same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in want.collect()])
     again = incremental.backfill_segments(src, store, FIRST, LAST)
-    assert len(store.tags("customer_segments")) == 4
+    assert len(store.tags("customer_segments")) == 8
     assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in want.collect()])
 
 
@@ -51,3 +51,19 @@ def test_daily_car_model_totals_equal_loads_by_each_day(spark, odd_folder):
                                         src.car_models)
         got = totals.where(F.col("run_day") == F.lit(day)).drop("run_day")
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_pending_days_follow_the_newest_runs(spark, scratch):
+    store, day = MartStore(spark, scratch), [dt.date(2024, 6, d) for d in range(1, 5)]
+
+    def write(*some):
+        for d in some:
+            store.write("mart", spark.range(1), d.isoformat())
+
+    assert incremental.pending_days(store, "mart", day[0], day[3]) == day
+    write(day[2], day[3])
+    assert incremental.pending_days(store, "mart", day[0], day[3]) == day
+    write(day[0], day[1])
+    assert incremental.pending_days(store, "mart", day[0], day[3]) == day[2:]
+    write(day[2], day[3])
+    assert incremental.pending_days(store, "mart", day[0], day[3]) == day

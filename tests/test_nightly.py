@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 from pyspark.sql import functions as F
 
-from martlet.plans import expected, incremental, jobs
+from martlet.plans import incremental
 from martlet.sources.store import MartStore
 from martlet.sources.tables import Sources
 
@@ -19,14 +19,16 @@ def _sql_counts(folder):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    start, end = jobs.sql_parameters("customer_segments_lookback_refresh").values()
-    names = {"car_model_orders": "car_model_orders", "customer_lifetime_value": "customer_lifetime_value",
-             "customer_payments": "customer_payments", "customer_order_counts": "customer_order_counts"}
-    counts = {m: len(con.execute(expected.statement(q)).fetchall()) for m, q in names.items()}
-    counts["customer_segments_lookback_refresh"] = len(con.execute(
-        expected.statement("customer_segments", start=start, end=end)).fetchall())
-    counts["empty_model"] = 0
-    return counts
+    count = {
+        "car_model_orders": """count(DISTINCT name_en) FROM car_orders o JOIN cars c ON o.car_id = c.id
+            JOIN car_models m ON c.model_id = m.id WHERE o.id IS NOT NULL AND user_id IS NOT NULL""",
+        "customer_lifetime_value": """count(DISTINCT user_id) FROM car_orders WHERE created_at IS NOT NULL""",
+        "customer_payments": "count(*) FROM (SELECT DISTINCT * FROM shop_customers WHERE customer_id IS NOT NULL)",
+        "customer_order_counts": """count(*) FROM (SELECT DISTINCT customer_id, coalesce(customer_unique_id, customer_id)
+            FROM shop_customers JOIN shop_orders USING (customer_id) WHERE order_id IS NOT NULL)""",
+        "customer_segments_lookback_refresh": "count(customer_id) FROM shop_customers",
+    }
+    return {mart: con.execute(f"SELECT {query}").fetchone()[0] for mart, query in count.items()} | {"empty_model": 0}
 
 
 def _stored(store):

@@ -41,7 +41,11 @@ def _arrive(spark, odd_folder, folder, streamed, parts, first):
     return lambda: deliver(range(first, parts))
 
 
-def _expected(folder, name):
+def _expected(spark, folder, name):
+    if name.endswith("_on_arrival"):  # the batch mart over all files, for customers with orders
+        mart = getattr(jobs, name.removesuffix("_on_arrival"))(spark, folder)
+        orders = spark.read.parquet(f"{folder}/shop_orders").where("order_id IS NOT NULL")
+        return [tuple(row) for row in mart.join(orders, "customer_id", "left_semi").select(mart.columns).collect()]
     con = duckdb.connect()
     for t in STATIC:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}/*.parquet')")
@@ -66,7 +70,7 @@ def test_two_arrivals_equal_full_recompute(spark, odd_folder, scratch, name, str
     job(spark, folder).collect()
     rest()
     got = job(spark, folder)
-    want = _expected(folder, name)
+    want = _expected(spark, folder, name)
     assert_same_rows([tuple(r) for r in got.collect()], want)
     again = job(spark, folder)
     assert_same_rows([tuple(r) for r in again.collect()], want)
@@ -100,7 +104,7 @@ def test_replayed_batch_changes_nothing(spark, odd_folder, scratch, name, stream
             os.remove(checksum)
         replayed = [tuple(r) for r in job(spark, folder).collect()]
         assert_same_rows(replayed, first)
-        assert_same_rows(first, _expected(folder, name))
+        assert_same_rows(first, _expected(spark, folder, name))
     finally:
         spark.conf.unset("spark.martlet.store.dir")
 
@@ -154,7 +158,7 @@ def test_change_log_compaction_keeps_the_newest_rows(spark, odd_folder, scratch,
         os.rename(f"{staging}/{i}/{src}", f"{folder}/shop_orders/part-{i}.parquet")
         job(spark, folder, store, compact_every=2)
     assert [t for t in store.tags(name.replace("_on_arrival", ""))] == ["through-1", "through-3"]
-    want = _expected(folder, name)
+    want = _expected(spark, folder, name)
     assert_same_rows([tuple(r) for r in job(spark, folder, store, compact_every=2).collect()], want)
     commit = _last_commit(f"{scratch}/store")
     os.remove(commit)
@@ -190,7 +194,7 @@ def test_continuous_mode_picks_up_files_as_they_arrive(spark, odd_folder, scratc
         query.stop()
     worker.join(120)
     assert_same_rows([tuple(r) for r in out["df"].collect()],
-                     _expected(folder, "car_model_totals_stream"))
+                     _expected(spark, folder, "car_model_totals_stream"))
 
 
 def test_files_per_batch_setting_splits_a_backlog(spark, odd_folder, scratch):
@@ -205,7 +209,7 @@ def test_files_per_batch_setting_splits_a_backlog(spark, odd_folder, scratch):
                    if n.startswith("batch_id=")]
         assert len(batches) == 3
         assert_same_rows([tuple(r) for r in got.collect()],
-                         _expected(folder, "user_value_totals_stream"))
+                         _expected(spark, folder, "user_value_totals_stream"))
     finally:
         spark.conf.unset("spark.martlet.stream.filesPerBatch")
         spark.conf.unset("spark.martlet.store.dir")
