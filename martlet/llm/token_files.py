@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,23 +28,29 @@ LAYOUT = {
 }
 
 
+@lru_cache(maxsize=1)
+def _word_ids(content: str) -> WordMemo:
+    """Ids of words under a tokenizer file's content; a worker keeps them from task to task."""
+    tokenizer = Tokenizer.from_str(content)
+
+    def ids_of(found: list[bytes]) -> list[list[int]]:
+        return [row.ids for row in tokenizer.encode_batch_fast([word.decode() for word in found], add_special_tokens=False)]
+
+    return WordMemo(ids_of, limit=600_000)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
     """Encode every text with a ``tokenizers`` file and write doc_id, first, n_tokens and ids to ``path``.
 
     ``first`` counts the ids before the document in its file. White space must separate tokens in the tokenizer, as
-    each distinct word is encoded once per task. No special tokens are added but ``end_id``, which closes
+    each distinct word is encoded by itself. No special tokens are added but ``end_id``, which closes
     every document; null and empty texts are that id alone. Repeated rows are kept, and null doc_ids come first.
     """
     with open(tokenizer_file) as file:
         content = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(content)
-
-        def ids_of(found: list[bytes]) -> list[list[int]]:
-            return [row.ids for row in tokenizer.encode_batch_fast([word.decode() for word in found], add_special_tokens=False)]
-
-        memo, before = WordMemo(ids_of, limit=300_000), 0
+        memo, before = _word_ids(content), 0
         for batch in batches:
             for row, texts in chunks(batch.column("text")):
                 found = words(texts)
