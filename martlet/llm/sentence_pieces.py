@@ -1,6 +1,7 @@
 """Encode texts as SentencePiece ids, and decode ids, by a lattice of pieces built with joins.
 
-Texts are cut into words: a run of spaces with what follows it, or a line break. Every distinct
+Texts are cut into words: a run of spaces with what follows it, or a line break. Where no piece joins
+letters with ASCII marks or digits, words also end between these. Every distinct
 word is exploded into its substrings up to the longest piece, these are joined to the table of pieces, and
 the word's edges are folded into its best path. A path's score is the sum of its pieces' log
 probabilities; of equal paths, the one whose last piece is longer wins, then the same before it.
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.arrays import Texts, chunks, span_hashes
-from martlet.llm.lexicon import look_up, places
+from martlet.llm.lexicon import Splitter, look_up, places
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_MARK = (np.arange(256) < 128) & ~_LETTER & ~np.isin(np.arange(256), [10, 32])
+
 
 @dataclass
 class Pieces:
@@ -57,6 +61,12 @@ class Pieces:
     def longest(self) -> int:
         return max(len(piece) for piece, _, _ in self.rows)
 
+    @cached_property
+    def parts_marks(self) -> bool:
+        """Whether no piece holds an ASCII letter next to an ASCII mark or digit."""
+        data = np.frombuffer("\n".join(piece for piece, _, _ in self.rows).encode(), np.uint8)
+        return not _mark_edges(data).any()
+
     @property
     def unknown(self) -> float:
         return min(score for _, _, score in self.rows) - UNKNOWN_PENALTY
@@ -65,7 +75,12 @@ class Pieces:
         return spark.createDataFrame(self.rows, "piece string, id int, score double")
 
 
-def split_words(texts: Texts) -> tuple[np.ndarray, ...]:
+def _mark_edges(data: np.ndarray) -> np.ndarray:
+    """For each byte but the first, whether a letter meets a mark or digit before it."""
+    return _LETTER[data[1:]] & _MARK[data[:-1]] | _MARK[data[1:]] & _LETTER[data[:-1]]
+
+
+def split_words(texts: Texts, part_marks: bool) -> tuple[np.ndarray, ...]:
     """The words of each text with a space before it: data, start, end, row and hash."""
     filled = np.diff(texts.bounds) > 0
     data = np.insert(texts.data, texts.bounds[:-1][filled], 32)
@@ -74,6 +89,8 @@ def split_words(texts: Texts) -> tuple[np.ndarray, ...]:
     opens[bounds] = True
     if len(data):
         opens[1:-1] |= (data[1:] == 32) & (data[:-1] != 32) | (data[1:] == 10) | (data[:-1] == 10)
+        if part_marks:
+            opens[1:-1] |= _mark_edges(data)
     start = np.flatnonzero(opens[:-1])
     end = np.append(start[1:], len(data))[:len(start)]
     return data, start, end, np.searchsorted(bounds, start, "right") - 1, span_hashes(data, start, end)
@@ -97,8 +114,7 @@ def best_pieces(words: DataFrame, pieces: Pieces) -> DataFrame:
         F.length("word"), F.col("start") + pieces.longest))).alias("end"))
     parts = ends.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
     edges = parts.join(table, "piece", "left").where("id is not null or end = start + 1")
-    edge = F.struct("end", "start", F.coalesce("score", F.lit(pieces.unknown)).alias("score"), "id",
-                    F.when(F.col("id").isNull(), F.col("piece")).alias("piece"))
+    edge = F.struct("end", "start", F.coalesce("score", F.lit(pieces.unknown)).alias("score"), "id")
     kept = [F.first(name).alias(name) for name in words.columns if name != "key"]
     grouped = edges.groupBy("key").agg(F.array_sort(F.collect_list(edge)).alias("edges"), *kept)
 
@@ -106,18 +122,19 @@ def best_pieces(words: DataFrame, pieces: Pieces) -> DataFrame:
         # best[k] ends at character k; edges come in the order of their ends, so only the last can change.
         total = F.when(edge["start"] == 0, F.lit(0.0)).otherwise(F.get(best, edge["start"] - 1)["total"]) + edge["score"]
         node = F.struct(edge["end"].alias("end"), edge["start"].alias("start"), total.alias("total"),
-                        edge["id"].alias("id"), edge["piece"].alias("piece"))
+                        edge["id"].alias("id"))
         fresh = F.size(best) < edge["end"]
         return (F.when(fresh, F.concat(best, F.array(node)))
                 .when(total > F.get(best, F.size(best) - 1)["total"],
                       F.concat(F.slice(best, 1, F.size(best) - 1), F.array(node))).otherwise(best))
 
-    nodes = F.expr("cast(array() as array<struct<end:int,start:int,total:double,id:int,piece:string>>)")
+    nodes = F.expr("cast(array() as array<struct<end:int,start:int,total:double,id:int>>)")
     folded = grouped.withColumn("best", F.aggregate("edges", nodes, step)).drop("edges")
 
     def back(state: Column, node: Column) -> Column:
         on_path = node["end"] == state["at"]
-        ids = F.when(node["id"].isNotNull(), F.array(node["id"])).otherwise(_bytes(node["piece"], pieces.first_byte))
+        character = F.substring("word", node["end"], F.lit(1))
+        ids = F.when(node["id"].isNotNull(), F.array(node["id"])).otherwise(_bytes(character, pieces.first_byte))
         return F.struct(F.when(on_path, node["start"]).otherwise(state["at"]).alias("at"),
                         F.when(on_path, F.concat(ids, state["ids"])).otherwise(state["ids"]).alias("ids"))
 
@@ -125,7 +142,7 @@ def best_pieces(words: DataFrame, pieces: Pieces) -> DataFrame:
     return folded.withColumn("ids", F.aggregate(F.reverse("best"), last, back)["ids"]).drop("best")
 
 
-def _assemble(documents: pa.Table, words: pa.Table) -> pa.Table:
+def _assemble(documents: pa.Table, words: pa.Table, split: Splitter) -> pa.Table:
     documents, lists = documents.combine_chunks(), words.column("ids").combine_chunks()
     keys, ids = words.column("key").to_numpy().view(np.uint64), lists.flatten().to_numpy()
     sizes = np.diff(lists.offsets.to_numpy())
@@ -133,7 +150,7 @@ def _assemble(documents: pa.Table, words: pa.Table) -> pa.Table:
     parts = []
     for batch in documents.to_batches():
         for first, texts in chunks(batch.column("text")):
-            _, _, _, row, wanted = split_words(texts)
+            _, _, _, row, wanted = split(texts)
             at = places(keys, wanted)
             size = sizes[at]
             ends = np.cumsum(size)
@@ -148,7 +165,12 @@ def encode(documents: DataFrame, pieces: Pieces) -> DataFrame:
     """(doc_id, ids) of every document. Null and empty texts have no ids; repeated rows and null doc_ids
     are kept. Only doc_id and text are read."""
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("learn"))
-    return look_up(rows, split_words, partial(best_pieces, pieces=pieces), _assemble, "doc_id long, ids array<int>")
+    split = partial(split_words, part_marks=pieces.parts_marks)
+
+    def combine(texts: pa.Table, words: pa.Table) -> pa.Table:
+        return _assemble(texts, words, split)
+
+    return look_up(rows, split, partial(best_pieces, pieces=pieces), combine, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:

@@ -57,7 +57,7 @@ def count_tokens(documents: DataFrame, pieces: Pieces) -> DataFrame:
         memo = WordMemo(lambda found: [counter.count(word.decode()) for word in found])
         for batch in batches:
             for first, texts in chunks(batch.column("text")):
-                data, start, end, row, keys = split_words(texts)
+                data, start, end, row, keys = split_words(texts, pieces.parts_marks)
                 values, which = memo.look_up(data, start, end, keys)
                 total = np.bincount(row, np.array(values, np.int64)[which], len(texts)) if len(row) else np.zeros(len(texts))
                 yield pa.RecordBatch.from_arrays(
