@@ -17,7 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.plans import commerce, incremental, vehicle
+from martlet.plans import commerce, incremental, reports, vehicle
 from martlet.sources.store import MartStore
 from martlet.sources import tables
 from martlet.sources.tables import NAMESPACES, Sources
@@ -28,6 +28,7 @@ REPORT_START = "2024-01-01 00:00:00"
 REPORT_END = "2024-12-31 23:59:59.999999"
 RUN_DAY = dt.date(2024, 6, 30)
 SEGMENT_BACKFILL = (dt.date(2024, 6, 1), dt.date(2024, 6, 30))
+LAST_EXPORT = dt.date(2024, 6, 23)
 CAR_MODEL_BACKFILL = (dt.date(2024, 12, 25), dt.date(2024, 12, 31))
 
 
@@ -432,3 +433,28 @@ def customer_order_counts_on_arrival(spark: SparkSession, folder: str,
     """Keep the order count mart current as order files arrive; returns its rows."""
     return arrival.customer_order_counts_on_arrival(
         spark, folder, _store(spark, folder, "customer_order_counts_on_arrival"), every=every)
+
+
+# --- reports ----------------------------------------------------------------------------
+
+def monthly_payment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments per purchase month and payment type, adding up to the payment table."""
+    src = Sources(spark, folder)
+    return reports.monthly_payment_report(src.shop_orders, src.order_payments)
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first purchase, how many people bought again in each later month."""
+    src = Sources(spark, folder)
+    return reports.customer_retention_cohorts(src.shop_customers, src.shop_orders, src.order_payments)
+
+
+def lifetime_value_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose lifetime value is misstated by orders that were loaded more than once."""
+    return reports.lifetime_value_restatement(Sources(spark, folder).car_orders)
+
+
+def lifetime_value_changes(spark: SparkSession, folder: str, last_export: dt.date = LAST_EXPORT,
+                           run_day: dt.date = RUN_DAY) -> DataFrame:
+    """Users whose lifetime value or order count changed since the last exported nightly run."""
+    return reports.lifetime_value_changes(Sources(spark, folder).car_orders, last_export, run_day)
