@@ -17,6 +17,7 @@ from martlet.llm import (
     decontamination,
     jaccard_join,
     language_model,
+    mixing,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -25,6 +26,7 @@ from martlet.llm import (
     token_counts,
     token_files,
 )
+from martlet.llm.storage import stored
 from martlet.sources.store import shared_folder
 
 SHARDS = 24
@@ -111,3 +113,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item, place and edits."""
     return decontamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of all sources with half again as many words as they have, by weights of 3, 1 and 2 in turn."""
+    sizes = stored(mixing.measured(read_table(spark, folder, "documents")))
+    plan = mixing.plan_mix(sizes, mixing.cycled_weights(sizes, [3, 1, 2]), share=1.5)
+    return mixing.taken_words(sizes, plan).select("doc_id", "size", "source_size", "target", "taken")
