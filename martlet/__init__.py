@@ -21,4 +21,4 @@ __all__ = ["functions", "operators", "plans", "sources", "streaming"]
 
 # Version of the stored layouts (mart tables, ledgers, stream checkpoints); stores
 # of different versions never share folders.
-STORE_LAYOUT_VERSION = "1"
+STORE_LAYOUT_VERSION = "2"

@@ -28,6 +28,39 @@ def _unpivot(one_row: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
     return one_row.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
 
+def null_counts(stages: dict[str, Column], columns: Sequence[str]) -> list[Column]:
+    """Aggregates that count each stage's rows and its NULLs per column.
+
+    They may go into any aggregation of the audited table, also a grouped one that a job needs anyway:
+    the reports below add the groups up, so the audit costs no scan of its own.
+    """
+    found = []
+    for stage, chosen in stages.items():
+        found.append(F.count_if(chosen).alias(f"_rows_{stage}"))
+        found += [F.count_if(chosen & F.col(c).isNull()).alias(f"_null_{stage}_{c}") for c in columns]
+    return found
+
+
+def count_columns(stages: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Names of the columns that ``null_counts`` makes."""
+    return [name for s in stages for name in (f"_rows_{s}", *[f"_null_{s}_{c}" for c in columns])]
+
+
+def _added_up(counts: DataFrame, stages: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in count_columns(stages, columns)])
+
+
+def not_null_report(counts: DataFrame, stages: Sequence[str], checks: Sequence[tuple[str, str]]) -> DataFrame:
+    """The ``assert_not_null`` report of ``audit_not_null_by_stage`` from rows with ``null_counts``."""
+    report = _unpivot(_added_up(counts, stages, [column for _, column in checks]), [
+        {"stage": F.lit(s), "audit": F.lit(NOT_NULL), "column_name": F.lit(name),
+         "violations": F.col(f"_null_{s}_{column}")}
+        for s in stages for name, column in checks])
+    return (report
+            .withColumn("passed", F.col("violations") == 0)
+            .withColumn("message", F.concat(F.col("column_name"), F.lit(" must not be null"))))
+
+
 def audit_not_null_by_stage(df: DataFrame, stages: dict[str, Column],
                             checks: Sequence[tuple[str, str]]) -> DataFrame:
     """``assert_not_null`` for several stages of one table in a single pass.
@@ -38,16 +71,8 @@ def audit_not_null_by_stage(df: DataFrame, stages: dict[str, Column],
     audit, column_name, violations (rows of the stage where the column is NULL,
     repeats counting), passed (no violation) and message.
     """
-    names = list(stages)
-    counts = df.agg(*[F.count_if(stages[s] & F.col(col).isNull()).alias(f"_v{j}_{i}")
-                      for j, s in enumerate(names) for i, (_, col) in enumerate(checks)])
-    report = _unpivot(counts, [
-        {"stage": F.lit(s), "audit": F.lit(NOT_NULL), "column_name": F.lit(name),
-         "violations": F.col(f"_v{j}_{i}").cast("long")}
-        for j, s in enumerate(names) for i, (name, _) in enumerate(checks)])
-    return (report
-            .withColumn("passed", F.col("violations") == 0)
-            .withColumn("message", F.concat(F.col("column_name"), F.lit(" must not be null"))))
+    counts = df.agg(*null_counts(stages, [column for _, column in checks]))
+    return not_null_report(counts, list(stages), checks)
 
 
 def audit_not_null(df: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFrame:
@@ -59,6 +84,15 @@ def audit_not_null(df: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFram
     return audit_not_null_by_stage(df, {"all": F.lit(True)}, checks).drop("stage")
 
 
+def has_data_report(counts: DataFrame, stages: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``must_have_data`` report of ``audit_has_data_by_stage`` from rows with ``null_counts``."""
+    report = _unpivot(_added_up(counts, stages, columns), [
+        {"stage": F.lit(s), "column_name": F.lit(c), "row_count": F.col(f"_rows_{s}"),
+         "null_count": F.col(f"_null_{s}_{c}")}
+        for s in stages for c in columns])
+    return report.withColumn("passed", (F.col("row_count") > 0) & (F.col("null_count") == 0))
+
+
 def audit_has_data_by_stage(df: DataFrame, stages: dict[str, Column],
                             columns: Sequence[str]) -> DataFrame:
     """``must_have_data`` for several stages of one table in a single pass.
@@ -66,19 +100,7 @@ def audit_has_data_by_stage(df: DataFrame, stages: dict[str, Column],
     A stage passes a column when it has rows and no NULL in that column. Columns:
     stage, column_name, row_count, null_count, passed.
     """
-    names = list(stages)
-    aggs = []
-    for j, s in enumerate(names):
-        aggs.append(F.count_if(stages[s]).alias(f"_rows{j}"))
-        aggs += [F.count_if(stages[s] & F.col(c).isNull()).alias(f"_n{j}_{i}")
-                 for i, c in enumerate(columns)]
-    counts = df.agg(*aggs)
-    report = _unpivot(counts, [
-        {"stage": F.lit(s), "column_name": F.lit(c),
-         "row_count": F.col(f"_rows{j}").cast("long"),
-         "null_count": F.col(f"_n{j}_{i}").cast("long")}
-        for j, s in enumerate(names) for i, c in enumerate(columns)])
-    return report.withColumn("passed", (F.col("row_count") > 0) & (F.col("null_count") == 0))
+    return has_data_report(df.agg(*null_counts(stages, columns)), list(stages), columns)
 
 
 def audit_has_data(df: DataFrame, stage: str, columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import (
@@ -154,6 +154,13 @@ def customer_payment_mix(shop_orders: DataFrame, order_payments: DataFrame) -> D
 
 # --- the customer marts -------------------------------------------------------------
 
+def order_spans(shop_orders: DataFrame) -> DataFrame:
+    """Per (customer, order): its usable rows and its first and last purchase time."""
+    return (staged_shop_orders(shop_orders).groupBy("customer_id", "order_id")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.min("order_purchase_timestamp").alias("_first"),
+                 F.max("order_purchase_timestamp").alias("_last")))
+
+
 def customer_payments(shop_customers: DataFrame, shop_orders: DataFrame,
                       order_payments: DataFrame) -> DataFrame:
     """All-time payment totals per customer tuple (the five customer columns).
@@ -163,14 +170,13 @@ def customer_payments(shop_customers: DataFrame, shop_orders: DataFrame,
     per identical customer row; the order count is distinct order ids; the average
     is per matched order row. Customers without orders get zeros and NULL dates.
     """
-    order_rows = (staged_shop_orders(shop_orders)
-                  .join(_order_totals(order_payments), "order_id", "left")
-                  .select("customer_id", "order_id", "order_purchase_timestamp",
-                          F.coalesce(F.col("_order_value"), F.lit(0)).alias("_v")))
-    per_order = (order_rows.groupBy("customer_id", "order_id")
-                 .agg(F.count(F.lit(1)).alias("_rows"), F.sum("_v").alias("_v"),
-                      F.min("order_purchase_timestamp").alias("_first"),
-                      F.max("order_purchase_timestamp").alias("_last")))
+    return payments_from_spans(shop_customers, order_spans(shop_orders), order_payments)
+
+
+def payments_from_spans(shop_customers: DataFrame, spans: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """``customer_payments`` from the rows of ``order_spans``, one per customer and order."""
+    per_order = (spans.join(_order_totals(order_payments), "order_id", "left")
+                 .withColumn("_v", F.coalesce(F.col("_order_value"), F.lit(0)) * F.col("_rows")))
     per_customer = (per_order.groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("_orders"), F.sum("_rows").alias("_rows"),
                          F.sum("_v").alias("_v"), F.min("_first").alias("_first"),
@@ -187,23 +193,30 @@ def customer_payments(shop_customers: DataFrame, shop_orders: DataFrame,
         F.col("_first").alias("first_order_date"))
 
 
+def account_spans(shop_orders: DataFrame) -> DataFrame:
+    """Per account: its usable order rows and its first and last purchase time."""
+    return (staged_shop_orders(shop_orders).groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.min("order_purchase_timestamp").alias("_first"),
+                 F.max("order_purchase_timestamp").alias("_last")))
+
+
 def customer_order_counts(shop_customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Per (account, person) with orders: pair count and first and last purchase.
 
     Every customer row pairs with every order row of its account, so the count is
     customer copies times order rows, computed from two aggregates.
     """
-    per_account = (staged_shop_orders(shop_orders)
-                   .groupBy("customer_id")
-                   .agg(F.count(F.lit(1)).alias("_rows"),
-                        F.min("order_purchase_timestamp").alias("first_order_date"),
-                        F.max("order_purchase_timestamp").alias("last_order_date")))
+    return order_counts_from_spans(shop_customers, account_spans(shop_orders))
+
+
+def order_counts_from_spans(shop_customers: DataFrame, spans: DataFrame) -> DataFrame:
+    """``customer_order_counts`` from the rows of ``account_spans``, one per account."""
     identities = (customer_identity(shop_customers)
                   .groupBy("customer_id", "user_id").agg(F.count(F.lit(1)).alias("_copies")))
-    return (identities.join(per_account, "customer_id")
+    return (identities.join(spans, "customer_id")
             .select("customer_id", "user_id",
                     (F.col("_copies") * F.col("_rows")).cast("long").alias("count_of_orders"),
-                    "first_order_date", "last_order_date"))
+                    F.col("_first").alias("first_order_date"), F.col("_last").alias("last_order_date")))
 
 
 def customer_orders_joined(shop_customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
@@ -215,30 +228,37 @@ def customer_orders_joined(shop_customers: DataFrame, shop_orders: DataFrame) ->
             .select("customer_id", "user_id", "order_id", "order_purchase_timestamp"))
 
 
-def _segment_metrics(orders: DataFrame, order_payments: DataFrame,
-                     keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
-    """Per ``keys`` over staged delivered order rows, the metrics of the segment mart.
+def _paid_rows(orders: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """Staged delivered order rows with the payment flags of their orders, one row per order row.
 
     Each order row pairs with each valued payment of its order, or once at value 0
-    without one. Per key: distinct non-null order ids, value and pair totals,
-    purchase span and the two payment-mix counts.
+    without one; the pairs are kept as a count.
     """
     # Only payments of the given orders matter; the semi-join keeps a short nightly
     # interval from aggregating every payment ever made.
     payments = order_payments.join(orders.select("order_id"), "order_id", "left_semi")
     # Orders without an id match no payment; they skip the join, where they would share a task.
     paid = orders.where(F.col("order_id").isNotNull()).join(_payment_flags(payments), "order_id", "left")
-    rows = (paid.unionByName(orders.where(F.col("order_id").isNull()), allowMissingColumns=True)
-            .select(*keys, "order_id", "order_purchase_timestamp",
+    return (paid.unionByName(orders.where(F.col("order_id").isNull()), allowMissingColumns=True)
+            .select("customer_id", "order_id", "order_purchase_timestamp",
                     F.coalesce(F.col("_pairs"), F.lit(1)).alias("_pairs"),
                     F.coalesce(F.col("_value"), F.lit(0)).alias("_value"),
                     F.coalesce(F.col("_cc"), F.lit(False)).alias("_cc"),
                     F.coalesce(F.col("_inst"), F.lit(False)).alias("_inst")))
-    per_order = (rows.groupBy(*keys, "order_id")
-                 .agg(F.sum("_pairs").alias("_pairs"), F.sum("_value").alias("_value"),
-                      F.max("_cc").alias("_cc"), F.max("_inst").alias("_inst"),
-                      F.min("order_purchase_timestamp").alias("_first"),
-                      F.max("order_purchase_timestamp").alias("_last")))
+
+
+def _merged_orders(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and order: totals, flags and purchase span of ``_paid_rows`` or of rows merged before."""
+    first, last = ("_first", "_last") if "_first" in rows.columns else ("order_purchase_timestamp",) * 2
+    return (rows.groupBy(*keys, "order_id")
+            .agg(F.sum("_pairs").alias("_pairs"), F.sum("_value").alias("_value"),
+                 F.max("_cc").alias("_cc"), F.max("_inst").alias("_inst"),
+                 F.min(first).alias("_first"), F.max(last).alias("_last")))
+
+
+def _order_metrics(per_order: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, the metrics of the segment mart: distinct non-null order ids, value and pair totals,
+    purchase span and the two payment-mix counts."""
     return (per_order.groupBy(*keys)
             .agg(F.count("order_id").alias("_orders"),
                  F.sum("_pairs").alias("_pairs"), F.sum("_value").alias("_value"),
@@ -271,7 +291,8 @@ def customer_segments(shop_customers: DataFrame, shop_orders: DataFrame,
     is per order-payment pair, so an order paid in three parts weighs three times.
     """
     orders = staged_delivered_orders(shop_orders, start, end)
-    return segments_from_metrics(shop_customers, _segment_metrics(orders, order_payments))
+    per_order = _merged_orders(_paid_rows(orders, order_payments), "customer_id")
+    return segments_from_metrics(shop_customers, _order_metrics(per_order, "customer_id"))
 
 
 def daily_segment_metrics(shop_orders: DataFrame, order_payments: DataFrame,
@@ -280,19 +301,62 @@ def daily_segment_metrics(shop_orders: DataFrame, order_payments: DataFrame,
     """Segment metrics of every nightly run from ``first_day`` to ``last_day`` in one pass.
 
     The run for day D covers purchases from D - lookback 00:00 to the end of D, so a
-    delivered order row purchased on day p counts for the run days p .. p + lookback
-    within the range: each row is repeated for at most lookback + 1 run days, and
-    orders and payments are read once for the whole range. One row per
+    delivered order purchased on day p counts for the run days p .. p + lookback
+    within the range. Orders meet their payments and are summed per purchase day first;
+    only these sums are repeated, for at most lookback + 1 run days. One row per
     (run_day, customer_id) with orders.
     """
     start, _ = lookback_interval(first_day, lookback_days)
     _, end = lookback_interval(last_day, lookback_days)
-    day = F.to_date("order_purchase_timestamp")
-    run_days = F.sequence(F.greatest(day, F.lit(first_day)),
-                          F.least(F.date_add(day, lookback_days), F.lit(last_day)))
-    orders = (staged_delivered_orders(shop_orders, start, end)
-              .withColumn("run_day", F.explode(run_days)))
-    return _segment_metrics(orders, order_payments, keys=("run_day", "customer_id"))
+    rows = _paid_rows(staged_delivered_orders(shop_orders, start, end), order_payments)
+    per_day = _merged_orders(rows.withColumn("_day", F.to_date("order_purchase_timestamp")), "customer_id", "_day")
+    spread = per_day.withColumn("run_day", F.explode(_run_days(F.col("_day"), first_day, last_day, lookback_days)))
+    return _order_metrics(_merged_orders(spread, "run_day", "customer_id"), "run_day", "customer_id")
+
+
+def _run_days(earliest: Column, first_day: dt.date, last_day: dt.date, lookback_days: int,
+              purchased: Column | None = None) -> Column:
+    """Run days of the range from ``earliest`` on whose lookback still reaches the purchase day; may be empty."""
+    start = F.greatest(earliest, F.lit(first_day))
+    end = F.least(F.date_add(earliest if purchased is None else purchased, lookback_days), F.lit(last_day))
+    return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+
+
+def segments_after_runs(shop_customers: DataFrame, shop_orders: DataFrame, first_day: dt.date, last_day: dt.date,
+                        lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The value segment of every account after each nightly run from ``first_day`` to ``last_day``.
+
+    A run sees only the rows loaded by its start, so a row loaded late counts from the first run after
+    its load. Each order row names its run days itself, and the orders are read once for the whole range.
+    """
+    start, _ = lookback_interval(first_day, lookback_days)
+    _, end = lookback_interval(last_day, lookback_days)
+    # The run for day D starts at D + 1 day and RUN_HOUR: the last microsecond before a load tells the first run to see it.
+    unseen = F.col("ingested_at") - F.expr(f"interval '{24 + RUN_HOUR}:00:00.000001' hour to second")
+    orders = (shop_orders.where((F.col("order_status") == DELIVERED) & F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
+              .where(time_between("order_purchase_timestamp", start, end))
+              .select("customer_id", "order_id", F.to_date("order_purchase_timestamp").alias("_day"),
+                      F.date_add(F.to_date(unseen), 1).alias("_seen"))
+              .groupBy("customer_id", "order_id", "_day").agg(F.min("_seen").alias("_seen")))
+    runs = _run_days(F.greatest("_day", "_seen"), first_day, last_day, lookback_days, purchased=F.col("_day"))
+    per_run = (orders.select("customer_id", "order_id", F.explode(runs).alias("run_day")).distinct()
+               .groupBy("customer_id", "run_day").agg(F.count(F.lit(1)).alias("_orders")))
+    counts = per_run.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("run_day", "_orders"))).alias("_counts"))
+    count = count_or_zero(F.try_element_at("_counts", F.col("run_day")))
+    return (not_null(shop_customers, "customer_id").select("customer_id").distinct().join(counts, "customer_id", "left")
+            .withColumn("run_day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+            .select("run_day", "customer_id", count.alias("count_of_orders"), value_segment(count).alias("customer_segment")))
+
+
+def changed_metrics(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Customers whose segment metrics differ between two runs, with the later run's metrics, null without orders."""
+    if before is None:
+        return after
+    names = [name for name in after.columns if name != "customer_id"]
+    new = after.select("customer_id", F.struct(*names).alias("_new"))
+    old = before.select("customer_id", F.struct(*names).alias("_old"))
+    return (new.join(old, "customer_id", "full").where(~F.col("_new").eqNullSafe(F.col("_old")))
+            .select("customer_id", *[F.col("_new")[name].alias(name) for name in names]))
 
 
 def lookback_interval(run_day: dt.date, lookback_days: int = LOOKBACK_DAYS) -> tuple[str, str]:

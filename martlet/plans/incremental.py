@@ -101,24 +101,29 @@ def run_car_model_orders(src: Sources, store: MartStore, tag: str | None = None,
     """Audit, compute and upsert the car model mart by id.
 
     The four not-null audits run on the staged relations as the gate and on the
-    raw tables as a stored, non-blocking report.
+    raw tables as a stored, non-blocking report. One scan of the orders sums them up per
+    car and counts what the audits need; both are read from the stored sums.
     """
     orders = src.car_orders if car_orders is None else car_orders
-    report = vehicle.audit_car_model_orders_stages(orders, src.cars, src.car_models)
+    sums = store.materialize("car_model_orders__sums", vehicle.audited_car_sums(orders))
+    report = vehicle.car_model_orders_audit(sums, src.cars, src.car_models)
     # One job writes both reports; the gate reads the stored staged rows back.
     gate = store.write("car_model_orders__audit", report).where(F.col("stage") == "staged")
-    result = vehicle.car_model_orders(orders, src.cars, src.car_models)
-    return publish(store, "car_model_orders", result, MART_KEYS["car_model_orders"], gate, tag,
+    totals = vehicle.totals_of_cars(sums.where("_orders > 0"), src.cars, src.car_models)
+    return publish(store, "car_model_orders", vehicle.number_car_models(totals), MART_KEYS["car_model_orders"], gate, tag,
                    keep_run)
 
 
 def run_customer_lifetime_value(src: Sources, store: MartStore,
                                 tag: str | None = None) -> RunOutcome:
-    """Gate on must_have_data of the staged orders, compute and upsert by user_id."""
-    audit = store.write("customer_lifetime_value__audit",
-                        vehicle.audit_lifetime_value_inputs(src.car_orders))
+    """Gate on must_have_data of the staged orders, compute and upsert by user_id.
+
+    One scan of the orders gives the users' totals and the audits' counts.
+    """
+    sums = store.materialize("customer_lifetime_value__sums", vehicle.audited_user_sums(src.car_orders))
+    audit = store.write("customer_lifetime_value__audit", vehicle.lifetime_value_audit(sums))
     gate = audit.where(F.col("stage") == "staged")
-    result = vehicle.customer_lifetime_value(src.car_orders)
+    result = vehicle.lifetime_values(sums.where("user_id is not null and last_order_date is not null"))
     return publish(store, "customer_lifetime_value", result,
                    MART_KEYS["customer_lifetime_value"], gate, tag)
 
@@ -208,26 +213,28 @@ def backfill_segments(src: Sources, store: MartStore, first_day: dt.date, last_d
     """Run the nightly segment refresh for each pending day of a range, in order.
 
     The interval metrics of all pending days come from one pass over orders and
-    payments, stored partitioned by run day; each day then joins its own folder to
-    the customers and upserts the result, tagged with the day so a stopped
-    backfill resumes where it stopped. Returns the stored mart, after storing its
-    grain report.
+    payments, stored partitioned by run day. Each day then stores only the customers
+    that its run changed (``customer_segments__changes``), tagged with the day, so a stopped
+    backfill resumes where it stopped. As every run gives every customer a row, the
+    last run decides about all of them, and the mart is written once, after the last
+    day. Returns the stored mart, after storing its grain report.
     """
-    pending = pending_days(store, "customer_segments", first_day, last_day)
-    if pending:
-        metrics = store.materialize(
-            "customer_segments__daily_metrics",
-            commerce.daily_segment_metrics(src.shop_orders, src.order_payments, pending[0],
-                                           last_day, lookback_days),
-            partition_by="run_day")
-
-        def run(day: dt.date) -> RunOutcome:
-            day_metrics = metrics.where(F.col("run_day") == F.lit(day)).drop("run_day")
-            result = commerce.segments_from_metrics(src.shop_customers, day_metrics)
-            return publish(store, "customer_segments", result, MART_KEYS["customer_segments"],
-                           tag=day.isoformat(), keep_run=False)
-
-        backfill(store, "customer_segments", first_day, last_day, run)
+    changes = "customer_segments__changes"
+    pending = pending_days(store, changes, first_day, last_day)
+    start = max(first_day, pending[0] - dt.timedelta(days=1))
+    metrics = store.materialize(
+        "customer_segments__daily_metrics",
+        commerce.daily_segment_metrics(src.shop_orders, src.order_payments, start, last_day, lookback_days),
+        partition_by="run_day")
+
+    def of_day(day: dt.date) -> DataFrame:
+        return metrics.where(F.col("run_day") == F.lit(day)).drop("run_day")
+
+    for day in pending:
+        before = of_day(day - dt.timedelta(days=1)) if day > first_day else None
+        store.write(changes, commerce.changed_metrics(before, of_day(day)), tag=day.isoformat())
+    result = commerce.segments_from_metrics(src.shop_customers, of_day(last_day))
+    publish(store, "customer_segments", result, MART_KEYS["customer_segments"], tag=last_day.isoformat(), keep_run=False)
     final = store.read("customer_segments")
     report_grain(store, "customer_segments", final, "customer_id")
     return final

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.plans import commerce, incremental, reports, vehicle
 from martlet.sources.store import MartStore
@@ -45,6 +46,7 @@ def sql_parameters(name: str) -> dict[str, str]:
         "customer_segments_backfill": backfill_end,
         "car_model_orders_daily_upserts": {"last_day": CAR_MODEL_BACKFILL[1].isoformat()},
         "upsert_by_key": {"split_day": RUN_DAY.isoformat()},
+        "customer_segments_history": dict(zip(("first_day", "last_day"), (day.isoformat() for day in SEGMENT_BACKFILL))),
     }.get(name, {})
 
 
@@ -368,18 +370,16 @@ def upsert_by_key(spark: SparkSession, folder: str,
     """Merge late loads into a stored order count mart by customer_id; returns the stored mart.
 
     The target holds the order counts over rows loaded by the end of ``split_day``;
-    the batch holds the counts over rows loaded later. Every run writes its
-    target anew before it merges the batch, so neither an earlier split day nor files
-    that arrived since leave traces.
+    the batch holds the counts over rows loaded later. Both are computed on every run, so
+    neither an earlier split day nor files that arrived since leave traces. They are kept
+    beside the mart, which changes only when the merged table is complete.
     """
     src = Sources(spark, folder)
     store = _store(spark, folder, "upsert_by_key")
-    loaded = incremental.loaded_by(src.shop_orders, split_day)
-    store.write("customer_order_counts", commerce.customer_order_counts(src.shop_customers, loaded))
-    late = incremental.loaded_after(src.shop_orders, split_day)
-    batch = store.materialize("customer_order_counts",
-                              commerce.customer_order_counts(src.shop_customers, late))
-    return store.upsert("customer_order_counts", batch, ["customer_id"])
+    target, batch = [
+        store.materialize("customer_order_counts", commerce.customer_order_counts(src.shop_customers, orders))
+        for orders in (incremental.loaded_by(src.shop_orders, split_day), incremental.loaded_after(src.shop_orders, split_day))]
+    return store.rebuild("customer_order_counts", target, batch, ["customer_id"])
 
 
 def nightly_model_run(spark: SparkSession, folder: str, run_day: dt.date = RUN_DAY) -> DataFrame:
@@ -437,6 +437,26 @@ def customer_order_counts_on_arrival(spark: SparkSession, folder: str,
 
 # --- reports ----------------------------------------------------------------------------
 
+def customer_segments_history(spark: SparkSession, folder: str, first_day: dt.date = SEGMENT_BACKFILL[0],
+                              last_day: dt.date = SEGMENT_BACKFILL[1]) -> DataFrame:
+    """Store the segment that each customer held after each nightly run of a range; returns these days.
+
+    The range's days replace what the history held for them; other days stay as they are.
+    """
+    src = Sources(spark, folder)
+    store = _store(spark, folder, "customer_segments_history")
+    history = commerce.segments_after_runs(src.shop_customers, src.shop_orders, first_day, last_day)
+    store.write_days("customer_segments_history", history, first_day, last_day)
+    return (store.read_days("customer_segments_history", history.schema)
+            .where(F.col("run_day").between(F.lit(first_day), F.lit(last_day))))
+
+
+def car_model_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of car models ordered by the same users, with the lift over chance."""
+    src = Sources(spark, folder)
+    return reports.car_model_affinity(src.car_orders, src.cars, src.car_models)
+
+
 def monthly_payment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Payments per purchase month and payment type, adding up to the payment table."""
     src = Sources(spark, folder)

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from martlet.functions.columns import count_or_zero, mean, money_or_zero, person_id, timestamp_literal
 from martlet.operators.filters import not_null
 from martlet.plans.commerce import RUN_HOUR
+from martlet.plans.vehicle import staged_car_orders, staged_cars_models
+
+# Names of one user that a task pairs with the user's other names at a time.
+NAMES_PER_PART = 256
 
 
 def _month(time: Column | str) -> Column:
@@ -95,3 +99,26 @@ def lifetime_value_changes(car_orders: DataFrame, last_export: dt.date, run_day:
             .select("user_id", F.when(known, "changed").otherwise("added").alias("change"), "life_time_value",
                     "count_of_orders", F.when(known, F.col("_value")).alias("previous_life_time_value"),
                     F.when(known, F.col("_orders")).alias("previous_count_of_orders")))
+
+
+def car_model_affinity(car_orders: DataFrame, cars: DataFrame, car_models: DataFrame) -> DataFrame:
+    """Pairs of car model names that the same users ordered, and how much more often than by chance.
+
+    Users and names are paired once each, however often they order. A user with very many names has
+    them cut into parts; every name meets each part in a row of its own, so no task holds all of the
+    user's pairs.
+    """
+    cars_of_users = staged_car_orders(car_orders).select("user_id", "car_id").distinct()
+    names = cars_of_users.join(staged_cars_models(cars, car_models), "car_id").select("user_id", "name_en").distinct()
+    users = names.agg(F.count_distinct("user_id")).scalar()
+    sizes = names.groupBy("name_en").agg(F.count(F.lit(1)).alias("_size"))
+    parts = names.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / NAMES_PER_PART).cast("int").alias("_parts"))
+    named = names.join(parts, "user_id")
+    left = named.select("user_id", F.col("name_en").alias("name_a"), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    right = named.select("user_id", F.col("name_en").alias("name_b"), F.pmod(F.xxhash64("name_en"), F.col("_parts")).cast("int").alias("_part"))
+    both = (left.join(right, ["user_id", "_part"]).where("name_a < name_b")
+            .groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("users_both")))
+    return (both.join(sizes.select(F.col("name_en").alias("name_a"), F.col("_size").alias("users_a")), "name_a")
+            .join(sizes.select(F.col("name_en").alias("name_b"), F.col("_size").alias("users_b")), "name_b")
+            .select("name_a", "name_b", "users_a", "users_b", "users_both",
+                    (F.col("users_both").cast("double") * users / (F.col("users_a").cast("double") * F.col("users_b"))).alias("lift")))

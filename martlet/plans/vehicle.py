@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import MONEY, mean, money, money_or_zero, typed_null
@@ -26,7 +26,10 @@ from martlet.operators.audits import (
     audit_has_data_by_stage,
     audit_not_null,
     audit_not_null_by_stage,
+    has_data_report,
     key_violations,
+    not_null_report,
+    null_counts,
 )
 from martlet.operators.filters import all_not_null, not_null
 from martlet.sources.store import ensure_checkpointing
@@ -37,6 +40,18 @@ LTV_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 MOVING_AVERAGE_ROWS = 30
 
 
+# Columns of the orders that the marts' audits check, and the columns a usable row needs.
+CAR_ORDER_CHECKS = (("user_id", "user_id"), ("car_id", "car_id"), ("order_id", "id"))
+CAR_ORDER_NEEDS = ("id", "car_id", "user_id")
+LIFETIME_NEEDS = ("user_id", "created_at")
+STAGES = ("raw", "staged")
+
+
+def _stages(*needed: str) -> dict[str, Column]:
+    """The stages that audits look at: all rows, and those with the ``needed`` columns."""
+    return dict(zip(STAGES, (F.lit(True), all_not_null(*needed))))
+
+
 # --- staged relations -------------------------------------------------------------
 
 def staged_car_orders(car_orders: DataFrame) -> DataFrame:
@@ -82,12 +97,28 @@ def car_model_totals(car_orders: DataFrame, cars: DataFrame, car_models: DataFra
     per_car = (staged_car_orders(car_orders)
                .groupBy("car_id")
                .agg(F.count(F.lit(1)).alias("_orders"), F.sum("grand_total").alias("_value")))
+    return totals_of_cars(per_car, cars, car_models)
+
+
+def totals_of_cars(per_car: DataFrame, cars: DataFrame, car_models: DataFrame) -> DataFrame:
+    """``car_model_totals`` from order count and revenue per car (car_id, _orders, _value)."""
     return (per_car.join(staged_cars_models(cars, car_models), "car_id")
             .groupBy("name_en")
             .agg(F.sum("_orders").cast("long").alias("count_of_orders"),
                  money_or_zero(F.sum("_value")).alias("life_time_value")))
 
 
+def audited_car_sums(car_orders: DataFrame) -> DataFrame:
+    """Per car id, NULL included: usable orders, their revenue, and the counts that the mart's audits need.
+
+    Rows with ``_orders`` above 0 are the input of ``totals_of_cars``.
+    """
+    usable = all_not_null(*CAR_ORDER_NEEDS)
+    return car_orders.groupBy("car_id").agg(
+        F.count_if(usable).alias("_orders"), F.sum(F.when(usable, F.col("grand_total"))).alias("_value"),
+        *null_counts(_stages(*CAR_ORDER_NEEDS), [column for _, column in CAR_ORDER_CHECKS]))
+
+
 def car_model_orders_by_month(car_orders: DataFrame, cars: DataFrame,
                               car_models: DataFrame) -> DataFrame:
     """Order count and revenue per model name and order month, for seasonality.
@@ -158,16 +189,33 @@ def user_value_totals(car_orders: DataFrame) -> DataFrame:
                  F.max("created_at").alias("last_order_date")))
 
 
+def audited_user_sums(car_orders: DataFrame) -> DataFrame:
+    """``user_value_totals`` for every user id, NULL included, with the counts that the mart's audits need.
+
+    Rows with a user and a last order time are the input of ``lifetime_values``.
+    """
+    usable = all_not_null(*LIFETIME_NEEDS)
+    return car_orders.groupBy("user_id").agg(
+        money_or_zero(F.sum(F.when(usable, F.col("grand_total")))).alias("life_time_value"),
+        F.count(F.when(usable, F.col("id"))).alias("count_of_orders"),
+        F.max(F.when(usable, F.col("created_at"))).alias("last_order_date"),
+        *null_counts(_stages(*LIFETIME_NEEDS), LIFETIME_NEEDS))
+
+
 def customer_lifetime_value(car_orders: DataFrame, blocks: int | None = None,
                             frame_rows: int | None = None) -> DataFrame:
-    """Lifetime value per user with its percent rank and a 30-user moving average.
+    """Lifetime value per user with its percent rank and a 30-user moving average."""
+    return lifetime_values(user_value_totals(car_orders), blocks, frame_rows)
+
+
+def lifetime_values(totals: DataFrame, blocks: int | None = None, frame_rows: int | None = None) -> DataFrame:
+    """The lifetime value mart from the totals of its users, one row each.
 
     The moving average runs over users ordered by their latest order time, ties
     broken by user id. Each user has exactly one row, so the previous-row values
     within a user are always NULL and come out as typed NULLs.
     """
-    users = user_value_totals(car_orders).select(
-        "user_id", "life_time_value", "count_of_orders", "last_order_date")
+    users = totals.select("user_id", "life_time_value", "count_of_orders", "last_order_date")
     positioned = ranking.with_global_position(
         users, [F.col("last_order_date").asc(), F.col("user_id").asc()], blocks)
     framed = ranking.with_preceding_frame(
@@ -298,22 +346,31 @@ def audit_lifetime_value_inputs(car_orders: DataFrame) -> DataFrame:
 
     Both stages are counted in one pass over the orders.
     """
-    staged = F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
-    return audit_has_data_by_stage(car_orders, {"raw": F.lit(True), "staged": staged},
-                                   ("user_id", "created_at"))
+    return audit_has_data_by_stage(car_orders, _stages(*LIFETIME_NEEDS), LIFETIME_NEEDS)
 
 
-def audit_car_model_orders_stages(car_orders: DataFrame, cars: DataFrame,
-                                  car_models: DataFrame) -> DataFrame:
+def lifetime_value_audit(user_sums: DataFrame) -> DataFrame:
+    """``audit_lifetime_value_inputs`` from the counts of ``audited_user_sums``."""
+    return has_data_report(user_sums, STAGES, LIFETIME_NEEDS)
+
+
+def car_model_orders_audit(car_sums: DataFrame, cars: DataFrame, car_models: DataFrame) -> DataFrame:
     """The car model mart's four not-null audits, raw and staged, with a stage column.
 
-    The orders are scanned once for both stages; the model names are checked on
+    The orders' part comes from the counts of ``audited_car_sums``; the model names are checked on
     the raw models table and on the staged car-model pairs.
     """
-    staged_orders = all_not_null("id", "car_id", "user_id")
-    orders = audit_not_null_by_stage(
-        car_orders, {"raw": F.lit(True), "staged": staged_orders},
-        [("user_id", "user_id"), ("car_id", "car_id"), ("order_id", "id")])
+    orders = not_null_report(car_sums, STAGES, CAR_ORDER_CHECKS)
+    return _with_name_audits(orders, cars, car_models)
+
+
+def audit_car_model_orders_stages(car_orders: DataFrame, cars: DataFrame,
+                                  car_models: DataFrame) -> DataFrame:
+    """``car_model_orders_audit`` with a scan of the orders for both stages."""
+    return _with_name_audits(audit_not_null_by_stage(car_orders, _stages(*CAR_ORDER_NEEDS), CAR_ORDER_CHECKS), cars, car_models)
+
+
+def _with_name_audits(orders: DataFrame, cars: DataFrame, car_models: DataFrame) -> DataFrame:
     raw_models = audit_not_null(car_models, [("name_en", "name_en")]).withColumn(
         "stage", F.lit("raw"))
     staged_models = audit_not_null(staged_cars_models(cars, car_models),

@@ -15,12 +15,14 @@ One writer per mart at a time is assumed, as for any nightly job.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.sources import fs
 
@@ -159,6 +161,38 @@ class MartStore:
         merged = batch if current is None else merge_by_key(current, batch, keys, null_safe)
         return self.write(name, merged, tag)
 
+    def rebuild(self, name: str, base: DataFrame, batch: DataFrame, keys: Sequence[str],
+                tag: str | None = None) -> DataFrame:
+        """Replace ``name`` by ``base`` with ``batch`` merged into it by ``keys``.
+
+        Only the merged table becomes current. Until it is complete, readers see the mart as it
+        was, and a failure at any point leaves it so.
+        """
+        return self.write(name, merge_by_key(base, batch, keys), tag)
+
+    def write_days(self, name: str, df: DataFrame, first: dt.date, last: dt.date) -> None:
+        """Replace the days from ``first`` to ``last`` of a history with a ``run_day`` column.
+
+        The days become current together. Other days stay in the versions that wrote them.
+        """
+        versions = self._versions(name)
+        number = versions[-1][0] + 1 if versions else 1
+        path = f"{self._dir(name)}/v{number:06d}_{first.isoformat()}={last.isoformat()}"
+        clustered(df, "run_day").write.mode("errorifexists").partitionBy("run_day").parquet(path)
+
+    def read_days(self, name: str, schema: T.StructType) -> DataFrame:
+        """All days of a history, each from the newest version that covers it."""
+        owner: dict[str, str] = {}
+        for _, tag, folder in self._committed(name):
+            first, last = map(dt.date.fromisoformat, tag.split("="))
+            owner |= {(first + dt.timedelta(days=n)).isoformat(): folder for n in range((last - first).days + 1)}
+        table = self.spark.createDataFrame([], schema)
+        for folder in sorted(set(owner.values())):
+            days = [F.lit(day).cast("date") for day, of in owner.items() if of == folder]
+            part = self.spark.read.schema(schema).parquet(f"{self._dir(name)}/{folder}")
+            table = table.unionByName(part.where(F.col("run_day").isin(days)))
+        return table
+
     def materialize(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write one run's result beside the mart and return it read back.
 

@@ -9,9 +9,10 @@ job restarts after the last committed batch), and writes through
   aggregation; each batch emits the full new totals of the keys it changed. The
   few hundred model names are upserted by key into the stored mart; the per-user
   totals go to a change log (below), so a batch writes only the users it changed;
-- jobs that need history or exact distinct counts keep a *ledger*: each batch
-  writes its rows to ``ledger/batch_id=<n>``, overwriting that folder if the batch
-  is replayed, and the touched keys are then recomputed from the ledger;
+- jobs that need history or exact distinct counts keep *partials* (see
+  ``martlet.streaming.partials``): each batch stores its totals per key, overwriting
+  them if the batch is replayed, and the touched keys are then recomputed from the
+  partials of all batches, never from old order rows;
 - a *change log* keeps each batch's rows for the keys it changed in its own
   ``batch_id`` folder; the mart is read as the newest rows per key and compacted
   into a base version every few batches (the on-arrival marts and the per-user
@@ -33,8 +34,9 @@ from pyspark.sql.streaming import StreamingQuery
 from martlet.functions.columns import money_or_zero
 from martlet.plans import commerce, vehicle
 from martlet.sources import fs
-from martlet.sources.store import MartStore, clustered
+from martlet.sources.store import MartStore
 from martlet.sources.tables import SOURCE_SCHEMAS, Sources, table_path
+from martlet.streaming.partials import Partials
 
 
 # Files per micro-batch: a backlog of arrived files is worked off in bounded batches.
@@ -102,18 +104,9 @@ def run_available(query_df: DataFrame, checkpoint: str,
     return query
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one batch's rows to ``folder/batch_id=<n>``, replacing a replayed batch.
-
-    A partitioned write first clusters the batch by the partition column, so each
-    partition folder gets a few files per batch instead of one per task.
-    """
-    if partition_by:
-        df = clustered(df, partition_by)
-        writer = df.write.mode("overwrite").partitionBy(partition_by)
-    else:
-        writer = df.write.mode("overwrite")
-    writer.parquet(f"{folder}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one batch's rows to ``folder/batch_id=<n>``, replacing a replayed batch."""
+    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def _read_ledger(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame:
@@ -190,11 +183,7 @@ def user_value_totals_stream(spark: SparkSession, folder: str, store: MartStore,
     return view if view is not None else spark.createDataFrame([], totals.schema)
 
 
-# --- ledgers and recomputation ------------------------------------------------------------
-
-_DAILY_LEDGER_SCHEMA = ("purchase_day date, order_id bigint, late boolean, _rows bigint, "
-                        "_paid decimal(28,2), batch_id int, purchase_month string")
-
+# --- partials and recomputation -----------------------------------------------------------
 
 def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartStore,
                                   lookback_days: int = commerce.LOOKBACK_DAYS,
@@ -203,11 +192,11 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
 
     Rows that load after the last nightly run covering their day are kept out of
     the totals and counted per day in ``daily_delivered_orders__late``. Each batch
-    writes its per-(day, order) partial counts to the ledger, partitioned by
-    purchase month, then recomputes the days it touched and upserts them; the
-    semi-join on the touched months lets Spark prune the ledger to those months.
+    adds its totals per (day, order) to the partials, bucketed by purchase month, then
+    recomputes the days it touched from them and upserts those days.
     """
-    ledger = f"{store.root}/_ledgers/daily_delivered_orders"
+    partials = Partials(spark, f"{store.root}/_partials/daily_delivered_orders", ["purchase_day", "order_id", "late"],
+                        {"_rows": F.sum, "_paid": F.sum}, F.expr("year(purchase_day) * 12 + month(purchase_day)"))
     delivered = (stream_table(spark, folder, "shop_orders")
                  .where((F.col("order_status") == commerce.DELIVERED)
                         & F.col("customer_id").isNotNull()
@@ -229,17 +218,11 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
                                 "order_id", "late")
                        .agg(F.count(F.lit(1)).alias("_rows"),
                             money_or_zero(F.sum(F.coalesce(F.col("_order_paid"), F.lit(0))))
-                            .alias("_paid"))
-                       .withColumn("purchase_month", F.date_format("purchase_day", "yyyy-MM")))
-            _write_batch(partial, ledger, batch_id, partition_by="purchase_month")
+                            .alias("_paid")))
+            touched = partials.add(partial, batch_id)
         finally:
             rows.unpersist()
-        history = _read_ledger(spark, ledger, _DAILY_LEDGER_SCHEMA)
-        touched = (history.where(F.col("batch_id") == batch_id)
-                   .select("purchase_month", "purchase_day").distinct())
-        in_days = (history.join(touched.select("purchase_month").distinct(), "purchase_month",
-                                "left_semi")
-                   .join(touched, ["purchase_month", "purchase_day"], "left_semi"))
+        in_days = partials.history(touched, ["purchase_day"], batch_id)
         counted = in_days.where(~F.col("late"))
         per_order = (counted.groupBy("purchase_day", "order_id")
                      .agg(F.sum("_rows").alias("_rows"), F.sum("_paid").alias("_paid")))
@@ -253,6 +236,7 @@ def daily_delivered_orders_stream(spark: SparkSession, folder: str, store: MartS
                      ["purchase_day"])
         store.upsert("daily_delivered_orders__late",
                      store.materialize("daily_delivered_orders__late", late), ["purchase_day"])
+        partials.merge_segments(batch_id)
 
     run_available(delivered, f"{store.root}/_checkpoints/daily_delivered_orders", handle,
                   every=every)
@@ -300,15 +284,9 @@ def quarantined_payments(spark: SparkSession, store: MartStore) -> DataFrame:
     return _read_ledger(spark, folder, schema).select(*columns)
 
 
-_ORDER_LEDGER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
-                         "order_approved_at", "order_delivered_customer_date")
-# Hash buckets of customer_id in the arrived-orders ledger; a batch's recompute reads
-# only the buckets of the customers it touched.
-LEDGER_BUCKETS = 64
-
-
-def _bucket(column: str = "customer_id"):
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(LEDGER_BUCKETS)).cast("int")
+# Hash buckets of customer_id in the partials of arrived orders; a batch's recompute
+# reads only the buckets of the customers it touched.
+CUSTOMER_BUCKETS = 64
 
 
 # Micro-batches between compactions of a change log; the session setting
@@ -373,37 +351,33 @@ def _change_log_sink(spark: SparkSession, store: MartStore, mart: str, key: str,
 
 
 def _recompute_on_arrival(spark: SparkSession, folder: str, store: MartStore, mart: str,
+                          spans: Callable[[DataFrame], DataFrame], keys: list[str],
                           recompute: Callable[[DataFrame, DataFrame], DataFrame],
                           compact_every: int | None = None,
                           every: int | None = None) -> DataFrame | None:
     """Keep ``mart`` current for the customers each batch of order rows touches.
 
-    Each batch's usable order rows go to a ledger of arrived rows, partitioned by
-    a hash bucket of the customer id; ``recompute`` gets the ledger restricted to
-    the touched customers (full history so far) and the touched customer ids. The
-    semi-join on the bucket lets Spark prune the ledger read to those buckets.
+    ``spans`` sums up a batch's order rows per ``keys``, which start with the customer id. These
+    partials are stored, and ``recompute`` gets the touched customers' partials over everything that has
+    arrived, merged to one row per key, and the touched customer ids.
 
     The recomputed rows go to the mart's change log as that batch's folder, so a
     batch writes only the customers it touched, and a replayed batch overwrites
     its own folder. Every ``compact_every`` batches the current view is written as
     the mart's compacted base, after which reads skip the older change folders.
     """
-    ledger = f"{store.root}/_ledgers/{mart}_orders"
+    partials = Partials(spark, f"{store.root}/_partials/{mart}_orders", keys,
+                        {"_rows": F.sum, "_first": F.min, "_last": F.max},
+                        F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)))
     sink = _change_log_sink(spark, store, mart, "customer_id", _compact_every(spark, compact_every))
-    orders = (commerce.staged_shop_orders(stream_table(spark, folder, "shop_orders"))
-              .select(*_ORDER_LEDGER_COLUMNS).withColumn("_bucket", _bucket()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, ledger, batch_id, partition_by="_bucket")
-        history = spark.read.parquet(ledger)
-        touched = (history.where(F.col("batch_id") == batch_id)
-                   .select("_bucket", "customer_id").distinct())
-        arrived = (history.join(touched.select("_bucket").distinct(), "_bucket", "left_semi")
-                   .join(touched, ["_bucket", "customer_id"], "left_semi")
-                   .select(*_ORDER_LEDGER_COLUMNS))
-        sink(recompute(arrived, touched.select("customer_id")), batch_id)
-
-    run_available(orders, f"{store.root}/_checkpoints/{mart}", handle, every=every)
+        touched = partials.add(spans(batch), batch_id)
+        arrived = partials.history(touched, ["customer_id"], batch_id)
+        sink(recompute(arrived, touched.select("customer_id").distinct()), batch_id)
+        partials.merge_segments(batch_id)
+
+    run_available(stream_table(spark, folder, "shop_orders"), f"{store.root}/_checkpoints/{mart}", handle, every=every)
     return keyed_view(spark, store, mart)
 
 
@@ -417,10 +391,10 @@ def customer_payments_on_arrival(spark: SparkSession, folder: str, store: MartSt
         now = Sources(spark, folder)  # with the files that arrived since the last batch
         customers = now.shop_customers.join(touched, "customer_id", "left_semi")
         payments = now.order_payments.join(arrived.select("order_id"), "order_id", "left_semi")
-        return commerce.customer_payments(customers, arrived, payments)
+        return commerce.payments_from_spans(customers, arrived, payments)
 
-    result = _recompute_on_arrival(spark, folder, store, "customer_payments", recompute,
-                                   compact_every, every)
+    result = _recompute_on_arrival(spark, folder, store, "customer_payments", commerce.order_spans,
+                                   ["customer_id", "order_id"], recompute, compact_every, every)
     return result if result is not None else commerce.customer_payments(
         src.shop_customers, _no_rows(spark, "shop_orders"), src.order_payments).where(F.lit(False))
 
@@ -434,10 +408,9 @@ def customer_order_counts_on_arrival(spark: SparkSession, folder: str, store: Ma
     def recompute(arrived: DataFrame, touched: DataFrame) -> DataFrame:
         now = Sources(spark, folder)  # with the files that arrived since the last batch
         customers = now.shop_customers.join(touched, "customer_id", "left_semi")
-        return commerce.customer_order_counts(customers, arrived)
+        return commerce.order_counts_from_spans(customers, arrived)
 
-    result = _recompute_on_arrival(spark, folder, store, "customer_order_counts", recompute,
-                                   compact_every, every)
+    result = _recompute_on_arrival(spark, folder, store, "customer_order_counts", commerce.account_spans,
+                                   ["customer_id"], recompute, compact_every, every)
     return result if result is not None else commerce.customer_order_counts(
         src.shop_customers, _no_rows(spark, "shop_orders")).where(F.lit(False))
-

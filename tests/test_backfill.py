@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlet.plans import commerce, incremental
@@ -26,20 +27,59 @@ def test_daily_metrics_equal_single_runs(spark, odd_folder):
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
-def test_backfill_tags_every_day_and_ends_at_the_last_run(spark, odd_folder, scratch):
+def test_backfill_writes_the_mart_once_and_ends_at_the_last_run(spark, odd_folder, scratch):
     src = Sources(spark, odd_folder)
     store = MartStore(spark, scratch)
     final = incremental.backfill_segments(src, store, FIRST, LAST)
-    assert store.tags("customer_segments") == [d.isoformat() for d in incremental.days(FIRST, LAST)]
+    assert store.tags("customer_segments__changes") == [d.isoformat() for d in incremental.days(FIRST, LAST)]
+    assert store.tags("customer_segments") == [LAST.isoformat()]
     start, end = commerce.lookback_interval(LAST)
     want = commerce.customer_segments(src.shop_customers, src.shop_orders, src.order_payments,
                                       start, end)
     assert_same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in want.collect()])
     again = incremental.backfill_segments(src, store, FIRST, LAST)
-    assert len(store.tags("customer_segments")) == 8
+    assert len(store.tags("customer_segments__changes")) == 8
     assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_each_day_stores_the_customers_it_changed(spark, odd_folder, scratch):
+    src = Sources(spark, odd_folder)
+    store = MartStore(spark, scratch)
+    incremental.backfill_segments(src, store, FIRST, LAST)
+    state = {}
+    for number, day in enumerate(incremental.days(FIRST, LAST), 1):
+        changes = spark.read.parquet(f"{scratch}/customer_segments__changes/v{number:06d}_{day.isoformat()}").collect()
+        assert all(state.get(row.customer_id) != tuple(row)[1:] for row in changes)
+        state |= {row.customer_id: tuple(row)[1:] for row in changes}
+        start, end = commerce.lookback_interval(day)
+        want = commerce.customer_segments(src.shop_customers, src.shop_orders, src.order_payments, start, end)
+        known = {row.customer_id for row in want.collect()}
+        bought = {row.customer_id: row.count_of_orders for row in want.collect() if row.most_recent_order_date}
+        assert {customer: row[0] for customer, row in state.items() if row[0] is not None and customer in known} == bought
+
+
+def test_a_stopped_backfill_resumes_at_the_next_day(spark, odd_folder, scratch, monkeypatch):
+    src, store = Sources(spark, odd_folder), MartStore(spark, scratch)
+    changed = commerce.changed_metrics
+    calls = []
+
+    def stopped(before, after):
+        calls.append(before)
+        if len(calls) == 3:
+            raise RuntimeError("made-up interruption")
+        return changed(before, after)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(commerce, "changed_metrics", stopped)
+        with pytest.raises(RuntimeError):
+            incremental.backfill_segments(src, store, FIRST, LAST)
+    assert store.read("customer_segments") is None
+    final = incremental.backfill_segments(src, store, FIRST, LAST)
+    assert store.tags("customer_segments__changes") == [d.isoformat() for d in incremental.days(FIRST, LAST)]
+    want = incremental.backfill_segments(src, MartStore(spark, f"{scratch}/other"), FIRST, LAST)
+    assert_same_rows([tuple(r) for r in final.collect()], [tuple(r) for r in want.collect()])
+
+
 def test_daily_car_model_totals_equal_loads_by_each_day(spark, odd_folder):
     from martlet.plans import vehicle
 

@@ -68,3 +68,39 @@ def test_blocked_mart_does_not_stop_the_others(spark, odd_folder, scratch):
     assert outcomes["customer_lifetime_value"].result_rows == 0
     assert store.read("customer_lifetime_value") is None
     assert all(o.written for m, o in outcomes.items() if m != "customer_lifetime_value")
+
+
+def test_audited_marts_read_the_orders_once(spark, odd_folder, scratch):
+    """An accumulator counts the order rows that a whole mart run reads, audits included."""
+    class Counted(Sources):
+        @property
+        def car_orders(self):
+            rows = spark.read.parquet(f"{odd_folder}/car_orders.parquet")
+
+            def count(batches):
+                for batch in batches:
+                    read.add(batch.num_rows)
+                    yield batch
+
+            return rows.mapInArrow(count, rows.schema)
+
+    total = spark.read.parquet(f"{odd_folder}/car_orders.parquet").count()
+    for run in (incremental.run_car_model_orders, incremental.run_customer_lifetime_value):
+        read = spark.sparkContext.accumulator(0)
+        outcome = run(Counted(spark, odd_folder), MartStore(spark, f"{scratch}/{run.__name__}"))
+        assert outcome.written and outcome.result.count() > 0
+        assert read.value == total
+
+
+def test_audits_gathered_by_the_marts_equal_their_own_scans(spark, odd_folder):
+    from martlet.plans import vehicle
+
+    src = Sources(spark, odd_folder)
+
+    def rows(frame):
+        return sorted(map(str, frame.collect()))
+
+    assert rows(vehicle.lifetime_value_audit(vehicle.audited_user_sums(src.car_orders))) == rows(
+        vehicle.audit_lifetime_value_inputs(src.car_orders))
+    assert rows(vehicle.car_model_orders_audit(vehicle.audited_car_sums(src.car_orders), src.cars, src.car_models)) == rows(
+        vehicle.audit_car_model_orders_stages(src.car_orders, src.cars, src.car_models))

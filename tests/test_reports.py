@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from martlet.plans import reports
+from martlet.plans import commerce, reports
 
 
 def _day(month, day, hour=0):
@@ -55,3 +55,32 @@ def test_changes_turn_the_last_export_into_the_new_run(spark):
         CAR_ORDER)
     found = reports.lifetime_value_changes(orders, dt.date(2024, 1, 2), dt.date(2024, 1, 8))
     assert _rows(found) == {(2, "added", D(5), 1, None, None), (3, "changed", D(0), 2, D(0), 1)}
+
+
+def test_models_of_the_same_users(spark, monkeypatch):
+    models = spark.createDataFrame([(1, "A"), (2, "B"), (3, "A"), (4, "b"), (5, None)], "id long, name_en string")
+    cars = spark.createDataFrame([(10, 1), (20, 2), (30, 3), (40, 4), (50, 5), (20, 2)], "id long, model_id long")
+    bought = [(1, 10), (1, 20), (1, 20), (1, 30), (1, 40), (2, 10), (2, 20), (3, 40), (None, 20), (4, 50), (5, 30)]
+    orders = spark.createDataFrame([(k, user, car, _day(1, 1), D(1)) for k, (user, car) in enumerate(bought)],
+                                   "id long, user_id long, car_id long, created_at timestamp_ntz, grand_total decimal(18,2)")
+    # Of four users, A has three, B and b have two each.
+    want = {("A", "B", 3, 2, 2, 4 / 3), ("A", "b", 3, 2, 1, 2 / 3), ("B", "b", 2, 2, 1, 1.0)}
+    assert _rows(reports.car_model_affinity(orders, cars, models)) == want
+    monkeypatch.setattr(reports, "NAMES_PER_PART", 1)
+    assert _rows(reports.car_model_affinity(orders, cars, models)) == want
+
+
+def test_segments_follow_what_each_run_could_see(spark):
+    customers = spark.createDataFrame([(1,), (1,), (2,), (None,)], "customer_id long")
+    orders = spark.createDataFrame([
+        (10, 1, "delivered", _day(1, 2), _day(1, 3, 2)),   # seen by the run for the 2nd, just in time
+        (10, 1, "delivered", _day(1, 2), _day(1, 3, 2)),
+        (11, 1, "delivered", _day(1, 2), _day(1, 5, 3)),   # loaded after the run for the 4th started
+        (12, 2, "shipped", _day(1, 2), _day(1, 2)), (None, 2, "delivered", _day(1, 2), _day(1, 2)),
+        (13, 2, "delivered", _day(1, 1), _day(2, 9))],     # loaded after the last run that looks back so far
+        "order_id long, customer_id long, order_status string, order_purchase_timestamp timestamp_ntz, ingested_at timestamp_ntz")
+    found = commerce.segments_after_runs(customers, orders, dt.date(2024, 1, 1), dt.date(2024, 1, 8))
+    counts = {1: [0, 1, 1, 1, 2, 2, 2, 0], 2: [0] * 8}
+    names = ["No Orders", "Low Value", "Medium Value"]
+    assert _rows(found) == {(dt.date(2024, 1, day), customer, n, names[n])
+                            for customer, row in counts.items() for day, n in enumerate(row, 1)}

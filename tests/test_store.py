@@ -85,7 +85,8 @@ def test_backfill_resumes_after_the_last_written_day(spark, scratch):
     assert seen[3:] == [dt.date(2024, 1, 3), dt.date(2024, 1, 4)]
     assert rows(final) == [(1, "2024-01-04")]
     incremental.backfill(store, "m", dt.date(2024, 1, 1), dt.date(2024, 1, 4), run)
-    assert len(seen) == 5
+    # A finished backfill started again runs all of its days.
+    assert len(seen) == 9
 
 
 def test_blocked_audit_leaves_the_mart_unchanged(spark, scratch):
@@ -110,3 +111,42 @@ def test_upsert_job_creates_then_merges(spark, odd_folder, scratch):
         assert len(store._versions("customer_order_counts")) == versions + 1
     finally:
         spark.conf.unset("spark.martlet.store.dir")
+
+
+def test_a_failed_upsert_job_leaves_the_mart_as_it_was(spark, odd_folder, scratch, monkeypatch):
+    from martlet.plans import jobs
+    from martlet.sources import store as stores
+
+    spark.conf.set("spark.martlet.store.dir", f"{scratch}/store")
+    try:
+        before = rows(jobs.upsert_by_key(spark, odd_folder))
+        store = jobs._store(spark, odd_folder, "upsert_by_key")
+
+        def failing(target, batch, keys, null_safe=False):
+            # A made-up failure in the middle of the merge.
+            return merge_by_key(target, batch, keys).withColumn("count_of_orders", F.raise_error(F.lit("made-up failure")).cast("long"))
+
+        with monkeypatch.context() as patch:
+            patch.setattr(stores, "merge_by_key", failing)
+            with pytest.raises(Exception, match="made-up failure"):
+                jobs.upsert_by_key(spark, odd_folder)
+        assert rows(store.read("customer_order_counts")) == before
+        assert rows(jobs.upsert_by_key(spark, odd_folder)) == before
+    finally:
+        spark.conf.unset("spark.martlet.store.dir")
+
+
+def test_days_of_a_history_are_replaced_by_the_newest_run(spark, scratch):
+    store, day = MartStore(spark, scratch), [dt.date(2024, 6, d) for d in range(1, 6)]
+
+    def history(first, last, value):
+        return spark.createDataFrame([(day[k], value) for k in range(first, last + 1)], "run_day date, v string")
+
+    schema = history(0, 0, "a").schema
+    assert store.read_days("h", schema).collect() == []
+    store.write_days("h", history(0, 3, "a"), day[0], day[3])
+    store.write_days("h", history(2, 4, "b"), day[2], day[4])
+    # The first day is run again and has no rows now.
+    store.write_days("h", history(0, 0, "c").where("false"), day[0], day[0])
+    found = {(row.run_day, row.v) for row in store.read_days("h", schema).collect()}
+    assert found == {(day[1], "a"), (day[2], "b"), (day[3], "b"), (day[4], "b")}
