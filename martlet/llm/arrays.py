@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -155,3 +156,41 @@ class WordMemo:
             spans = zip(start[at].tolist(), end[at].tolist())
             known.update(zip([keys[i] for i in new], self.compute([content[a:b] for a, b in spans])))
         return [known[key] for key in keys], which
+
+
+class IdMemo:
+    """Token ids of distinct words, kept in flat arrays for later chunks of the task.
+
+    ``compute`` takes a list of words (bytes) and returns a list of id lists. A word takes about 30
+    bytes. When more than ``limit`` words are kept, all are forgotten, which bounds the memory.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list[list[int]]], limit: int = 4_000_000):
+        self.compute, self.limit = compute, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.zeros(0, np.uint64)
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def look_up(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each span, and the ids of all spans one after the other."""
+        if not len(hashes):
+            return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        if len(self.keys) > self.limit:
+            self._forget()
+        place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        unknown = np.flatnonzero(self.keys[place] != hashes) if len(self.keys) else np.arange(len(hashes))
+        if len(unknown):
+            keys, first = np.unique(hashes[unknown], return_index=True)
+            at, content = unknown[first], data.tobytes()
+            found = self.compute([content[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())])
+            sizes = np.fromiter(map(len, found), np.int32, len(found))
+            where = np.searchsorted(self.keys, keys)
+            self.keys = np.insert(self.keys, where, keys)
+            self.starts = np.insert(self.starts, where, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, where, sizes)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
+            place = np.searchsorted(self.keys, hashes)
+        size = self.sizes[place].astype(np.int64)
+        return size, self.ids[np.repeat(self.starts[place] - np.cumsum(size) + size, size) + np.arange(size.sum())]

@@ -7,10 +7,10 @@ only their lengths, without reading the other ids. Files and rows are in ascendi
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martlet.llm.arrays import WordMemo, chunks, words
+from martlet.llm.arrays import IdMemo, chunks, words
 
 ROW_GROUP_BYTES = 32 << 20
 LAYOUT = {
@@ -29,14 +29,16 @@ LAYOUT = {
 
 
 @lru_cache(maxsize=1)
-def _word_ids(content: str) -> WordMemo:
+def _word_ids(content: str) -> IdMemo:
     """Ids of words under a tokenizer file's content; a worker keeps them from task to task."""
+    # Spark runs a task per core, so the library's own threads would only compete with other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
 
     def ids_of(found: list[bytes]) -> list[list[int]]:
         return [row.ids for row in tokenizer.encode_batch_fast([word.decode() for word in found], add_special_tokens=False)]
 
-    return WordMemo(ids_of, limit=600_000)
+    return IdMemo(ids_of)
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
@@ -54,17 +56,13 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
         for batch in batches:
             for row, texts in chunks(batch.column("text")):
                 found = words(texts)
-                values, which = memo.look_up(texts.data, found.start, found.end, found.hashes())
-                sizes = np.fromiter(map(len, values), np.int64, len(values))
-                known = np.fromiter(chain.from_iterable(values), np.int32, int(sizes.sum()))
-                size = sizes[which]
-                source = (np.cumsum(sizes) - sizes)[which]
+                size, known = memo.look_up(texts.data, found.start, found.end, found.hashes())
                 counts = np.bincount(found.row, size, len(texts)).astype(np.int64) + 1
                 ends = np.cumsum(counts)
                 ids = np.full(ends[-1], end_id, np.int32)
                 inner = np.ones(len(ids), bool)
                 inner[ends - 1] = False
-                ids[inner] = known[np.repeat(source - np.cumsum(size) + size, size) + np.arange(size.sum())]
+                ids[inner] = known
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(texts)), pa.array(before + ends - counts), pa.array(counts),
                      pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))],
