@@ -1,6 +1,6 @@
 """Keep documents whose wording is closer to trusted text than to the raw corpus.
 
-Two multinomials over hashed n-grams of bytes are counted, one over a trusted sample and
+Two multinomials over hashed n-grams of bytes are counted, one over all trusted texts and
 one over the whole corpus. A document's score is the mean log-likelihood ratio of its
 n-grams, so it doesn't depend on length, and every document is judged by the same fixed
 threshold. Counting rules come first: very short texts and texts made of repeated
@@ -20,7 +20,8 @@ from martlet.llm.arrays import SPACE, Texts, chunks, mixed, span_hashes, windows
 
 N_GRAM = 4
 BUCKET_BITS = 16
-MAX_TRUSTED = 20_000
+#: Trusted ids are sent to all tasks up to this number, and joined by a shuffle beyond it.
+MAX_SENT_IDS = 1_000_000
 MIN_SCORE = -0.35
 
 MIN_WORDS = 20
@@ -131,11 +132,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """log(trusted share / raw share) of each n-gram bucket, smoothed by half a count.
 
-    The counts cover every document. ``trusted_ids`` has at most ``MAX_TRUSTED`` rows, so it is
-    broadcast; the result always has ``2 ** BUCKET_BITS`` numbers.
+    The counts cover every document and every trusted one; the result always has
+    ``2 ** BUCKET_BITS`` numbers.
     """
-    marked = documents.select("doc_id", "text").join(
-        F.broadcast(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))), "doc_id", "left")
+    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    ids = F.broadcast(ids) if trusted_ids.count() <= MAX_SENT_IDS else ids
+    marked = documents.select("doc_id", "text").join(ids, "doc_id", "left")
     counted = (marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
                .mapInArrow(_count_grams, "bucket long, raw long, trusted long")
                .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).collect())
@@ -148,10 +150,9 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     return np.log((trusted / trusted.sum()) / (raw / raw.sum())).astype(np.float32)
 
 
-def trusted_sample(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
-    """At most ``limit`` ids of documents labelled good and not toxic, chosen by hash."""
-    good = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0) & F.col("doc_id").isNotNull())
-    return good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good and not toxic."""
+    return labels.where((F.col("quality") == 1) & (F.col("toxic") == 0) & F.col("doc_id").isNotNull()).select("doc_id")
 
 
 def _verdicts(texts: Texts, ratios: np.ndarray, min_score: float) -> dict[str, np.ndarray]:

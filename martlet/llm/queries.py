@@ -42,7 +42,7 @@ def tokenizer_path(name: str) -> str:
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counting rules and the likelihood-ratio verdict for every document."""
-    trusted = quality_rules.trusted_sample(read_table(spark, folder, "labels"))
+    trusted = quality_rules.trusted_documents(read_table(spark, folder, "labels"))
     return quality_rules.judge(read_table(spark, folder, "documents"), trusted)
 
 
