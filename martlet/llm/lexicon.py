@@ -26,41 +26,44 @@ Splitter = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 def _distinct(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = batch.column("block").to_numpy()
-        learns = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
+        learns = batch.column("learn").to_numpy() if "learn" in batch.schema.names else np.full(len(blocks), -1, np.int32)
         for first, texts in chunks(batch.column("text"), size=4 << 20):
             data, start, end, row, key = split(texts)
             block, learn = blocks[first + row], learns[first + row]
-            order = np.lexsort((key, block))
+            # Of a word's occurrences in a block, the first one that is learnt from comes first.
+            order = np.lexsort((learn < 0, key, block))
             new = np.ones(len(order), bool)
             new[1:] = (key[order][1:] != key[order][:-1]) | (block[order][1:] != block[order][:-1])
             at = np.flatnonzero(new)
             one = order[at]
-            uses = np.add.reduceat(learn[order].astype(np.int64), at) if len(at) else at
+            uses = np.add.reduceat((learn[order] >= 0).astype(np.int64), at) if len(at) else at
             size = end[one] - start[one]
             bounds = np.append(0, np.cumsum(size))
             taken = np.repeat(start[one] - bounds[:-1], size) + np.arange(bounds[-1])
             word = pa.StringArray.from_buffers(len(one), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[taken]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block[one]), pa.array(key[one].view(np.int64)), word, pa.array(uses)],
-                ["block", "key", "word", "uses"])
+                [pa.array(block[one]), pa.array(key[one].view(np.int64)), word, pa.array(uses), pa.array(learn[one])],
+                ["block", "key", "word", "uses", "topic"])
 
 
 def look_up(documents: DataFrame, split: Splitter, values: Callable[[DataFrame], DataFrame],
             combine: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``combine`` to each block of ``documents`` (doc_id, text, learn) and its words' values.
+    """Apply ``combine`` to each block of ``documents`` (doc_id, text, and maybe learn) and its words' values.
 
-    ``values`` gets all distinct words (key, word, uses), where ``uses`` counts their occurrences in
-    rows with ``learn``, and returns one row per key. ``combine`` gets a block's rows and the values of
+    ``learn`` is a whole number: a text's topic if the words' uses in it count, else below 0, as without it. ``values`` gets
+    all distinct words (key, word, uses, topic), with the topic of the block that uses a word most, and
+    returns one row per key. ``combine`` gets a block's rows and the values of
     its words in the order of their keys.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(size / BLOCK_BYTES))
-    blocked = documents.select("doc_id", "text", "learn", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"))
-    blocked = blocked.repartition("block")
-    found = blocked.mapInArrow(lambda batches: _distinct(split, batches), "block long, key long, word string, uses long")
+    # Both readers of the blocks take the same columns from them, so the texts are shuffled once.
+    blocked = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition("block")
+    found = blocked.mapInArrow(lambda batches: _distinct(split, batches), "block long, key long, word string, uses long, topic int")
     lexicon = found.groupBy("key").agg(
-        F.first("word").alias("word"), F.sum("uses").alias("uses"), F.collect_set("block").alias("blocks"))
-    valued = values(lexicon).withColumn("block", F.explode("blocks")).drop("blocks", "word", "uses")
+        F.first("word").alias("word"), F.sum("uses").alias("uses"), F.max(F.struct("uses", "topic"))["topic"].alias("topic"),
+        F.collect_set("block").alias("blocks"))
+    valued = values(lexicon).withColumn("block", F.explode("blocks")).drop("blocks", "word", "uses", "topic")
     return blocked.groupBy("block").cogroup(valued.groupBy("block")).applyInArrow(combine, schema)
 
 

@@ -100,7 +100,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document under a model of six sevenths of them."""
     held_out = quality_classifier.remainder("doc_id", 7) == 2
-    scored = language_model.score(read_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn")))
+    scored = language_model.score(read_table(spark, folder, "documents").select(
+        "doc_id", "text", F.col("lang").alias("topic"), (~held_out).alias("learn")))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
                          "bits_per_byte")
 

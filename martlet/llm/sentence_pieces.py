@@ -164,7 +164,7 @@ def _assemble(documents: pa.Table, words: pa.Table, split: Splitter) -> pa.Table
 def encode(documents: DataFrame, pieces: Pieces) -> DataFrame:
     """(doc_id, ids) of every document. Null and empty texts have no ids; repeated rows and null doc_ids
     are kept. Only doc_id and text are read."""
-    rows = documents.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("learn"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
     split = partial(split_words, part_marks=pieces.parts_marks)
 
     def combine(texts: pa.Table, words: pa.Table) -> pa.Table:
