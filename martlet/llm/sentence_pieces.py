@@ -1,8 +1,7 @@
 """Encode texts as SentencePiece ids, and decode ids, by a lattice of pieces built with joins.
 
-Texts are cut into words: a run of spaces with what follows it, or a line break. Where no piece joins
-letters with ASCII marks or digits, words also end between these. Every distinct
-word is exploded into its substrings up to the longest piece, these are joined to the table of pieces, and
+Texts are cut into words: a run of spaces with what follows it, or a line break. Words also end wherever
+no piece can reach over, so that most stay short. Every distinct word is exploded into its substrings up to the longest piece, these are joined to the table of pieces, and
 the word's edges are folded into its best path. A path's score is the sum of its pieces' log
 probabilities; of equal paths, the one whose last piece is longer wins, then the same before it.
 Characters that are no piece become the ids of their bytes. Decoding gives back the exact text.
@@ -26,6 +25,11 @@ from martlet.llm.lexicon import Splitter, look_up, places
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+#: Edges of a word that are folded together; more are folded part by part, so that time grows with a word's length.
+PART = 512
+
+#: Bytes that tell whether a piece may reach over a place, and bits of their hashes.
+_GRAM, _GRAM_BITS = 4, 22
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 _MARK = (np.arange(256) < 128) & ~_LETTER & ~np.isin(np.arange(256), [10, 32])
@@ -67,6 +71,19 @@ class Pieces:
         data = np.frombuffer("\n".join(piece for piece, _, _ in self.rows).encode(), np.uint8)
         return not _mark_edges(data).any()
 
+    @cached_property
+    def grams(self) -> dict[int, np.ndarray]:
+        """Per size, the hashes of short pieces of that many bytes, and of all parts of that size of the longer ones."""
+        found = {size: np.zeros(1 << _GRAM_BITS, bool) for size in range(2, _GRAM + 1)}
+        encoded = [piece.encode() for piece, _, _ in self.rows]
+        for size, known in found.items():
+            some = [piece for piece in encoded if len(piece) == size or len(piece) > size == _GRAM]
+            hashes = _gram_hashes(np.frombuffer(b"".join(some), np.uint8), size)
+            ends = np.cumsum([len(piece) for piece in some], dtype=np.int64)
+            crossing = (ends[:-1, None] - np.arange(1, size)).ravel()
+            known[np.delete(hashes, crossing[crossing < len(hashes)])] = True
+        return found
+
     @property
     def unknown(self) -> float:
         return min(score for _, _, score in self.rows) - UNKNOWN_PENALTY
@@ -80,6 +97,31 @@ def _mark_edges(data: np.ndarray) -> np.ndarray:
     return _LETTER[data[1:]] & _MARK[data[:-1]] | _MARK[data[1:]] & _LETTER[data[:-1]]
 
 
+def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A short hash of the ``size`` bytes from each place on."""
+    count = max(0, len(data) - size + 1)
+    value = data[:count].astype(np.uint32)
+    for k in range(1, size):
+        value = value * np.uint32(0x01000193) ^ data[k:k + count]
+    return value * np.uint32(0x9E3779B1) >> np.uint32(32 - _GRAM_BITS)
+
+
+def split_at_pieces(texts: Texts, grams: dict[int, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """As ``split_words``, but words also end at every character that no piece can join to the one before it."""
+    data, start, _, _, _ = split_words(texts, False)
+    joined = np.zeros(len(data), bool)
+    for size, known in grams.items():
+        found = known[_gram_hashes(data, size)]
+        for k in range(1, size):
+            joined[k:k + len(found)] |= found
+    opens = ~joined & ((data & 0xC0) != 0x80)
+    opens[start] = True
+    bounds = texts.bounds + np.append(0, np.cumsum(np.diff(texts.bounds) > 0))
+    start = np.flatnonzero(opens)
+    end = np.append(start[1:], len(data))[:len(start)]
+    return data, start, end, np.searchsorted(bounds, start, "right") - 1, span_hashes(data, start, end)
+
+
 def split_words(texts: Texts, part_marks: bool) -> tuple[np.ndarray, ...]:
     """The words of each text with a space before it: data, start, end, row and hash."""
     filled = np.diff(texts.bounds) > 0
@@ -109,37 +151,49 @@ def best_pieces(words: DataFrame, pieces: Pieces) -> DataFrame:
     is broadcast.
     """
     table = F.broadcast(pieces.table(words.sparkSession))
-    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    ends = starts.select("*", F.explode(F.sequence(F.col("start") + 1, F.least(
-        F.length("word"), F.col("start") + pieces.longest))).alias("end"))
-    parts = ends.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
+    starts = words.select("key", "word", F.struct(words.columns).alias("whole"), F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    # Only a word's first edge carries the word and its other columns along.
+    ahead = starts.select("key", "start", F.when(F.col("start") == 0, F.col("whole")).alias("whole"),
+                          F.substring("word", F.col("start") + 1, F.lit(pieces.longest)).alias("ahead"))
+    parts = ahead.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("size")).select(
+        "key", "start", (F.col("start") + F.col("size")).alias("end"), F.when(F.col("size") == 1, F.col("whole")).alias("whole"),
+        F.substring("ahead", F.lit(1), F.col("size")).alias("piece"))
     edges = parts.join(table, "piece", "left").where("id is not null or end = start + 1")
     edge = F.struct("end", "start", F.coalesce("score", F.lit(pieces.unknown)).alias("score"), "id")
-    kept = [F.first(name).alias(name) for name in words.columns if name != "key"]
-    grouped = edges.groupBy("key").agg(F.array_sort(F.collect_list(edge)).alias("edges"), *kept)
+    grouped = edges.groupBy("key").agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.first("whole", True).alias("whole"))
 
     def step(best: Column, edge: Column) -> Column:
-        # best[k] ends at character k; edges come in the order of their ends, so only the last can change.
-        total = F.when(edge["start"] == 0, F.lit(0.0)).otherwise(F.get(best, edge["start"] - 1)["total"]) + edge["score"]
-        node = F.struct(edge["end"].alias("end"), edge["start"].alias("start"), total.alias("total"),
-                        edge["id"].alias("id"))
-        fresh = F.size(best) < edge["end"]
-        return (F.when(fresh, F.concat(best, F.array(node)))
-                .when(total > F.get(best, F.size(best) - 1)["total"],
-                      F.concat(F.slice(best, 1, F.size(best) - 1), F.array(node))).otherwise(best))
-
-    nodes = F.expr("cast(array() as array<struct<end:int,start:int,total:double,id:int>>)")
-    folded = grouped.withColumn("best", F.aggregate("edges", nodes, step)).drop("edges")
+        # Nodes follow one another by their ends, and edges come in that order, so only the last node can change.
+        total = F.get(best, edge["start"] - F.get(best, F.lit(0))["end"])["total"] + edge["score"]
+        last = F.get(best, F.size(best) - 1)
+        node = F.array(F.struct(edge["end"].alias("end"), edge["start"].alias("start"), total.alias("total"), edge["id"].alias("id")))
+        return (F.when(last["end"] < edge["end"], F.concat(best, node))
+                .when(total > last["total"], F.concat(F.slice(best, 1, F.size(best) - 1), node)).otherwise(best))
+
+    def fold(parts: Column, part: Column) -> Column:
+        # A part starts from the last nodes of the one before, as far back as a piece can reach.
+        before = F.get(parts, F.size(parts) - 1)
+        reach = F.least(F.lit(pieces.longest + 1), F.size(before))
+        return F.concat(parts, F.array(F.aggregate(F.slice("edges", part * PART + 1, PART), F.slice(before, -reach, reach), step)))
+
+    source = F.expr("array(array(named_struct('end', 0, 'start', -1, 'total', 0D, 'id', cast(null as int))))")
+    count = F.floor((F.size("edges") - 1) / PART).cast("int")
+    folded = grouped.select("whole.*", F.aggregate(F.sequence(F.lit(0), count), source, fold).alias("nodes"))
 
     def back(state: Column, node: Column) -> Column:
-        on_path = node["end"] == state["at"]
+        # Where two parts share a node, the later one's comes first and is final.
+        on_path = (node["end"] == state["at"]) & (node["end"] > 0)
         character = F.substring("word", node["end"], F.lit(1))
         ids = F.when(node["id"].isNotNull(), F.array(node["id"])).otherwise(_bytes(character, pieces.first_byte))
-        return F.struct(F.when(on_path, node["start"]).otherwise(state["at"]).alias("at"),
-                        F.when(on_path, F.concat(ids, state["ids"])).otherwise(state["ids"]).alias("ids"))
+        return F.when(on_path, F.struct(node["start"].alias("at"), F.concat(ids, state["ids"]).alias("ids"))).otherwise(state)
+
+    def back_part(state: Column, nodes: Column) -> Column:
+        none = F.struct(state["at"].alias("at"), F.expr("cast(array() as array<int>)").alias("ids"))
+        found = F.aggregate(F.reverse(nodes), none, back)
+        return F.struct(found["at"].alias("at"), F.concat(F.array(found["ids"]), state["ids"]).alias("ids"))
 
-    last = F.struct(F.size("best").alias("at"), F.expr("cast(array() as array<int>)").alias("ids"))
-    return folded.withColumn("ids", F.aggregate(F.reverse("best"), last, back)["ids"]).drop("best")
+    last = F.struct(F.length("word").alias("at"), F.expr("cast(array() as array<array<int>>)").alias("ids"))
+    return folded.withColumn("ids", F.flatten(F.aggregate(F.reverse("nodes"), last, back_part)["ids"])).drop("nodes")
 
 
 def _assemble(documents: pa.Table, words: pa.Table, split: Splitter) -> pa.Table:
@@ -165,7 +219,7 @@ def encode(documents: DataFrame, pieces: Pieces) -> DataFrame:
     """(doc_id, ids) of every document. Null and empty texts have no ids; repeated rows and null doc_ids
     are kept. Only doc_id and text are read."""
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    split = partial(split_words, part_marks=pieces.parts_marks)
+    split = partial(split_at_pieces, grams=pieces.grams)
 
     def combine(texts: pa.Table, words: pa.Table) -> pa.Table:
         return _assemble(texts, words, split)
