@@ -1,7 +1,8 @@
 """Histogram gradient-boosted trees for two classes, kept as flat arrays.
 
 Every tree is a full binary tree of the same depth. Node k has the children 2k + 1 and 2k + 2, so
-a batch of rows walks all trees by array indexing. Training takes a bounded sample in memory.
+a batch of rows walks all trees by array indexing. Training rows are held in memory; equal ones can be
+given once, with their number.
 """
 
 from __future__ import annotations
@@ -50,22 +51,30 @@ class Forest:
             self._branch(tree, 2 * node + 2, features))
 
 
+def _at_places(values: np.ndarray, times: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at these places of the sorted column in which each value stands as often as ``times`` says."""
+    order = np.argsort(values, kind="stable")
+    return values[order][np.searchsorted(np.cumsum(times[order]), places, "right")]
+
+
 def fit(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2,
-        bins: int = 64, least_weight: float = 2.0, shrink: float = 1.0) -> Forest:
+        bins: int = 64, least_weight: float = 2.0, shrink: float = 1.0, times: np.ndarray | None = None) -> Forest:
     """Boosted trees with logistic loss. Without both classes the forest has no trees and returns the
-    share of ones, kept off 0 and 1 by half a count."""
+    share of ones, kept off 0 and 1 by half a count. A row counts as often as ``times`` says, or once."""
     rows, labels = np.asarray(rows, float), np.asarray(labels, float)
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    times = np.ones(len(rows), np.int64) if times is None else np.asarray(times, np.int64)
+    share = ((times * labels).sum() + 0.5) / (times.sum() + 1)
     base, inner = float(np.log(share / (1 - share))), 2 ** depth - 1
     if not 0 < labels.sum() < len(labels):
         return Forest(base, np.zeros((0, inner), int), np.zeros((0, inner)), np.zeros((0, inner + 1)))
     width = rows.shape[1]
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, bins)[:-1], method="lower")) for column in rows.T]
+    places = np.floor(np.linspace(0, 1, bins)[:-1] * (times.sum() - 1))
+    cuts = [np.unique(_at_places(column, times, places)) for column in rows.T]
     binned = np.stack([np.searchsorted(cut, column) for cut, column in zip(cuts, rows.T)], 1)
     odds, grown = np.full(len(rows), base), []
     for _ in range(trees):
         chance = 1 / (1 + np.exp(-odds))
-        slope, weight = labels - chance, chance * (1 - chance)
+        slope, weight = times * (labels - chance), times * chance * (1 - chance)
         feature, split = np.zeros(inner, int), np.full(inner, np.inf)
         node = np.zeros(len(rows), np.int64)
         for level in range(depth):

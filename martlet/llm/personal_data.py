@@ -40,7 +40,6 @@ CUES = r"(?i)\b(tel|phone|call|fax|mobile|card|visa|contact)[^\n]{0,12}$"
 CONTEXT = 24
 N_FEATURES = 5
 
-MAX_TRAINING_ROWS = 20_000
 PRECISION = 0.99
 
 
@@ -118,10 +117,11 @@ def _base(documents: DataFrame) -> DataFrame:
     return found.withColumn("_loose", loose)
 
 
-def fit_judge(documents: DataFrame, limit: int = MAX_TRAINING_ROWS) -> tuple[Forest, float]:
+def fit_judge(documents: DataFrame) -> tuple[Forest, float]:
     """Trees that tell phone and card numbers from other groups of digits, and their threshold.
 
-    They learn from at most ``limit`` groups of the corpus, chosen by hash. A fifth of these is held
+    They learn from every group of the corpus that is known. Spark counts the groups by features and kind; as the features
+    are small whole numbers, the counts stay few however many groups there are. A fifth of the groups, chosen by hash, is held
     out to find the lowest threshold with a precision of ``PRECISION``; without one nothing is added.
     """
     text, known, other = F.col("text"), F.concat("_phone", "_card"), F.concat("_ip", "_email")
@@ -129,15 +129,16 @@ def fit_judge(documents: DataFrame, limit: int = MAX_TRAINING_ROWS) -> tuple[For
             .select(F.explode(F.transform("_loose", lambda span: F.struct(
                 F.array(*_features(text, span)).alias("x"),
                 F.when(_overlaps(span, known), 1).when(_overlaps(span, other), 0).alias("y"),
-                F.xxhash64(span["value"], span["start"]).alias("h")))).alias("row"))
-            .select("row.*").where("y is not null").orderBy("h", "x", "y").limit(limit).collect())
+                (F.pmod(F.xxhash64(span["value"], span["start"]), F.lit(5)) == 0).alias("held")))).alias("row"))
+            .select("row.*").where("y is not null").groupBy("x", "y", "held").count().orderBy("x", "y", "held").collect())
     x, y = np.array([row.x for row in rows]).reshape(-1, N_FEATURES), np.array([row.y for row in rows], float)
-    held = np.arange(len(rows)) % 5 == 0
-    forest = fit(x[~held], y[~held], trees=12, depth=3, rate=0.5)
-    order = np.argsort(-forest.probability(x[held]), kind="stable")
-    score, right = forest.probability(x[held])[order], np.cumsum(y[held][order])
+    held, times = np.array([row.held for row in rows], bool), np.array([row["count"] for row in rows], np.int64)
+    forest = fit(x[~held], y[~held], trees=12, depth=3, rate=0.5, times=times[~held])
+    chance = forest.probability(x[held])
+    order = np.argsort(-chance, kind="stable")
+    score, right, total = chance[order], np.cumsum((times * y)[held][order]), np.cumsum(times[held][order])
     last = np.append(score[1:] != score[:-1], True)[:len(score)]
-    good = np.flatnonzero(last & (right >= PRECISION * np.arange(1, len(score) + 1)))
+    good = np.flatnonzero(last & (right >= PRECISION * total))
     return forest, max(0.5, float(score[good[-1]]) - 1e-9) if len(good) else 2.0
 
 

@@ -104,6 +104,15 @@ def test_forest_expression_equals_arrays_and_learns(spark):
     assert np.allclose(fit(rows[:5], np.ones(5)).probability(rows[:2]), 5.5 / 6)
 
 
+def test_forest_of_counted_rows_equals_repeated_rows():
+    draw = np.random.default_rng(4)
+    rows, times = draw.integers(0, 90, (300, 3)), draw.integers(1, 9, 300)
+    labels = (rows[:, 0] > 40) ^ (rows[:, 1] > 70)
+    counted, repeated = fit(rows, labels, trees=8, times=times), fit(rows.repeat(times, 0), labels.repeat(times), trees=8)
+    assert (counted.feature == repeated.feature).all() and (counted.split == repeated.split).all()
+    assert np.allclose(counted.probability(rows), repeated.probability(rows))
+
+
 def test_classifier_on_held_out_texts(spark):
     rows = [(k, _prose(k, 50) if k % 2 else " | ".join(_prose(k, 50).split()), k % 2) for k in range(200)]
     frame = spark.createDataFrame([*rows, (None, None, None), (201, "", None)], "doc_id long, text string, label int")
@@ -174,6 +183,21 @@ def test_personal_data_that_no_strict_pattern_knows(spark):
     assert _by_id(redacted)[900] == (900, "Call [PHONE] or [PHONE].", "s", 1)
 
 
+def test_personal_data_is_learnt_from_every_known_number(spark, monkeypatch):
+    # Addresses and phone numbers made up for the test, 140 and 10 in each of 200 texts.
+    text = F.concat_ws(" and ", F.transform(F.sequence(F.lit(1), F.lit(150)), lambda k: F.when(
+        k > 140, F.format_string("+1 %s %s", k, F.col("doc_id") + 1000)).otherwise(F.format_string("10.%s.%s.77", k, F.col("doc_id")))))
+    learnt = []
+
+    def counted(rows, labels, **options):
+        learnt.append(options.get("times", np.ones(len(rows))))
+        return fit(rows, labels, **options)
+
+    monkeypatch.setattr(personal_data, "fit", counted)
+    _, threshold = personal_data.fit_judge(spark.range(200).withColumnRenamed("id", "doc_id").select(text.alias("text")))
+    assert 0.78 * 30_000 < learnt[0].sum() < 0.82 * 30_000 and threshold < 1
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(1, 30)] + [(50, 40), (60, 40), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
