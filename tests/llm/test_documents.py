@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from martlet.llm import (
     decontamination,
     jaccard_join,
@@ -183,7 +184,8 @@ def test_personal_data_that_no_strict_pattern_knows(spark):
     assert _by_id(redacted)[900] == (900, "Call [PHONE] or [PHONE].", "s", 1)
 
 
-def test_personal_data_is_learnt_from_every_known_number(spark, monkeypatch):
+@pytest.mark.parametrize("stage", [False, True])
+def test_personal_data_is_learnt_from_every_known_number(spark, monkeypatch, stage):
     # Addresses and phone numbers made up for the test, 140 and 10 in each of 200 texts.
     text = F.concat_ws(" and ", F.transform(F.sequence(F.lit(1), F.lit(150)), lambda k: F.when(
         k > 140, F.format_string("+1 %s %s", k, F.col("doc_id") + 1000)).otherwise(F.format_string("10.%s.%s.77", k, F.col("doc_id")))))
@@ -194,8 +196,13 @@ def test_personal_data_is_learnt_from_every_known_number(spark, monkeypatch):
         return fit(rows, labels, **options)
 
     monkeypatch.setattr(personal_data, "fit", counted)
-    _, threshold = personal_data.fit_judge(spark.range(200).withColumnRenamed("id", "doc_id").select(text.alias("text")))
-    assert 0.78 * 30_000 < learnt[0].sum() < 0.82 * 30_000 and threshold < 1
+    table = spark.range(200).withColumnRenamed("id", "doc_id").select("doc_id", text.alias("text"))
+    if stage:
+        clean = corpus_pipeline.redact_personal_data(spark, table, "").agg(F.min("text"), F.max("text")).first()
+        assert all(text.count("[IP]") == 140 and text.count("[PHONE]") == 10 for text in clean)
+    else:
+        assert personal_data.fit_judge(table)[1] < 1
+    assert 0.78 * 30_000 < learnt[0].sum() < 0.82 * 30_000
 
 
 def test_components(spark):
