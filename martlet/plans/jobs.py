@@ -446,7 +446,7 @@ def customer_segments_history(spark: SparkSession, folder: str, first_day: dt.da
     src = Sources(spark, folder)
     store = _store(spark, folder, "customer_segments_history")
     history = commerce.segments_after_runs(src.shop_customers, src.shop_orders, first_day, last_day)
-    store.write_days("customer_segments_history", history, first_day, last_day)
+    store.write_days("customer_segments_history", history, first_day, last_day, rows_per_day=src.shop_customers.count())
     return (store.read_days("customer_segments_history", history.schema)
             .where(F.col("run_day").between(F.lit(first_day), F.lit(last_day))))
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 from collections.abc import Sequence
 
@@ -31,8 +32,8 @@ _RUN = re.compile(r"^r(\d{6,})$")
 _TAG = re.compile(r"^[A-Za-z0-9.:=+-]+$")
 
 STORE_DIR_CONF = "spark.martlet.store.dir"
-# Tasks that write the rows of one partition value.
-FILES_PER_VALUE = 8
+# Rows of a history's day that one task sorts and writes.
+ROWS_PER_FILE = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,10 +62,10 @@ def store_root(spark: SparkSession) -> str:
 def clustered(df: DataFrame, column: str) -> DataFrame:
     """``df`` dealt out for a write partitioned by ``column``.
 
-    The rows of one value go to up to ``FILES_PER_VALUE`` tasks, so a month or day that holds most
-    rows isn't written by a single task.
+    Spark splits what is too large for a task by its measured size, so a month or day that holds most
+    rows isn't written by a single task, and no task's share grows with the table.
     """
-    return df.repartition(column, F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_VALUE)))
+    return df.hint("rebalance", column)
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
@@ -170,15 +171,22 @@ class MartStore:
         """
         return self.write(name, merge_by_key(base, batch, keys), tag)
 
-    def write_days(self, name: str, df: DataFrame, first: dt.date, last: dt.date) -> None:
+    def write_days(self, name: str, df: DataFrame, first: dt.date, last: dt.date, rows_per_day: int | None = None) -> None:
         """Replace the days from ``first`` to ``last`` of a history with a ``run_day`` column.
 
-        The days become current together. Other days stay in the versions that wrote them.
+        The days become current together. Other days stay in the versions that wrote them. With ``rows_per_day``,
+        about how many rows a day has, each task writes one file with at most about ``ROWS_PER_FILE`` of them.
         """
         versions = self._versions(name)
         number = versions[-1][0] + 1 if versions else 1
         path = f"{self._dir(name)}/v{number:06d}_{first.isoformat()}={last.isoformat()}"
-        clustered(df, "run_day").write.mode("errorifexists").partitionBy("run_day").parquet(path)
+        if rows_per_day is None:
+            dealt = clustered(df, "run_day")
+        else:
+            files = max(1, math.ceil(rows_per_day / ROWS_PER_FILE))
+            file = F.datediff("run_day", F.lit(first)) * files + F.pmod(F.xxhash64(*df.columns), F.lit(files)).cast("int")
+            dealt = df.repartitionById(((last - first).days + 1) * files, file)
+        dealt.write.mode("errorifexists").partitionBy("run_day").parquet(path)
 
     def read_days(self, name: str, schema: T.StructType) -> DataFrame:
         """All days of a history, each from the newest version that covers it."""

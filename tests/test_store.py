@@ -150,3 +150,15 @@ def test_days_of_a_history_are_replaced_by_the_newest_run(spark, scratch):
     store.write_days("h", history(0, 0, "c").where("false"), day[0], day[0])
     found = {(row.run_day, row.v) for row in store.read_days("h", schema).collect()}
     assert found == {(day[1], "a"), (day[2], "b"), (day[3], "b"), (day[4], "b")}
+
+
+def test_tasks_that_write_a_history_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr("martlet.sources.store.ROWS_PER_FILE", 100)
+    store, first, last = MartStore(spark, scratch), dt.date(2024, 6, 1), dt.date(2024, 6, 2)
+    days = F.date_add(F.lit(first), (F.col("id") % 2).cast("int"))
+    history = spark.range(4000).select(days.alias("run_day"), F.col("id").alias("k"))
+    store.write_days("h", history, first, last, rows_per_day=2000)
+    found = store.read_days("h", history.schema)
+    assert found.distinct().count() == 4000
+    sizes = [row["count"] for row in found.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 40 and max(sizes) < 160
