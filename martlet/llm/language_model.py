@@ -6,10 +6,11 @@ predictors tell how often such a guess came true so far: after these two words,
 the whole text. A logistic mixer combines them; its weights are chosen by how often the context was seen and
 are learnt online along the text. The mix is refined by how often such chances came true.
 
-Words that weren't guessed are known from the training texts by their counts, or new. Known words belong to the
-topic, such as a language, whose texts use them most, and count for more where the text has kept to that topic. A new word is spelt bit
-by bit: hashed contexts of one, two and three bytes and of the word so far predict each bit, mixed in the same
-way. Every distinct word of the training texts is counted, and the table of words stays in Spark.
+Every word that wasn't guessed is spelt bit by bit, whether the training texts hold it or not: hashed contexts of one, two
+and three bytes and of the word so far predict each bit, mixed in the same way. Two more predictions know whole words: their counts in the
+training texts and their earlier uses in this text. Known words belong to the topic, such as a language, whose texts use them
+most, and count for more where the text has kept to that topic. The three predictions are mixed by shares that
+are learnt online along the text. Every distinct word of the training texts is counted, and the table of words stays in Spark.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from martlet.llm.arrays import Texts, chunks, mixed, words
 from martlet.llm.lexicon import look_up
 from martlet.llm.storage import stored
 
-#: Bits of each context's share of the spelling table. Only new words are spelt, so short contexts do, and these
+#: Bits of each context's share of the spelling table. It tells how words are built, for which short contexts do, and these
 #: are few however large the corpus is; what is known of the words themselves is kept per word.
 TABLE_BITS = (16, 18, 19, 19)
 _OFFSETS = np.concatenate([[0], np.cumsum([1 << bits for bits in TABLE_BITS])])
@@ -45,6 +46,8 @@ TOPICS = 63
 TOPIC_WORTH = 5.0
 #: How many guesses the first estimate of a predictor is worth, and that estimate.
 PRIOR, FIRST_CHANCE = 2.0, 0.03
+#: Words that the first shares of the three predictions are worth: by counts, by spelling, and by earlier uses in the text.
+FIRST_SHARES = np.array([16.0, 0.5, 1.5])
 #: Distinct words per task while counts are gathered; each task sends one table at most.
 WORDS_PER_TABLE = 1_000_000
 
@@ -279,6 +282,35 @@ def _mixed_online(inputs: np.ndarray, gate: np.ndarray, right: np.ndarray, row:
     return chance
 
 
+def mixed_words(chances: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """log10 of each word's chance, mixed of one row of predictions per word, ``chances``, which are log10 too.
+
+    A prediction's share in a text is what it has had in the chances of the words before; a text's shares are renewed after every
+    ``TURN`` words, all texts side by side. ``row`` holds the words' texts, in order.
+    """
+    texts, text = np.unique(row, return_inverse=True)
+    earned = np.tile(FIRST_SHARES, (len(texts), 1))
+    turn = (np.arange(len(row)) - np.searchsorted(row, row)) // TURN
+    order = np.argsort(turn, kind="stable")
+    mix = np.empty(len(row))
+    for part in np.split(order, np.flatnonzero(np.diff(turn[order])) + 1):
+        own, top = earned[text[part]], chances[part].max(1)
+        each = own / own.sum(1, keepdims=True) * 10 ** (chances[part] - top[:, None])
+        total = each.sum(1)
+        mix[part] = top + np.log10(total)
+        each /= total[:, None]
+        for k in range(each.shape[1]):
+            earned[:, k] += np.bincount(text[part], each[:, k], len(texts))
+    return mix
+
+
+def used_before(code: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """log10 of the share that each word has in the words before it in its text; minus infinity for its first use."""
+    _, seen, _ = _before(mixed(mixed(row.astype(np.uint64) + np.uint64(1)) + code), np.zeros(len(code)))
+    before = np.arange(len(row)) - np.searchsorted(row, row)
+    return np.log10(seen / (before + 1), out=np.full(len(row), -np.inf), where=seen > 0)
+
+
 def _split(texts: Texts) -> tuple[np.ndarray, ...]:
     found = words(texts)
     return _FOLD[texts.data], found.start, found.end, found.row, found.hashes(fold=True)
@@ -317,14 +349,14 @@ def score(documents: DataFrame) -> DataFrame:
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 count = batch.column("uses").to_numpy()
-                chance = np.log10(np.maximum(count - given, given) / (tokens + 1))
-                chance[count == 0] = new + sent.value.log10(batch.column("word").filter(pa.array(count == 0)))
+                spelt = sent.value.log10(batch.column("word"))
+                chance = np.where(count > 0, np.log10(np.maximum(count - given, given) / (tokens + 1)), new + spelt)
                 about = np.where(count == 0, TOPICS, batch.column("topic").to_numpy()).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(count), pa.array(chance), pa.array(about)],
-                                                 [*batch.schema.names, "count", "chance", "about"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(count), pa.array(chance), pa.array(spelt), pa.array(about)],
+                                                 [*batch.schema.names, "count", "chance", "spelt", "about"])
 
         return lexicon.mapInArrow(
-            scored, "key long, word string, uses long, topic int, blocks array<long>, count long, chance double, about int")
+            scored, "key long, word string, uses long, topic int, blocks array<long>, count long, chance double, spelt double, about int")
 
     def combine(texts: pa.Table, lexicon: pa.Table) -> pa.Table:
         tokens, distinct = totals["tokens"], totals["distinct"]
@@ -332,7 +364,7 @@ def score(documents: DataFrame) -> DataFrame:
         keys = lexicon.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
         keys = keys[order]
-        count, chance = (lexicon.column(name).to_numpy()[order] for name in ("count", "chance"))
+        count, chance, spelt = (lexicon.column(name).to_numpy()[order] for name in ("count", "chance", "spelt"))
         topic = lexicon.column("about").to_numpy()[order].astype(np.int64)
         parts = []
         for batch in texts.combine_chunks().to_batches():
@@ -343,8 +375,13 @@ def score(documents: DataFrame) -> DataFrame:
                 size = found.per_text()
                 base = found.per_text(np.log10(count[at] + 1.0)) - floor * size + math.log10(ends + 1) - floor
                 guessed, right, likely = guesses(code, found.row)
-                each = chance[at] + topic_shift(topic[at], found.row, totals["shares"])
-                each[guessed] = np.where(right, np.log10(likely), np.log10(1 - likely) + each[guessed])
+                each = np.zeros(len(code))
+                each[guessed] = np.log10(np.where(right, likely, 1 - likely))
+                spelled = np.ones(len(code), bool)
+                spelled[guessed[right]] = False
+                counted = chance[at] + topic_shift(topic[at], found.row, totals["shares"])
+                chances = np.stack([counted, spelt[at], used_before(code, found.row)], 1)
+                each[spelled] += mixed_words(chances[spelled], found.row[spelled])
                 total = found.per_text(each) + math.log10((ends + 1) / (tokens + 2))
                 length = np.maximum(np.diff(some.bounds), 1)
                 columns = [size + 1, np.bincount(found.row, count[at] > 0, len(some)).astype(np.int64) + (ends > 0),

@@ -290,6 +290,32 @@ def test_language_model_reads_across_words_and_beats_word_counts(spark):
     assert found[900].score > 0.5 * found[901].score and abs(found[900].base_score - found[901].base_score) < 1e-6
 
 
+def test_known_words_are_mixed_of_several_predictions(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdegh", k=draw.randint(4, 9))) for _ in range(400)]
+    rows = [(k, " ".join(draw.sample(words, 100)), True) for k in range(100)]
+    rows += [(900, " ".join(draw.choices(words[:10], k=300)), False)]
+    found = _by_id(language_model.score(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")))
+    # Ten known words in any order: their counts alone don't tell that the text keeps to them.
+    assert found[900].n_known == 301 and found[900].score > 0.7 * found[900].base_score
+
+
+def test_mixed_words_equal_a_plain_reading():
+    draw = np.random.default_rng(8)
+    row = np.repeat([3, 4, 9], [150, 1, 70])
+    chances = np.log10(draw.random((len(row), 3)))
+    chances[::4, 2], chances[5] = -np.inf, [-900, -901, -np.inf]
+    expected = []
+    for text in (3, 4, 9):
+        earned = later = language_model.FIRST_SHARES
+        for place, each in enumerate(chances[row == text]):
+            earned = later if place % language_model.TURN == 0 else earned
+            parts = earned / earned.sum() * 10 ** (each - each.max())
+            expected.append(each.max() + math.log10(parts.sum()))
+            later = later + parts / parts.sum()
+    assert np.allclose(language_model.mixed_words(chances, row), expected)
+
+
 def test_guesses_equal_a_plain_reading():
     draw = random.Random(9)
     texts = [draw.choices(range(5), k=draw.randint(1, 40)) for _ in range(30)]
