@@ -41,6 +41,8 @@ CONTEXT = 24
 N_FEATURES = 5
 
 PRECISION = 0.99
+#: Parts of the known groups, each judged by what the others teach.
+FOLDS = 5
 
 
 def _spans(text: Column, pattern: str, hint: str) -> Column:
@@ -121,25 +123,29 @@ def fit_judge(documents: DataFrame) -> tuple[Forest, float]:
     """Trees that tell phone and card numbers from other groups of digits, and their threshold.
 
     They learn from every group of the corpus that is known. Spark counts the groups by features and kind; as the features
-    are small whole numbers, the counts stay few however many groups there are. A fifth of the groups, chosen by hash, is held
-    out to find the lowest threshold with a precision of ``PRECISION``; without one nothing is added.
+    are small whole numbers, the counts stay few however many groups there are. The threshold is the lowest one with a
+    precision of ``PRECISION`` over all these groups, each judged by trees that learnt from the other ``FOLDS`` - 1 parts of them;
+    without one nothing is added.
     """
     text, known, other = F.col("text"), F.concat("_phone", "_card"), F.concat("_ip", "_email")
     rows = (_base(documents.select("text").where(F.regexp_like("text", F.lit(LOOSE))))
             .select(F.explode(F.transform("_loose", lambda span: F.struct(
                 F.array(*_features(text, span)).alias("x"),
                 F.when(_overlaps(span, known), 1).when(_overlaps(span, other), 0).alias("y"),
-                (F.pmod(F.xxhash64(span["value"], span["start"]), F.lit(5)) == 0).alias("held")))).alias("row"))
-            .select("row.*").where("y is not null").groupBy("x", "y", "held").count().orderBy("x", "y", "held").collect())
+                F.pmod(F.xxhash64(span["value"], span["start"]), F.lit(FOLDS)).alias("fold")))).alias("row"))
+            .select("row.*").where("y is not null").groupBy("x", "y", "fold").count().orderBy("x", "y", "fold").collect())
     x, y = np.array([row.x for row in rows]).reshape(-1, N_FEATURES), np.array([row.y for row in rows], float)
-    held, times = np.array([row.held for row in rows], bool), np.array([row["count"] for row in rows], np.int64)
-    forest = fit(x[~held], y[~held], trees=12, depth=3, rate=0.5, times=times[~held])
-    chance = forest.probability(x[held])
+    fold, times = np.array([row.fold for row in rows], int), np.array([row["count"] for row in rows], np.int64)
+    learn = partial(fit, trees=12, depth=3, rate=0.5)
+    chance = np.zeros(len(rows))
+    for part in np.unique(fold):
+        held = fold == part
+        chance[held] = learn(x[~held], y[~held], times=times[~held]).probability(x[held])
     order = np.argsort(-chance, kind="stable")
-    score, right, total = chance[order], np.cumsum((times * y)[held][order]), np.cumsum(times[held][order])
+    score, right, total = chance[order], np.cumsum((times * y)[order]), np.cumsum(times[order])
     last = np.append(score[1:] != score[:-1], True)[:len(score)]
     good = np.flatnonzero(last & (right >= PRECISION * total))
-    return forest, max(0.5, float(score[good[-1]]) - 1e-9) if len(good) else 2.0
+    return learn(x, y, times=times), max(0.5, float(score[good[-1]]) - 1e-9) if len(good) else 2.0
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

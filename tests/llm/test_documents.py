@@ -205,6 +205,20 @@ def test_personal_data_is_learnt_from_every_known_number(spark, monkeypatch, sta
     assert 0.78 * 30_000 < learnt[0].sum() < 0.82 * 30_000
 
 
+def test_every_known_number_counts_for_the_judge_and_its_threshold(spark, monkeypatch):
+    # Addresses and phone numbers made up for the test.
+    learnt = []
+
+    def counted(rows, labels, **options):
+        learnt.append(int(options["times"].sum()))
+        return fit(rows, labels, **options)
+
+    monkeypatch.setattr(personal_data, "fit", counted)
+    rows = [(f"+1 555 {1000 + k} and 10.{100 + k % 150}.7.77",) for k in range(250)]
+    assert personal_data.fit_judge(spark.createDataFrame(rows, "text string"))[1] < 1
+    assert learnt[-1] == 500 and sum(500 - count for count in learnt[:-1]) == 500
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(1, 30)] + [(50, 40), (60, 40), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
