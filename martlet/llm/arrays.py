@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +131,11 @@ def windows(hashes: np.ndarray, row: np.ndarray, width: int) -> tuple[np.ndarray
     return first, mixed(run[first])
 
 
+def gathered(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The values of all slices that start at ``first`` and have these sizes, one after the other."""
+    return values[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
 class WordMemo:
     """Values computed once per distinct word and kept for later chunks of the task.
 
@@ -161,36 +165,44 @@ class WordMemo:
 class IdMemo:
     """Token ids of distinct words, kept in flat arrays for later chunks of the task.
 
-    ``compute`` takes a list of words (bytes) and returns a list of id lists. A word takes about 30
-    bytes. When more than ``limit`` words are kept, all are forgotten, which bounds the memory.
+    ``compute`` takes words as bytes, their starts and their ends, and returns the number of ids of each word and all ids
+    one after the other. A word's hash gives its place in a table of 2 ** ``bits`` places; of two words with the same place
+    the later one is kept. When more than ``limit`` ids are kept, all are forgotten, so the memory is bounded.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[list[int]]], limit: int = 4_000_000):
-        self.compute, self.limit = compute, limit
+    def __init__(self, compute: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+                 bits: int = 22, limit: int = 1 << 23):
+        self.compute, self.shift, self.limit = compute, np.uint64(64 - bits), limit
+        self.keys, self.starts, self.sizes = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32), np.zeros(1 << bits, np.int32)
+        self.ids = np.zeros(1 << 16, np.int32)
         self._forget()
 
     def _forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        # An empty place holds a hash that belongs to another one.
+        self.keys[:], self.keys[0], self.used = 0, ~np.uint64(0), 0
+
+    def _keep(self, ids: np.ndarray) -> int:
+        first, self.used = self.used, self.used + len(ids)
+        if self.used > len(self.ids):
+            self.ids = np.append(self.ids[:first], np.zeros(max(self.used, 2 * first) - first, np.int32))
+        self.ids[first:self.used] = ids
+        return first
 
     def look_up(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each span, and the ids of all spans one after the other."""
-        if not len(hashes):
-            return np.zeros(0, np.int64), np.zeros(0, np.int32)
-        if len(self.keys) > self.limit:
+        if self.used > self.limit:
             self._forget()
-        place = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        unknown = np.flatnonzero(self.keys[place] != hashes) if len(self.keys) else np.arange(len(hashes))
+        place = (hashes >> self.shift).astype(np.int64)
+        first, size = self.starts[place], self.sizes[place].astype(np.int64)
+        unknown = np.flatnonzero(self.keys[place] != hashes)
         if len(unknown):
-            keys, first = np.unique(hashes[unknown], return_index=True)
-            at, content = unknown[first], data.tobytes()
-            found = self.compute([content[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())])
-            sizes = np.fromiter(map(len, found), np.int32, len(found))
-            where = np.searchsorted(self.keys, keys)
-            self.keys = np.insert(self.keys, where, keys)
-            self.starts = np.insert(self.starts, where, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes = np.insert(self.sizes, where, sizes)
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
-            place = np.searchsorted(self.keys, hashes)
-        size = self.sizes[place].astype(np.int64)
-        return size, self.ids[np.repeat(self.starts[place] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            keys, one, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+            at = unknown[one]
+            sizes, ids = self.compute(data, start[at], end[at])
+            starts = self._keep(ids) + np.cumsum(sizes) - sizes
+            first[unknown], size[unknown] = starts[which], sizes[which]
+            # Ascending hashes have ascending places; the last word of each place stays.
+            last = np.append(np.diff(place[at]) > 0, True)
+            kept = place[at][last]
+            self.keys[kept], self.starts[kept], self.sizes[kept] = keys[last], starts[last], sizes[last]
+        return size, gathered(self.ids, first, size)

@@ -28,7 +28,7 @@ from martlet.llm import (
     token_counts,
     token_files,
 )
-from martlet.llm.arrays import mixed
+from martlet.llm.arrays import IdMemo, Texts, mixed, words
 from martlet.llm.boosting import fit
 from martlet.llm.components import connected_components
 
@@ -135,6 +135,35 @@ def test_token_files_round_trip(documents, texts, spark, scratch):
         start += len(ids)
 
 
+def test_token_files_of_odd_words(spark, scratch):
+    # Words made up to look like control tokens, and with the character that separates words while they are encoded.
+    texts = ["ten, ten. ten it's, don't! Ten's.", "<|endoftext|>, x<|endoftext|>. <|endoftext|", "a\u0001b \u0001 ten", "é, e\u0301, Ａ. ...a, a,,", ", . a"]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{scratch}/odd", file)
+    found, tokenizer = _by_id(token_files.read_tokens(spark, f"{scratch}/odd")), Tokenizer.from_file(file)
+    assert [found[k].ids for k in range(len(texts))] == [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+
+
+def test_a_word_is_encoded_once_whatever_mark_closes_it():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        _, parts_closing = token_files._word_ids(file.read())
+    content = np.frombuffer(b"ten, ten. ten ten! a.", np.uint8)
+    found = token_files.without_closing(words(Texts(content, np.array([0, len(content)]))))
+    assert parts_closing and len(set(found.hashes().tolist())) == 5 and found.per_text().tolist() == [9]
+
+
+def test_word_memo_with_few_places():
+    def lengths(data, start, end):
+        return end - start, np.concatenate([data[a:b] for a, b in zip(start, end)]).astype(np.int32)
+
+    memo, draw = IdMemo(lengths, bits=3, limit=200), random.Random(4)
+    for _ in range(30):
+        text = " ".join(str(draw.randint(1, 40)) for _ in range(50)).encode()
+        found = words(Texts(np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+        size, ids = memo.look_up(found.texts.data, found.start, found.end, found.hashes())
+        assert size.tolist() == [len(word) for word in text.split()] and bytes(ids.tolist()) == text.replace(b" ", b"")
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(documents, texts, pieces):
     scores = {i: score for _, i, score in pieces.rows}
     model = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
