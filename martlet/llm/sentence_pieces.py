@@ -1,8 +1,9 @@
-"""Encode texts as SentencePiece ids, and decode ids, by a lattice of pieces built with joins.
+"""Encode texts as SentencePiece ids, and decode ids, by a lattice of pieces.
 
-Texts are cut into words: a run of spaces with what follows it, or a line break. Words also end wherever
-no piece can reach over, so that most stay short. Every distinct word is exploded into its substrings up to the longest piece, these are joined to the table of pieces, and
-the word's edges are folded into its best path. A path's score is the sum of its pieces' log
+Texts are cut into words: a run of spaces with what follows it, or a line break. Each distinct word of a task is
+encoded once: its substrings are joined to the table of pieces, which gives the edges of its lattice, and the edges
+are folded into its best path. As that table is as small as its file, every task holds it, and neither texts nor
+words are shuffled. A path's score is the sum of its pieces' log
 probabilities; of equal paths, the one whose last piece is longer wins, then the same before it.
 Characters that are no piece become the ids of their bytes. Decoding gives back the exact text.
 """
@@ -11,25 +12,23 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.arrays import Texts, chunks, span_hashes
-from martlet.llm.lexicon import Splitter, look_up, places
+from martlet.llm.arrays import IdMemo, Texts, chunks, gathered, span_hashes
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-#: Edges of a word that are folded together; more are folded part by part, so that time grows with a word's length.
-PART = 512
-
-#: Bytes that tell whether a piece may reach over a place, and bits of their hashes.
-_GRAM, _GRAM_BITS = 4, 22
+#: Bytes whose edges are held at once, so that a very long word takes no more memory than short ones.
+PART = 1 << 16
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 _MARK = (np.arange(256) < 128) & ~_LETTER & ~np.isin(np.arange(256), [10, 32])
@@ -61,67 +60,22 @@ class Pieces:
             raise ValueError(f"pieces that reach over a word's end are not supported: {crossing[:3]}")
         return cls(rows, model.piece_to_id("<0x00>"))
 
-    @property
-    def longest(self) -> int:
-        return max(len(piece) for piece, _, _ in self.rows)
-
     @cached_property
     def parts_marks(self) -> bool:
         """Whether no piece holds an ASCII letter next to an ASCII mark or digit."""
         data = np.frombuffer("\n".join(piece for piece, _, _ in self.rows).encode(), np.uint8)
         return not _mark_edges(data).any()
 
-    @cached_property
-    def grams(self) -> dict[int, np.ndarray]:
-        """Per size, the hashes of short pieces of that many bytes, and of all parts of that size of the longer ones."""
-        found = {size: np.zeros(1 << _GRAM_BITS, bool) for size in range(2, _GRAM + 1)}
-        encoded = [piece.encode() for piece, _, _ in self.rows]
-        for size, known in found.items():
-            some = [piece for piece in encoded if len(piece) == size or len(piece) > size == _GRAM]
-            hashes = _gram_hashes(np.frombuffer(b"".join(some), np.uint8), size)
-            ends = np.cumsum([len(piece) for piece in some], dtype=np.int64)
-            crossing = (ends[:-1, None] - np.arange(1, size)).ravel()
-            known[np.delete(hashes, crossing[crossing < len(hashes)])] = True
-        return found
-
     @property
     def unknown(self) -> float:
         return min(score for _, _, score in self.rows) - UNKNOWN_PENALTY
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.rows, "piece string, id int, score double")
-
 
 def _mark_edges(data: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether a letter meets a mark or digit before it."""
     return _LETTER[data[1:]] & _MARK[data[:-1]] | _MARK[data[1:]] & _LETTER[data[:-1]]
 
 
-def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A short hash of the ``size`` bytes from each place on."""
-    count = max(0, len(data) - size + 1)
-    value = data[:count].astype(np.uint32)
-    for k in range(1, size):
-        value = value * np.uint32(0x01000193) ^ data[k:k + count]
-    return value * np.uint32(0x9E3779B1) >> np.uint32(32 - _GRAM_BITS)
-
-
-def split_at_pieces(texts: Texts, grams: dict[int, np.ndarray]) -> tuple[np.ndarray, ...]:
-    """As ``split_words``, but words also end at every character that no piece can join to the one before it."""
-    data, start, _, _, _ = split_words(texts, False)
-    joined = np.zeros(len(data), bool)
-    for size, known in grams.items():
-        found = known[_gram_hashes(data, size)]
-        for k in range(1, size):
-            joined[k:k + len(found)] |= found
-    opens = ~joined & ((data & 0xC0) != 0x80)
-    opens[start] = True
-    bounds = texts.bounds + np.append(0, np.cumsum(np.diff(texts.bounds) > 0))
-    start = np.flatnonzero(opens)
-    end = np.append(start[1:], len(data))[:len(start)]
-    return data, start, end, np.searchsorted(bounds, start, "right") - 1, span_hashes(data, start, end)
-
-
 def split_words(texts: Texts, part_marks: bool) -> tuple[np.ndarray, ...]:
     """The words of each text with a space before it: data, start, end, row and hash."""
     filled = np.diff(texts.bounds) > 0
@@ -138,102 +92,114 @@ def split_words(texts: Texts, part_marks: bool) -> tuple[np.ndarray, ...]:
     return data, start, end, np.searchsorted(bounds, start, "right") - 1, span_hashes(data, start, end)
 
 
-def _bytes(character: Column, first: int) -> Column:
-    code = F.hex(F.encode(character, "UTF-8"))
-    return F.transform(F.sequence(F.lit(1), F.octet_length(character)), lambda place: F.conv(
-        F.substring(code, 2 * place - 1, 2), 16, 10).cast("int") + first)
-
-
-def best_pieces(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``words`` (key, word, ...) with ``ids``, the ids of each word's best path.
+class Lattice:
+    """The table of pieces by their beginnings, and the best paths of words through it.
 
-    The edges of a word stay in the partition of its key. The piece table is as small as its file and
-    is broadcast.
+    Every beginning of a piece has a number, 0 for the empty one. ``steps`` holds, in order, the number of a beginning and
+    the byte that follows it, and ``reached`` the number of the longer beginning.
     """
-    table = F.broadcast(pieces.table(words.sparkSession))
-    starts = words.select("key", "word", F.struct(words.columns).alias("whole"), F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    # Only a word's first edge carries the word and its other columns along.
-    ahead = starts.select("key", "start", F.when(F.col("start") == 0, F.col("whole")).alias("whole"),
-                          F.substring("word", F.col("start") + 1, F.lit(pieces.longest)).alias("ahead"))
-    parts = ahead.select("*", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("size")).select(
-        "key", "start", (F.col("start") + F.col("size")).alias("end"), F.when(F.col("size") == 1, F.col("whole")).alias("whole"),
-        F.substring("ahead", F.lit(1), F.col("size")).alias("piece"))
-    edges = parts.join(table, "piece", "left").where("id is not null or end = start + 1")
-    edge = F.struct("end", "start", F.coalesce("score", F.lit(pieces.unknown)).alias("score"), "id")
-    grouped = edges.groupBy("key").agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.first("whole", True).alias("whole"))
-
-    def step(best: Column, edge: Column) -> Column:
-        # Nodes follow one another by their ends, and edges come in that order, so only the last node can change.
-        total = F.get(best, edge["start"] - F.get(best, F.lit(0))["end"])["total"] + edge["score"]
-        last = F.get(best, F.size(best) - 1)
-        node = F.array(F.struct(edge["end"].alias("end"), edge["start"].alias("start"), total.alias("total"), edge["id"].alias("id")))
-        return (F.when(last["end"] < edge["end"], F.concat(best, node))
-                .when(total > last["total"], F.concat(F.slice(best, 1, F.size(best) - 1), node)).otherwise(best))
-
-    def fold(parts: Column, part: Column) -> Column:
-        # A part starts from the last nodes of the one before, as far back as a piece can reach.
-        before = F.get(parts, F.size(parts) - 1)
-        reach = F.least(F.lit(pieces.longest + 1), F.size(before))
-        return F.concat(parts, F.array(F.aggregate(F.slice("edges", part * PART + 1, PART), F.slice(before, -reach, reach), step)))
-
-    source = F.expr("array(array(named_struct('end', 0, 'start', -1, 'total', 0D, 'id', cast(null as int))))")
-    count = F.floor((F.size("edges") - 1) / PART).cast("int")
-    folded = grouped.select("whole.*", F.aggregate(F.sequence(F.lit(0), count), source, fold).alias("nodes"))
-
-    def back(state: Column, node: Column) -> Column:
-        # Where two parts share a node, the later one's comes first and is final.
-        on_path = (node["end"] == state["at"]) & (node["end"] > 0)
-        character = F.substring("word", node["end"], F.lit(1))
-        ids = F.when(node["id"].isNotNull(), F.array(node["id"])).otherwise(_bytes(character, pieces.first_byte))
-        return F.when(on_path, F.struct(node["start"].alias("at"), F.concat(ids, state["ids"]).alias("ids"))).otherwise(state)
-
-    def back_part(state: Column, nodes: Column) -> Column:
-        none = F.struct(state["at"].alias("at"), F.expr("cast(array() as array<int>)").alias("ids"))
-        found = F.aggregate(F.reverse(nodes), none, back)
-        return F.struct(found["at"].alias("at"), F.concat(F.array(found["ids"]), state["ids"]).alias("ids"))
-
-    last = F.struct(F.length("word").alias("at"), F.expr("cast(array() as array<array<int>>)").alias("ids"))
-    return folded.withColumn("ids", F.flatten(F.aggregate(F.reverse("nodes"), last, back_part)["ids"])).drop("nodes")
-
-
-def _assemble(documents: pa.Table, words: pa.Table, split: Splitter) -> pa.Table:
-    documents, lists = documents.combine_chunks(), words.column("ids").combine_chunks()
-    keys, ids = words.column("key").to_numpy().view(np.uint64), lists.flatten().to_numpy()
-    sizes = np.diff(lists.offsets.to_numpy())
-    starts = np.append(0, np.cumsum(sizes))[:-1]
-    parts = []
-    for batch in documents.to_batches():
-        for first, texts in chunks(batch.column("text")):
-            _, _, _, row, wanted = split(texts)
-            at = places(keys, wanted)
-            size = sizes[at]
-            ends = np.cumsum(size)
-            taken = ids[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())]
-            counts = np.bincount(row, size, len(texts)).astype(np.int64)
-            encoded = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(taken, pa.int32()))
-            parts.append(pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), encoded], ["doc_id", "ids"]))
-    return pa.Table.from_batches(parts, pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))]))
+
+    def __init__(self, pieces: Pieces):
+        steps: dict[int, int] = {}
+        ends = []
+        for piece, _, _ in pieces.rows:
+            at = 0
+            for byte in piece.encode():
+                at = steps.setdefault(at << 8 | byte, len(steps) + 1)
+            ends.append(at)
+        self.steps = np.array(sorted(steps), np.int64)
+        self.reached = np.array([steps[key] for key in self.steps.tolist()], np.int64)
+        self.ids, self.scores = np.full(len(steps) + 1, -1, np.int32), np.zeros(len(steps) + 1)
+        self.ids[ends], self.scores[ends] = [i for _, i, _ in pieces.rows], [score for _, _, score in pieces.rows]
+        self.longest = max(len(piece.encode()) for piece, _, _ in pieces.rows)
+        self.unknown, self.first_byte = pieces.unknown, pieces.first_byte
+
+    def edges(self, data: np.ndarray, start: np.ndarray, character: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end, score and id of all pieces from the places ``start`` on that end by ``stop``, in order of their starts.
+
+        A character, which ends at ``character``, has an edge with the id -1 if it is no piece.
+        """
+        place, node, alone = np.arange(len(start)), np.zeros(len(start), np.int64), np.ones(len(start), bool)
+        found = []
+        for size in range(1, self.longest + 1):
+            key = node << 8 | data[start[place] + size - 1]
+            at = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            known = self.steps[at] == key
+            place, node = place[known], self.reached[at[known]]
+            full = self.ids[node] >= 0
+            ends, piece = start[place[full]] + size, node[full]
+            alone[place[full][ends == character[place[full]]]] = False
+            found.append((start[place[full]], ends, self.scores[piece], self.ids[piece]))
+            more = start[place] + size < stop[place]
+            place, node = place[more], node[more]
+            if not len(place):
+                break
+        count = int(alone.sum())
+        found.append((start[alone], character[alone], np.full(count, self.unknown), np.full(count, -1, np.int32)))
+        columns = [np.concatenate(column) for column in zip(*found)]
+        order = np.argsort(columns[0], kind="stable")
+        return tuple(column[order] for column in columns)
+
+    def best(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word ``data[start:end]``, and the ids of all words one after the other."""
+        data, bounds = gathered(data, start, end - start), np.append(0, np.cumsum(end - start))
+        opens = np.flatnonzero((data & 0xC0) != 0x80)
+        closes = np.append(opens[1:], len(data))
+        stops = bounds[np.searchsorted(bounds, opens, "right")]
+        # No edge leaves its word, so the words' lattices form a single one that passes every word's end.
+        total, before, last = array("d", [-math.inf]) * (len(data) + 1), array("q", [0]) * (len(data) + 1), array("i", [0]) * (len(data) + 1)
+        total[0] = 0.0
+        for first in range(0, len(opens), PART):
+            part = slice(first, first + PART)
+            # What ends at a place has started before it. Of equal paths, the first one has the longer last piece.
+            for a, b, score, piece in zip(*(column.tolist() for column in self.edges(data, opens[part], closes[part], stops[part]))):
+                score += total[a]
+                if score > total[b]:
+                    total[b], before[b], last[b] = score, a, piece
+        path, at = array("q"), len(data)
+        while at:
+            path.append(at)
+            at = before[at]
+        ends = np.array(path, np.int64)[::-1]
+        starts, ids = np.array(before, np.int64)[ends], np.array(last, np.int32)[ends]
+        size = np.where(ids < 0, ends - starts, 1)
+        counts = np.bincount(np.searchsorted(bounds, starts, "right") - 1, size, len(bounds) - 1).astype(np.int64)
+        ids = np.repeat(ids, size)
+        ids[ids < 0] = gathered(data, starts, np.where(size == ends - starts, size, 1))[ids < 0].astype(np.int32) + self.first_byte
+        return counts, ids
+
+
+@lru_cache(maxsize=1)
+def _word_ids(rows: tuple[tuple[str, int, float], ...], first_byte: int) -> IdMemo:
+    """Ids of words under these pieces; a worker keeps them from task to task."""
+    return IdMemo(Lattice(Pieces(list(rows), first_byte)).best)
 
 
 def encode(documents: DataFrame, pieces: Pieces) -> DataFrame:
     """(doc_id, ids) of every document. Null and empty texts have no ids; repeated rows and null doc_ids
     are kept. Only doc_id and text are read."""
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    split = partial(split_at_pieces, grams=pieces.grams)
-
-    def combine(texts: pa.Table, words: pa.Table) -> pa.Table:
-        return _assemble(texts, words, split)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = _word_ids(tuple(pieces.rows), pieces.first_byte)
+        for batch in batches:
+            for first, texts in chunks(batch.column("text")):
+                data, start, end, row, keys = split_words(texts, pieces.parts_marks)
+                size, ids = memo.look_up(data, start, end, keys)
+                counts = np.bincount(row, size, len(texts)).astype(np.int64)
+                encoded = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), encoded], ["doc_id", "ids"])
 
-    return look_up(rows, split, partial(best_pieces, pieces=pieces), combine, "doc_id long, ids array<int>")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` with ``text``, the exact text that its ``ids`` stand for; ids of no piece give nothing."""
     content = {i: piece.encode() for piece, i, _ in pieces.rows} | {pieces.first_byte + k: bytes([k]) for k in range(256)}
 
-    @F.pandas_udf("string")
-    def text(ids):
-        return ids.map(lambda row: None if row is None else b"".join(
-            content.get(i, b"") for i in row)[1:].decode(errors="replace"))
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        values = ids.flatten().fill_null(-1).to_numpy()
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
+        rows = (b"".join([content.get(i, b"") for i in values[a:b].tolist()]) for a, b in zip([0, *ends], ends))
+        return pa.array([row[1:].decode(errors="replace") if known else None for row, known in zip(rows, ids.is_valid().to_pylist())], pa.string())
 
     return encoded.withColumn("text", text("ids"))

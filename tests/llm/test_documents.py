@@ -186,6 +186,21 @@ def test_pieces_of_very_long_words(spark, pieces):
     assert [len(found[k].ids) for k in range(len(texts))] == [counts[k].n_tokens for k in range(len(texts))]
 
 
+def test_pieces_are_found_without_moving_texts_or_words(documents, pieces, capsys):
+    sentence_pieces.decode(sentence_pieces.encode(documents.coalesce(1), pieces), pieces).explain()
+    encoded = capsys.readouterr().out.partition("MapInArrow")
+    assert encoded[1] and "Exchange" not in encoded[0] and encoded[2].count("Exchange") <= 1
+
+
+def test_pieces_of_long_words_in_small_parts(pieces, monkeypatch):
+    content = np.frombuffer(("the theory of=日本語é" * 50).encode(), np.uint8)
+    lattice, span = sentence_pieces.Lattice(pieces), (np.array([0]), np.array([len(content)]))
+    whole = lattice.best(content, *span)
+    monkeypatch.setattr(sentence_pieces, "PART", 7)
+    parts = lattice.best(content, *span)
+    assert whole[0].tolist() == parts[0].tolist() == [len(whole[1])] and whole[1].tolist() == parts[1].tolist()
+
+
 def test_personal_data(spark):
     # Addresses and numbers made up for the test.
     rows = [(1, None), (2, ""), (3, "é a@b.co, 1.2.3.4 and 999.1.1.1"), (4, "4111 1111 1111 1111 x 4111 1111 1111 1112"),
