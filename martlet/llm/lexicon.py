@@ -65,9 +65,3 @@ def look_up(documents: DataFrame, split: Splitter, values: Callable[[DataFrame],
         F.collect_set("block").alias("blocks"))
     valued = values(lexicon).withColumn("block", F.explode("blocks")).drop("blocks", "word", "uses", "topic")
     return blocked.groupBy("block").cogroup(valued.groupBy("block")).applyInArrow(combine, schema)
-
-
-def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Position in the unsorted ``keys`` of each wanted key; all of them occur."""
-    order = np.argsort(keys)
-    return order[np.searchsorted(keys[order], wanted)]
