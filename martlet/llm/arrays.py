@@ -174,7 +174,8 @@ class IdMemo:
                  bits: int = 22, limit: int = 1 << 23):
         self.compute, self.shift, self.limit = compute, np.uint64(64 - bits), limit
         self.keys, self.starts, self.sizes = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32), np.zeros(1 << bits, np.int32)
-        self.ids = np.zeros(1 << 16, np.int32)
+        # Pages of it take memory once they are written, so it needs no copies to grow.
+        self.ids = np.zeros(limit + CHUNK_BYTES, np.int32)
         self._forget()
 
     def _forget(self) -> None:

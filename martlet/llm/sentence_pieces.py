@@ -28,7 +28,9 @@ from martlet.llm.arrays import IdMemo, Texts, chunks, gathered, span_hashes
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Bytes whose edges are held at once, so that a very long word takes no more memory than short ones.
-PART = 1 << 16
+PART = 1 << 14
+#: Bytes of text that are encoded at once; the arrays made on the way are many times as large.
+CHUNK = 1 << 18
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 _MARK = (np.arange(256) < 128) & ~_LETTER & ~np.isin(np.arange(256), [10, 32])
@@ -181,7 +183,7 @@ def encode(documents: DataFrame, pieces: Pieces) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _word_ids(tuple(pieces.rows), pieces.first_byte)
         for batch in batches:
-            for first, texts in chunks(batch.column("text")):
+            for first, texts in chunks(batch.column("text"), CHUNK):
                 data, start, end, row, keys = split_words(texts, pieces.parts_marks)
                 size, ids = memo.look_up(data, start, end, keys)
                 counts = np.bincount(row, size, len(texts)).astype(np.int64)
@@ -194,12 +196,7 @@ def encode(documents: DataFrame, pieces: Pieces) -> DataFrame:
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``encoded`` with ``text``, the exact text that its ``ids`` stand for; ids of no piece give nothing."""
     content = {i: piece.encode() for piece, i, _ in pieces.rows} | {pieces.first_byte + k: bytes([k]) for k in range(256)}
-
-    @F.arrow_udf("string")
-    def text(ids: pa.Array) -> pa.Array:
-        values = ids.flatten().fill_null(-1).to_numpy()
-        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
-        rows = (b"".join([content.get(i, b"") for i in values[a:b].tolist()]) for a, b in zip([0, *ends], ends))
-        return pa.array([row[1:].decode(errors="replace") if known else None for row, known in zip(rows, ids.is_valid().to_pylist())], pa.string())
-
-    return encoded.withColumn("text", text("ids"))
+    # One constant array for all rows, in hexadecimal digits as a piece may be part of a character.
+    table = F.split(F.lit(",".join(content.get(i, b"").hex() for i in range(max(content) + 1))), ",")
+    data = F.unhex(F.array_join(F.transform("ids", lambda i: F.get(table, i)), ""))
+    return encoded.withColumn("text", F.make_valid_utf8(F.substring(data, 2, 2**31 - 1).cast("string")))

@@ -192,6 +192,30 @@ def test_pieces_are_found_without_moving_texts_or_words(documents, pieces, capsy
     assert encoded[1] and "Exchange" not in encoded[0] and encoded[2].count("Exchange") <= 1
 
 
+def test_pieces_take_one_python_worker_per_task(documents, pieces, capsys):
+    sentence_pieces.decode(sentence_pieces.encode(documents, pieces), pieces).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
+def test_decoding_ids_that_are_no_whole_text(spark, pieces):
+    # Ids made up for the test: parts of characters, unknown ids and nulls.
+    parts = [b" \xe6\x97", b" a\xe6\x97\xa5\xff\xe6b", b" \xf0\x9f\x98 \xc0\x80", b" \x00,", b""]
+    rows = [(k, [pieces.first_byte + byte for byte in part]) for k, part in enumerate(parts)]
+    rows += [(10, None), (11, [None, pieces.first_byte + 32, -1, 10**9, pieces.first_byte + 65])]
+    found = _by_id(sentence_pieces.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), pieces))
+    assert [found[k].text for k in range(len(parts))] == [part[1:].decode(errors="replace") for part in parts]
+    assert found[10].text is None and found[11].text == "A"
+
+
+def test_word_memory_is_not_copied_to_grow():
+    memo = IdMemo(lambda data, start, end: (end - start, np.arange((end - start).sum(), dtype=np.int32)), 10, 1 << 18)
+    kept = memo.ids
+    for k in range(8):
+        memo.look_up(np.zeros(1 << 16, np.uint8), np.array([0]), np.array([1 << 16]), np.array([k + 1 << 54], np.uint64))
+    assert memo.ids is kept
+
+
 def test_pieces_of_long_words_in_small_parts(pieces, monkeypatch):
     content = np.frombuffer(("the theory of=日本語é" * 50).encode(), np.uint8)
     lattice, span = sentence_pieces.Lattice(pieces), (np.array([0]), np.array([len(content)]))
