@@ -131,6 +131,53 @@ def windows(hashes: np.ndarray, row: np.ndarray, width: int) -> tuple[np.ndarray
     return first, mixed(run[first])
 
 
+def in_order(keys: np.ndarray) -> np.ndarray:
+    """All places ordered by their keys, and equal keys by place, for keys that are hashes of 64 bits.
+
+    The last bits of each key make way for its place, so that plain numbers are sorted. Should different keys then look alike,
+    the whole keys are sorted.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    upper = keys >> bits
+    packed = np.sort((upper << bits) | np.arange(len(keys), dtype=np.uint64))
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+    ordered, packed = keys[order], packed >> bits
+    if ((packed[1:] == packed[:-1]) & (ordered[1:] != ordered[:-1])).any():
+        return np.argsort(keys, kind="stable")
+    return order
+
+
+def starts(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    return first
+
+
+def within(first: np.ndarray) -> np.ndarray:
+    """How many places each place is behind the last one that ``first`` marks."""
+    places = np.arange(len(first))
+    return places - np.maximum.accumulate(np.where(first, places, 0))
+
+
+class Places:
+    """Finds the places of hashes in ``keys``, which are ascending hashes and hold all that are looked for."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = max(1, len(keys).bit_length())
+        self.keys, self.shift = keys, np.uint64(64 - bits)
+        self.first = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        # Hashes are spread evenly, so few others stand before the right one.
+        at = self.first[hashes >> self.shift]
+        left = np.flatnonzero(self.keys[at] != hashes)
+        while len(left):
+            at[left] += 1
+            left = left[self.keys[at[left]] != hashes[left]]
+        return at
+
+
 def gathered(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The values of all slices that start at ``first`` and have these sizes, one after the other."""
     return values[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]

@@ -18,13 +18,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.arrays import Texts, chunks, mixed, words
+from martlet.llm.arrays import Places, Texts, chunks, in_order, mixed, starts, within, words
 from martlet.llm.lexicon import look_up
 from martlet.llm.storage import stored
 
@@ -32,11 +33,14 @@ from martlet.llm.storage import stored
 #: are few however large the corpus is; what is known of the words themselves is kept per word.
 TABLE_BITS = (16, 18, 19, 19)
 _OFFSETS = np.concatenate([[0], np.cumsum([1 << bits for bits in TABLE_BITS])])
+_SHIFTS = np.array([[64 - bits] for bits in TABLE_BITS], np.uint64)
 LEVELS = 7
 BUCKETS = 24
 RATE = 1.0
 #: Bytes of words that the mixer learns from in one step.
 STEP_BYTES = 1 << 15
+#: Bytes of words that are counted or spelt at once.
+BATCH_BYTES = 1 << 18
 #: Words of a text after which its mixer learns from them.
 TURN = 64
 TEXT_RATE = 0.02
@@ -69,41 +73,51 @@ def _first_weights() -> np.ndarray:
 
 
 @dataclass
-class Bits:
-    """The bits of a batch of words: their table slots, values and words."""
+class Letters:
+    """The letters of a batch of words, once for all words that begin alike up to and with that letter.
 
-    slots: np.ndarray
-    bit: np.ndarray
+    ``contexts``: hashes of what each letter is predicted by; ``byte``: the letter; ``which``: for every byte of the words,
+    its letter; ``word``: and its word.
+    """
+
+    contexts: np.ndarray
+    byte: np.ndarray
+    which: np.ndarray
     word: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> Iterator[tuple[int, int, Bits]]:
+    def of(cls, column: pa.Array, size: int = BATCH_BYTES) -> Iterator[tuple[int, int, Letters]]:
         """Batches of words, each with its first row and number of rows."""
-        for first, texts in chunks(column, size=STEP_BYTES):
+        for first, texts in chunks(column, size=size):
             data = np.insert(texts.data, texts.bounds[1:], 32)
             bounds = texts.bounds + np.arange(len(texts.bounds))
-            size = np.diff(bounds)
-            word = np.repeat(np.arange(len(texts)), size)
-            within = np.arange(len(data)) - bounds[word]
+            word = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            place = np.arange(len(data)) - bounds[word]
+            terms = mixed(data.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(8)))
+            total = np.cumsum(terms)
+            total -= (total - terms)[bounds[word]]
+            order = in_order(total)
+            new = starts(total[order])
+            which = np.empty(len(data), np.int64)
+            which[order] = np.cumsum(new) - 1
+            one = order[new]
             before = []
             for back in (1, 2, 3):
-                byte = np.zeros(len(data), np.uint64)
-                byte[back:] = data[:-back]
-                byte[within < back] = 0
-                before.append(byte)
-            terms = mixed(data.astype(np.uint64) + (within.astype(np.uint64) << np.uint64(8)))
-            total = np.cumsum(terms) - terms
-            contexts = [before[0], before[0] | before[1] << np.uint64(8),
-                        before[0] | before[1] << np.uint64(8) | before[2] << np.uint64(16), total - total[bounds[word]]]
-            node, slots, bits = np.ones(len(data), np.uint64), [], []
-            contexts = [mixed(context + np.uint64(k + 1)) for k, context in enumerate(contexts)]
-            for place in range(7, -1, -1):
-                slots.append(np.stack([
-                    (mixed(context + node) >> np.uint64(64 - size)).astype(np.int64) + offset
-                    for context, size, offset in zip(contexts, TABLE_BITS, _OFFSETS)]))
-                bits.append((data >> np.uint8(place)) & np.uint8(1))
-                node = node * np.uint64(2) + bits[-1]
-            yield first, len(texts), cls(np.concatenate(slots, 1), np.concatenate(bits), np.tile(word, 8))
+                before.append(np.where(place[one] >= back, data[one - back], 0).astype(np.uint64) << np.uint64(8 * back - 8))
+            contexts = np.stack([before[0], before[0] | before[1], before[0] | before[1] | before[2], total[one] - terms[one]])
+            yield first, len(texts), cls(mixed(contexts + np.arange(1, 5, dtype=np.uint64)[:, None]), data[one], which, word)
+
+    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of the letters' eight bits: its table slots, one row per context, and its value."""
+        node = np.ones(len(self.byte), np.uint64)
+        for place in range(7, -1, -1):
+            bit = (self.byte >> np.uint8(place)) & np.uint8(1)
+            yield (mixed(self.contexts + node) >> _SHIFTS).view(np.int64) + _OFFSETS[:-1, None], bit.astype(np.int64)
+            node = node * np.uint64(2) + bit
+
+    def uses(self, uses: np.ndarray) -> np.ndarray:
+        """How often each letter is used, of the words' uses."""
+        return np.bincount(self.which, uses[self.word], len(self.byte))
 
 
 @dataclass
@@ -118,51 +132,58 @@ class Model:
         self.odds = np.log((self.counts[1] + 0.05) / (self.counts[0] + 0.05))
         self.level = _level(self.counts.sum(0)).astype(np.uint8)
 
-    def mix(self, bits: Bits) -> tuple[np.ndarray, np.ndarray]:
-        """Gate and mixed chance of a one."""
-        gate = self.level[bits.slots[3]].astype(np.int64) * LEVELS + self.level[bits.slots[2]]
-        odds = sum(self.odds[slots] * weights[gate] for slots, weights in zip(bits.slots, self.weights.T))
-        return gate, 1 / (1 + np.exp(-np.clip(odds, -16, 16)))
-
-    def mix_without(self, bits: Bits) -> tuple[np.ndarray, ...]:
-        """Inputs, gate and mixed chance, with one use of the word itself taken out of the counts."""
-        seen, ones = self.counts[:, bits.slots].astype(float), bits.bit == 1
-        seen[0] -= ~ones
-        seen[1] -= ones
-        np.maximum(seen, 0, out=seen)
-        inputs, total = np.log((seen[1] + 0.05) / (seen[0] + 0.05)), seen.sum(0)
-        gate = _level(total[3]) * LEVELS + _level(total[2])
-        odds = np.einsum("ki,ik->i", inputs, self.weights[gate])
-        return inputs, gate, 1 / (1 + np.exp(-np.clip(odds, -16, 16)))
-
-    def refined(self, chance: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """The mean of the mixed chance and of how often such a chance came true."""
-        false, true = self.came_true[gate // LEVELS, _bucket(chance)].T
-        return (chance + (true + 8 * chance) / (true + false + 8)) / 2
+    @cached_property
+    def without(self) -> tuple[np.ndarray, np.ndarray]:
+        """Odds and level of every slot with one zero taken out of its counts, and then those with one one taken out."""
+        odds, level = [], []
+        for bit in (0, 1):
+            seen = self.counts.astype(float)
+            seen[bit] = np.maximum(seen[bit] - 1, 0)
+            odds.append(np.log((seen[1] + 0.05) / (seen[0] + 0.05)))
+            level.append(_level(seen.sum(0)).astype(np.uint8))
+        return np.concatenate(odds), np.concatenate(level)
+
+    def mix(self, odds: np.ndarray, level: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs, gate, and the mixed chance of a one with its odds."""
+        inputs = odds[slots]
+        gate = level[slots[3]].astype(np.int64) * LEVELS + level[slots[2]]
+        total = np.clip(sum(each * weights[gate] for each, weights in zip(inputs, self.weights.T.copy())), -16, 16)
+        return inputs, gate, 1 / (1 + np.exp(-total)), total
 
     def learn(self, column: pa.Array, uses: np.ndarray) -> None:
-        for first, _, bits in Bits.of(column):
-            inputs, gate, chance = self.mix_without(bits)
-            use = uses[first + bits.word].astype(float)
-            place = (gate // LEVELS * BUCKETS + _bucket(chance)) * 2 + bits.bit
-            self.came_true += np.bincount(place, use, self.came_true.size).reshape(self.came_true.shape)
-            error = use * (bits.bit - chance)
-            weight = np.bincount(gate, use * (0.05 + (inputs ** 2).mean(0)), LEVELS ** 2)
-            for k in range(4):
-                self.weights[:, k] += RATE * np.bincount(gate, error * inputs[k], LEVELS ** 2) / np.maximum(weight, 1)
+        """Learn from words while one use of the word itself is taken out of the counts."""
+        odds, level = self.without
+        for first, count, letters in Letters.of(column, STEP_BYTES):
+            use = letters.uses(uses[first:first + count])
+            came_true, weight, change = np.zeros(self.came_true.size), np.zeros(LEVELS ** 2), np.zeros((4, LEVELS ** 2))
+            for slots, bit in letters.bits():
+                inputs, gate, chance, total = self.mix(odds, level, slots + bit * _OFFSETS[-1])
+                came_true += np.bincount((gate // LEVELS * BUCKETS + _bucket(total)) * 2 + bit, use, len(came_true))
+                weight += np.bincount(gate, use * (0.05 + (inputs ** 2).mean(0)), len(weight))
+                error = use * (bit - chance)
+                for k in range(4):
+                    change[k] += np.bincount(gate, error * inputs[k], len(weight))
+            self.came_true += came_true.reshape(self.came_true.shape)
+            self.weights += RATE * (change / np.maximum(weight, 1)).T
 
     def log10(self, column: pa.Array) -> np.ndarray:
         """log10 of each word's probability, with its closing space."""
         parts = []
-        for _, count, bits in Bits.of(column):
-            gate, chance = self.mix(bits)
-            one = np.clip(self.refined(chance, gate), 1e-7, 1 - 1e-7)
-            parts.append(np.bincount(bits.word, np.log10(np.where(bits.bit == 1, one, 1 - one)), count))
+        false, true = self.came_true.reshape(-1, 2).T.copy()
+        seen = true + false + 8
+        for _, count, letters in Letters.of(column):
+            likely = np.ones(len(letters.byte))
+            for slots, bit in letters.bits():
+                _, gate, chance, total = self.mix(self.odds, self.level, slots)
+                # The mean of the mixed chance and of how often such a chance came true.
+                place = gate // LEVELS * BUCKETS + _bucket(total)
+                one = np.clip((chance + (true[place] + 8 * chance) / seen[place]) / 2, 1e-7, 1 - 1e-7)
+                likely *= np.where(bit == 1, one, 1 - one)
+            parts.append(np.bincount(letters.word, np.log10(likely)[letters.which], count))
         return np.concatenate(parts or [np.zeros(0)])
 
 
-def _bucket(chance: np.ndarray) -> np.ndarray:
-    odds = np.log(chance / (1 - chance))
+def _bucket(odds: np.ndarray) -> np.ndarray:
     return np.clip((odds + 12) * BUCKETS / 24, 0, BUCKETS - 1).astype(np.int64)
 
 
@@ -170,9 +191,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros((2, _OFFSETS[-1]), np.float32)
     for batch in batches:
         uses = batch.column("uses").to_numpy()
-        for first, _, bits in Bits.of(batch.column("word")):
-            use = np.tile(uses[first + bits.word].astype(np.float32), 4)
-            np.add.at(seen.ravel(), bits.slots.ravel() + np.tile(bits.bit, 4) * _OFFSETS[-1], use)
+        for first, count, letters in Letters.of(batch.column("word")):
+            use = np.tile(letters.uses(uses[first:first + count]).astype(np.float32), 4)
+            for slots, bit in letters.bits():
+                np.add.at(seen.ravel(), (slots + bit * _OFFSETS[-1]).ravel(), use)
     used = np.flatnonzero(seen.any(0))
     for part in np.array_split(used, max(1, len(used) // 100_000)):
         yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(seen[k][part].astype(float)) for k in (0, 1))], ["slot", "zeros", "ones"])
@@ -214,19 +236,32 @@ def fit_speller(lexicon: DataFrame) -> Model:
     return model
 
 
-def _before(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each place: the last earlier place with its key, or -1, and the number and sum of values of all earlier ones."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    first = np.ones(len(keys), bool)
-    first[1:] = ordered[1:] != ordered[:-1]
-    start = np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
-    total = np.cumsum(values[order]) - values[order]
-    last, count, summed = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64), np.empty(len(keys))
-    last[order] = np.where(first, -1, np.roll(order, 1))
-    count[order] = np.arange(len(keys)) - start
-    summed[order] = total - total[start]
-    return last, count, summed
+class _Earlier:
+    """For each place, what the earlier places with the same key tell."""
+
+    def __init__(self, keys: np.ndarray, order: np.ndarray | None = None):
+        self.order = in_order(keys) if order is None else order
+        self.first = starts(keys[self.order])
+        self.seen = within(self.first)
+
+    def _placed(self, values: np.ndarray) -> np.ndarray:
+        result = np.empty_like(values)
+        result[self.order] = values
+        return result
+
+    def last(self) -> np.ndarray:
+        """The last one, or -1."""
+        return self._placed(np.where(self.first, -1, np.roll(self.order, 1)))
+
+    def count(self) -> np.ndarray:
+        return self._placed(self.seen)
+
+    def share(self, right: np.ndarray, worth: float, chance: np.ndarray | float) -> np.ndarray:
+        """The share of them that was right, where ``chance`` is worth so many more."""
+        right = right[self.order]
+        total = np.cumsum(right) - right
+        came = total - total[np.arange(len(right)) - self.seen]
+        return (self._placed(came) + worth * chance) / (self.count() + worth)
 
 
 def _odds(chance: np.ndarray) -> np.ndarray:
@@ -242,43 +277,52 @@ def guesses(code: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if not len(code):
         return nothing, nothing.astype(bool), nothing.astype(float)
     own = mixed(row.astype(np.uint64) + np.uint64(1))
-    earlier = [np.where(np.arange(len(code)) - np.searchsorted(row, row) >= back, np.roll(code, back), np.uint64(back)) for back in (1, 2)]
+    place = within(starts(row))
+    earlier = [np.where(place >= back, np.roll(code, back), np.uint64(back)) for back in (1, 2)]
     after_one = mixed(own * np.uint64(5) + earlier[0])
     after_two = mixed(after_one + earlier[1] * np.uint64(3))
-    one, two = (_before(keys, np.zeros(len(code)))[0] for keys in (after_one, after_two))
-    place = np.where(two >= 0, two, one)
-    at = np.flatnonzero(place >= 0)
-    right = code[place[at]] == code[at]
-    inputs, seen = [], None
-    for keys in (after_two, after_one, own):
-        _, count, came = _before(keys[at], right.astype(float))
-        inputs.append(_odds((came + PRIOR * FIRST_CHANCE) / (count + PRIOR)))
-        seen = count if seen is None else seen
-    chance = _mixed_online(np.stack(inputs, 1), np.minimum(seen, 3), right, row[at])
+    one, two = (_Earlier(keys).last() for keys in (after_one, after_two))
+    last = np.where(two >= 0, two, one)
+    at = np.flatnonzero(last >= 0)
+    right = code[last[at]] == code[at]
+    # The texts stand in order, so the last of the three needs no sorting.
+    contexts = [_Earlier(after_two[at]), _Earlier(after_one[at]), _Earlier(row[at], np.arange(len(at)))]
+    inputs = np.stack([_odds(context.share(right.astype(np.int64), PRIOR, FIRST_CHANCE)) for context in contexts])
+    chance = _mixed_online(inputs, np.minimum(contexts[0].count(), 3), right, row[at])
     bucket = np.clip(_odds(chance) * 2 + 12, 0, 23).astype(np.uint64)
-    _, count, came = _before(mixed(own[at] + bucket), right.astype(float))
-    return at, right, (chance + (came + 8 * chance) / (count + 8)) / 2
+    refined = _Earlier(mixed(own[at] + bucket)).share(right.astype(np.int64), 8, chance)
+    return at, right, (chance + refined) / 2
 
 
 def topic_shift(topic: np.ndarray, row: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """How much likelier each word's topic is after the words before it in its text than in the corpus, as log10."""
-    _, seen, _ = _before(mixed((row * len(shares) + topic).astype(np.uint64)), np.zeros(len(topic)))
-    before = np.arange(len(row)) - np.searchsorted(row, row)
-    return np.log10((seen / shares[topic] + TOPIC_WORTH) / (before + TOPIC_WORTH))
+    seen = _Earlier(mixed((row * len(shares) + topic).astype(np.uint64))).count()
+    return np.log10((seen / shares[topic] + TOPIC_WORTH) / (within(starts(row)) + TOPIC_WORTH))
+
+
+def _turns(row: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, list[slice]]:
+    """Number each place's text, and count the texts; order the places by turn, and tell each turn's slice of that order."""
+    first = starts(row)
+    text, turn = np.cumsum(first) - 1, within(first) // TURN
+    order = np.argsort(turn.astype(np.min_scalar_type(turn.max(initial=0))), kind="stable")
+    bounds = np.append(0, np.cumsum(np.bincount(turn)))
+    return text[order], int(first.sum()), order, [slice(*pair) for pair in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
 def _mixed_online(inputs: np.ndarray, gate: np.ndarray, right: np.ndarray, row: np.ndarray) -> np.ndarray:
     """Mix the inputs of each guess; a text's weights learn after every ``TURN`` guesses, all texts side by side."""
-    texts, text = np.unique(row, return_inverse=True)
-    weights = np.full((len(texts), 4, inputs.shape[1]), 1 / inputs.shape[1])
-    turn = (np.arange(len(row)) - np.searchsorted(row, row)) // TURN
-    order = np.argsort(turn, kind="stable")
+    text, texts, order, turns = _turns(row)
+    weights = np.full((len(inputs), texts * 4), 1 / len(inputs))
+    inputs, own, right = inputs[:, order], text * 4 + gate[order], right[order]
+    mix = np.empty(len(row))
+    for part in turns:
+        odds = sum(each[own[part]] * some[part] for each, some in zip(weights, inputs))
+        mix[part] = np.clip(1 / (1 + np.exp(-odds)), 1e-5, 1 - 1e-5)
+        error = TEXT_RATE * (right[part] - mix[part])
+        for each, some in zip(weights, inputs):
+            np.add.at(each, own[part], error * some[part])
     chance = np.empty(len(row))
-    for part in np.split(order, np.flatnonzero(np.diff(turn[order])) + 1):
-        own = text[part], gate[part]
-        odds = (weights[own] * inputs[part]).sum(1)
-        chance[part] = np.clip(1 / (1 + np.exp(-odds)), 1e-5, 1 - 1e-5)
-        np.add.at(weights, own, TEXT_RATE * (right[part] - chance[part])[:, None] * inputs[part])
+    chance[order] = mix
     return chance
 
 
@@ -288,27 +332,28 @@ def mixed_words(chances: np.ndarray, row: np.ndarray) -> np.ndarray:
     A prediction's share in a text is what it has had in the chances of the words before; a text's shares are renewed after every
     ``TURN`` words, all texts side by side. ``row`` holds the words' texts, in order.
     """
-    texts, text = np.unique(row, return_inverse=True)
-    earned = np.tile(FIRST_SHARES, (len(texts), 1))
-    turn = (np.arange(len(row)) - np.searchsorted(row, row)) // TURN
-    order = np.argsort(turn, kind="stable")
+    text, texts, order, turns = _turns(row)
+    earned = np.repeat(FIRST_SHARES[:, None], texts, 1)
+    chances = [each[order] for each in chances.T]
+    top = reduce(np.maximum, chances)
+    chances = [np.exp((each - top) * math.log(10)) for each in chances]
+    total = np.empty(len(row))
+    for part in turns:
+        own = text[part]
+        shares = earned / earned.sum(0)
+        each = [share[own] * chance[part] for share, chance in zip(shares, chances)]
+        total[part] = sum(each)
+        for k, some in enumerate(each):
+            np.add.at(earned[k], own, some / total[part])
     mix = np.empty(len(row))
-    for part in np.split(order, np.flatnonzero(np.diff(turn[order])) + 1):
-        own, top = earned[text[part]], chances[part].max(1)
-        each = own / own.sum(1, keepdims=True) * 10 ** (chances[part] - top[:, None])
-        total = each.sum(1)
-        mix[part] = top + np.log10(total)
-        each /= total[:, None]
-        for k in range(each.shape[1]):
-            earned[:, k] += np.bincount(text[part], each[:, k], len(texts))
+    mix[order] = top + np.log10(total)
     return mix
 
 
 def used_before(code: np.ndarray, row: np.ndarray) -> np.ndarray:
     """log10 of the share that each word has in the words before it in its text; minus infinity for its first use."""
-    _, seen, _ = _before(mixed(mixed(row.astype(np.uint64) + np.uint64(1)) + code), np.zeros(len(code)))
-    before = np.arange(len(row)) - np.searchsorted(row, row)
-    return np.log10(seen / (before + 1), out=np.full(len(row), -np.inf), where=seen > 0)
+    seen = _Earlier(mixed(mixed(row.astype(np.uint64) + np.uint64(1)) + code)).count()
+    return np.log10(seen / (within(starts(row)) + 1), out=np.full(len(row), -np.inf), where=seen > 0)
 
 
 def _split(texts: Texts) -> tuple[np.ndarray, ...]:
@@ -363,17 +408,18 @@ def score(documents: DataFrame) -> DataFrame:
         floor = math.log10(tokens + distinct + 1)
         keys = lexicon.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        keys = keys[order]
+        places = Places(keys[order])
         count, chance, spelt = (lexicon.column(name).to_numpy()[order] for name in ("count", "chance", "spelt"))
+        known, plain = count > 0, np.log10(count + 1.0)
         topic = lexicon.column("about").to_numpy()[order].astype(np.int64)
         parts = []
         for batch in texts.combine_chunks().to_batches():
             for first, some in chunks(batch.column("text")):
                 found = words(some)
                 code = found.hashes(fold=True)
-                at = np.searchsorted(keys, code)
+                at = places.of(code)
                 size = found.per_text()
-                base = found.per_text(np.log10(count[at] + 1.0)) - floor * size + math.log10(ends + 1) - floor
+                base = found.per_text(plain[at]) - floor * size + math.log10(ends + 1) - floor
                 guessed, right, likely = guesses(code, found.row)
                 each = np.zeros(len(code))
                 each[guessed] = np.log10(np.where(right, likely, 1 - likely))
@@ -384,7 +430,7 @@ def score(documents: DataFrame) -> DataFrame:
                 each[spelled] += mixed_words(chances[spelled], found.row[spelled])
                 total = found.per_text(each) + math.log10((ends + 1) / (tokens + 2))
                 length = np.maximum(np.diff(some.bounds), 1)
-                columns = [size + 1, np.bincount(found.row, count[at] > 0, len(some)).astype(np.int64) + (ends > 0),
+                columns = [size + 1, np.bincount(found.row, known[at], len(some)).astype(np.int64) + (ends > 0),
                            np.full(len(some), tokens), base, total, -total / math.log10(2) / length]
                 parts.append(pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(some)), *map(pa.array, columns)], SCORES.names))

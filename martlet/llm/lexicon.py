@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.arrays import Texts, chunks
+from martlet.llm.arrays import Texts, chunks, starts
 
 BLOCK_BYTES = 24 << 20
 
@@ -30,12 +30,13 @@ def _distinct(split: Splitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for first, texts in chunks(batch.column("text"), size=4 << 20):
             data, start, end, row, key = split(texts)
             block, learn = blocks[first + row], learns[first + row]
-            # Of a word's occurrences in a block, the first one that is learnt from comes first.
-            order = np.lexsort((learn < 0, key, block))
-            new = np.ones(len(order), bool)
-            new[1:] = (key[order][1:] != key[order][:-1]) | (block[order][1:] != block[order][:-1])
-            at = np.flatnonzero(new)
-            one = order[at]
+            order = np.argsort(key)
+            if len(block) and (block != block[0]).any():
+                order = order[np.argsort(block[order].astype(np.min_scalar_type(block.max())), kind="stable")]
+            at = np.flatnonzero(starts(key[order]) | starts(block[order]))
+            # Of a word's occurrences in a block, the first one that is learnt from stands for all.
+            place = np.where(learn < 0, len(key), 0) + np.arange(len(key))
+            one = np.minimum.reduceat(place[order], at) % len(key) if len(at) else at
             uses = np.add.reduceat((learn[order] >= 0).astype(np.int64), at) if len(at) else at
             size = end[one] - start[one]
             bounds = np.append(0, np.cumsum(size))

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from martlet.llm import (
     decontamination,
     jaccard_join,
     language_model,
+    lexicon,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -28,7 +30,7 @@ from martlet.llm import (
     token_counts,
     token_files,
 )
-from martlet.llm.arrays import IdMemo, Texts, mixed, words
+from martlet.llm.arrays import IdMemo, Places, Texts, in_order, mixed, words
 from martlet.llm.boosting import fit
 from martlet.llm.components import connected_components
 
@@ -416,6 +418,54 @@ def test_guesses_equal_a_plain_reading():
     assert list(zip(at.tolist(), right.tolist())) == expected and ((chance > 0) & (chance < 1)).all()
 
 
+def test_words_that_begin_alike_share_the_work_of_spelling():
+    some = ["water", "waters", "wa", "heat", "water", "é" * 9]
+    (first, count, letters), = language_model.Letters.of(pa.array(some))
+    spelt = [f"{word} ".encode() for word in some]
+    assert (first, count) == (0, 6)
+    assert len(letters.byte) == len({word[:k] for word in spelt for k in range(1, len(word) + 1)})
+    assert letters.byte[letters.which].tobytes() == b"".join(spelt)
+
+    def counted(words, uses):
+        counts = np.zeros((2, language_model._OFFSETS[-1]), np.float32)
+        for part in language_model._count(iter([pa.RecordBatch.from_pydict({"word": words, "uses": uses})])):
+            counts[:, part.column("slot").to_numpy()] = [part.column("zeros"), part.column("ones")]
+        return counts
+
+    together = counted(some, [1, 2, 1, 3, 1, 1])
+    assert (together == sum(counted([word], [uses]) for word, uses in zip(some, [1, 2, 1, 3, 1, 1]))).all()
+    model = language_model.Model(together)
+    model.learn(pa.array(some), np.ones(6, np.int64))
+    assert np.allclose(model.log10(pa.array(some)), [model.log10(pa.array([word]))[0] for word in some])
+    zero, one = np.split(model.without[0], 2)
+    assert np.allclose(one, np.log((np.maximum(together[1] - 1.0, 0) + 0.05) / (together[0] + 0.05)))
+    assert np.allclose(zero, np.log((together[1] + 0.05) / (np.maximum(together[0] - 1.0, 0) + 0.05)))
+
+
+def test_hashes_are_ordered_and_found():
+    draw = np.random.default_rng(4)
+    spread = mixed(draw.integers(0, 300, 2000).astype(np.uint64))
+    # Keys that only differ in their last bits, and no keys.
+    for keys in (spread, spread >> np.uint64(56), spread[:0]):
+        assert (in_order(keys) == np.argsort(keys, kind="stable")).all()
+    known = np.unique(spread)
+    assert (known[Places(known).of(spread)] == spread).all() and len(Places(known[:0]).of(spread[:0])) == 0
+
+
+def test_distinct_words_keep_the_topic_of_their_first_use_that_counts():
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randint(0, 9))) for _ in range(60)]
+    blocks, learn = draw.choices(range(3), k=60), draw.choices([-1, -1, 4, 7], k=60)
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(blocks, pa.int32()), pa.array(learn, pa.int32())], ["text", "block", "learn"])
+    expected: dict = {}
+    for text, block, topic in zip(texts, blocks, learn):
+        for word in text.split():
+            uses, about = expected.get((block, word), (0, -1))
+            expected[block, word] = uses + (topic >= 0), about if about >= 0 else topic
+    found = [row for part in lexicon._distinct(language_model._split, iter([batch])) for row in part.to_pylist()]
+    assert {(row["block"], row["word"]): (row["uses"], row["topic"]) for row in found} == expected and len(found) == len(expected)
+
+
 def test_empty_tables(empty, pieces, spark, scratch):
     ids = spark.createDataFrame([], "doc_id long")
     items = spark.createDataFrame([], "item_id long, text string")
